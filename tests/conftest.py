@@ -58,7 +58,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
