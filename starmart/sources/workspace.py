@@ -13,20 +13,32 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from the context's checkpoint folder or ``spark.checkpoint.dir``.
+    When neither is set, a ``_checkpoints`` folder under the SQL warehouse
+    folder (shared storage on a cluster) is used and set as the context's
+    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
-        if folder:
-            sc.setCheckpointDir(folder)
-    if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        if not folder:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            folder = f"{warehouse.rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/starmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
