@@ -16,11 +16,17 @@ SENTINEL = "Não Informado"
 # White space: ASCII blanks, vertical tab, next-line and every Unicode
 # separator (no-break space, em space, line separator, ...).
 WHITESPACE_CLASS = r"[\s\x0B\x{85}\p{Z}]"
+# The same characters listed one by one, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 BLANK_PATTERN = rf"^{WHITESPACE_CLASS}+$"
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
-# A sign, digits, optionally a point and more digits; group 1 is the whole part.
-INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+# Optional white space, a sign, digits, optionally a point and more digits,
+# optional white space; group 1 is the whole part.
+INTEGER_PATTERN = rf"^{WHITESPACE_CLASS}*([+-]?[0-9]+)(?:[.][0-9]*)?{WHITESPACE_CLASS}*$"
 # Day and month with one or two digits, a four-digit year.
 DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DATE_FORMAT = "d/M/yyyy"
@@ -34,7 +40,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_whitespace(c: str | Column) -> Column:
     """Strip leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -54,7 +60,7 @@ def parse_int(c: str | Column) -> Column:
     '12.7' gives 12 and '-12.7' gives -12 (truncation, as a legacy cast
     does); '12,7', '1e3', '' and values beyond 32 bits give NULL.
     """
-    whole = F.regexp_extract(trim_whitespace(c), INTEGER_PATTERN, 1)
+    whole = F.regexp_extract(_col(c), INTEGER_PATTERN, 1)
     return F.when(whole != "", whole).try_cast("int")
 
 
