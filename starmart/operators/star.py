@@ -58,10 +58,16 @@ def places(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_reduced(days: DataFrame, place: DataFrame) -> DataFrame:
-    """The numeric fact from customer-days and places."""
+def fact_from_reduced(days: DataFrame, place: DataFrame,
+                      date_column: str | None = None) -> DataFrame:
+    """The numeric fact from customer-days and places.
+
+    With ``date_column`` the invoice date is kept under that name, for
+    tables partitioned by date.
+    """
     mult = F.col("multiplicity")
     joined = days.join(place, "customerkey", "inner")
+    extra = [F.col("invoice_date").alias(date_column)] if date_column else []
     return joined.select(
         customer_key("customerkey").alias("key_cliente"),
         time_key("invoice_date").alias("key_tempo"),
@@ -71,6 +77,7 @@ def fact_from_reduced(days: DataFrame, place: DataFrame) -> DataFrame:
         to_cents(F.col("amount") * mult.cast("decimal(10,0)")).alias("amount"),
         to_cents(F.col("cost") * mult.cast("decimal(10,0)")).alias("cost"),
         to_cents(F.col("total_amount") * mult.cast("decimal(10,0)")).alias("total_amount"),
+        *extra,
     )
 
 
