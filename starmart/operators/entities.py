@@ -1,0 +1,63 @@
+"""Connected components over records that share identifying tokens.
+
+Records (keys) link through shared tokens such as a phone or an address. The
+components are found by iterative minimum-label propagation over the
+key-token graph:
+
+1. every token takes the smallest label of its keys (a grouped min, with
+   partial aggregation, so a token shared by a third of all keys is fine);
+2. every key takes the smallest label among its own and its tokens' labels;
+3. repeat until no label changes.
+
+Each round is two shuffles on data proportional to the links. The labels of
+each round are checkpointed to the shared checkpoint folder, which cuts the
+lineage and lets a lost executor recover from the last round. The number of
+rounds grows with the longest chain of links, not with the data volume.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import hot_keys, skew_aware_join
+from starmart.sources.workspace import shared_folder
+
+MAX_ROUNDS = 500
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, key: str = "key",
+                         token: str = "token", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Label every node with the smallest node of its component.
+
+    ``nodes`` has one row per node in column ``key``; ``links`` has distinct
+    (``key``, ``token``) rows. Returns (``key``, ``component``). Raises if the
+    labels have not settled after ``max_rounds`` rounds, rather than
+    returning partial components.
+    """
+    spark = nodes.sparkSession
+    shared_folder(spark)
+    links = links.select(key, token).distinct().checkpoint()
+    token_salts = hot_keys(links, token)
+    labels = nodes.select(key, F.col(key).alias("label")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        token_labels = (links.join(labels, key)
+                        .groupBy(token).agg(F.min("label").alias("token_label")))
+        offered = (skew_aware_join(links, token_labels, token, "inner",
+                                   salt_columns=[key], salts=token_salts)
+                   .groupBy(key).agg(F.min("token_label").alias("offered")))
+        updated = (labels.join(offered, key, "left")
+                   .select(key, F.least("label", F.coalesce("offered", "label")).alias("label"),
+                           (F.col("offered") < F.col("label")).alias("_moved"))
+                   .checkpoint())
+        moved = updated.filter(F.col("_moved")).limit(1).count()
+        labels = updated.drop("_moved")
+        if moved == 0:
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def component_sizes(components: DataFrame, key: str = "key") -> DataFrame:
+    """Add the number of distinct keys in each component."""
+    sizes = components.groupBy("component").agg(F.count_distinct(key).alias("size"))
+    return skew_aware_join(components, sizes, "component", "inner", salt_columns=[key])
