@@ -42,3 +42,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def latest_version(spark: SparkSession, folder: str, below: str | None = None) -> str | None:
+    """The newest complete version folder ``folder/v...`` (names sort by version).
+
+    A version counts once its ``_SUCCESS`` marker exists; with ``below``, only
+    versions whose name sorts before it are considered.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if not name.startswith("v") or (below is not None and name >= below):
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
+            return f"{folder}/{name}"
+    return None
