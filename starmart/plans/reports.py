@@ -15,7 +15,9 @@ from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import SENTINEL
 from starmart.operators.ranking import global_rank_running_sum, top_n, top_n_per_group
 from starmart.plans.reference_sql import STAGE_CTES
-from starmart.plans.star_jobs import sales_stage
+from starmart.operators import star
+from starmart.operators.stage import enrich_customers
+from starmart.plans.star_jobs import latest_cleaned, sales_stage
 
 
 def _ratio(num: str, den: str):
@@ -593,3 +595,69 @@ SELECT Ano, division_name, grouping(Ano) = 1 AS year_total,
   grouping(division_name) = 1 AS division_total, count(*) AS lines,
   CAST(round(sum(sales_amount), 2) AS DECIMAL(38,2)) AS amount
 FROM stage GROUP BY CUBE (Ano, division_name)"""
+
+
+TIME_ATTRIBUTES = ("invoice_date", "Ano", "Mes", "Dia", "Trimestre")
+CUSTOMER_ATTRIBUTES = ("business_family", "customer", "line_of_business", "search_type")
+LOCATION_ATTRIBUTES = ("division_name", "region_name", "country", "state", "city")
+
+
+def star_report(fact: DataFrame, dim_customer: DataFrame, dim_time: DataFrame,
+                dim_location: DataFrame, by: list[str]) -> DataFrame:
+    """Fact measures grouped by attributes picked from the three dimensions.
+
+    Only the dimensions holding a picked attribute are joined, each reduced
+    first to its distinct (key, picked attributes) rows: a key with several
+    variants then adds its fact rows once to each distinct picked value, and
+    variants that differ only in attributes not picked cannot double count.
+    """
+    unknown = [a for a in by if a not in TIME_ATTRIBUTES + CUSTOMER_ATTRIBUTES
+               + LOCATION_ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"not a dimension attribute: {unknown}")
+    out = fact
+    for dim, key, attrs in ((dim_time, "key_tempo", TIME_ATTRIBUTES),
+                            (dim_customer, "key_cliente", CUSTOMER_ATTRIBUTES),
+                            (dim_location, "key_localidade", LOCATION_ATTRIBUTES)):
+        picked = [a for a in by if a in attrs]
+        if picked:
+            out = out.join(dim.select(key, *picked).distinct(), key)
+    return out.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum("qty_vendas").alias("qty_vendas"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").cast("decimal(38,2)").alias("amount"),
+        F.sum("cost").cast("decimal(38,2)").alias("cost"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
+    )
+
+
+def sales_report_by_attributes(spark: SparkSession, folder: str,
+                               by: tuple[str, ...] = ("Ano", "region_name", "business_family")
+                               ) -> DataFrame:
+    """The star's measures grouped by dimension attributes (default: year,
+    region and business family)."""
+    cleaned = latest_cleaned(spark, folder)
+    enriched = enrich_customers(cleaned)
+    days = star.customer_days(cleaned.sales)
+    buyers = star.buying_customers(days)
+    fact = star.fact_from_reduced(days, star.places(enriched))
+    return star_report(fact, star.dim_customer(enriched, buyers), star.dim_time(days, enriched),
+                       star.dim_location(enriched, buyers), list(by))
+
+
+SALES_REPORT_BY_ATTRIBUTES_SQL = STAGE_CTES + """,
+fact AS (SELECT key_cliente, key_tempo, key_localidade,
+    count(DISTINCT invoice_number) AS qty_vendas, sum(sales_quantity) AS quantity,
+    round(sum(sales_amount), 2) AS amount, round(sum(sales_cost_amount), 2) AS cost,
+    round(sum(sales_margin_amount), 2) AS total_amount
+  FROM stage GROUP BY key_cliente, key_tempo, key_localidade),
+dt AS (SELECT DISTINCT key_tempo, Ano FROM stage),
+dc AS (SELECT DISTINCT key_cliente, business_family FROM stage),
+dl AS (SELECT DISTINCT key_localidade, region_name FROM stage)
+SELECT Ano, region_name, business_family, count(*) AS fact_rows,
+  CAST(sum(qty_vendas) AS BIGINT) AS qty_vendas, CAST(sum(quantity) AS BIGINT) AS quantity,
+  CAST(sum(amount) AS DECIMAL(38,2)) AS amount, CAST(sum(cost) AS DECIMAL(38,2)) AS cost,
+  CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
+FROM fact JOIN dt USING (key_tempo) JOIN dc USING (key_cliente) JOIN dl USING (key_localidade)
+GROUP BY Ano, region_name, business_family"""
