@@ -1,9 +1,10 @@
 """Rankings and running totals that never gather all rows in one task.
 
 A global rank with a running sum is a prefix sum over a sorted table. It is
-computed in three distributed steps: range-partition and sort the rows, take
-ranks and running sums inside each range partition, then add the counts and
-sums of all earlier partitions (one row per partition, so that table is
+computed in three distributed steps: range-partition the rows and tag each
+with its partition (checkpointed, so every later step sees the same tags),
+take ranks and running sums inside each range partition, then add the counts
+and sums of all earlier partitions (one row per partition, so that table is
 bounded by the partition count and is broadcast).
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import shuffle_partitions
+from starmart.sources.workspace import shared_folder
 
 _PART = "_range_part"
 
@@ -26,7 +28,12 @@ def global_rank_running_sum(df: DataFrame, order: list[Column], value: str,
     are the same however the rows are partitioned.
     """
     p = shuffle_partitions(df)
-    ranged = df.repartitionByRange(p, *order).withColumn(_PART, F.spark_partition_id())
+    shared_folder(df.sparkSession)
+    # Range bounds come from sampling, so the partition tag is computed once
+    # and checkpointed: both branches below then see the same partitions.
+    ranged = (df.repartitionByRange(p, *order)
+              .withColumn(_PART, F.spark_partition_id())
+              .checkpoint())
     local_order = Window.partitionBy(_PART).orderBy(*order)
     running = local_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({
