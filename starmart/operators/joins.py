@@ -30,6 +30,20 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def checked_broadcasts(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``checked_broadcast`` for several sides, counted in one Spark job."""
+    if not dfs:
+        return []
+    counted = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
+        counted = part if counted is None else counted.unionByName(part)
+    sizes = {r["_side"]: r["n"] for r in
+             counted.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df
+            for i, df in enumerate(dfs)]
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:

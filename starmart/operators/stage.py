@@ -5,6 +5,11 @@ Joins run customer-side first: customers meet their region and division
 (customer-sized, a shuffle join), giving the *enriched customers*. Sales then
 meet enriched customers once, on ``customerkey``. Repeated customer, lookup or
 address rows multiply sales lines, as the star's rules require.
+
+The sales join is the only line-grain join; it salts customer keys that
+carry more than a partition's share of the lines. The customer-address join
+is customer-grain and many-to-one; a hot address there is split by adaptive
+query execution's skew-join handling.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from starmart.operators.clean import (
     clean_regions,
     clean_sales,
 )
-from starmart.operators.joins import checked_broadcast, skew_aware_join
+from starmart.operators.joins import checked_broadcasts, skew_aware_join
 from starmart.sources.tables import Extracts
 
 STAGE_COLUMNS = (
@@ -80,8 +85,9 @@ def enrich_customers(cleaned: Cleaned) -> DataFrame:
     an address keeps NULL address columns. ``address_number`` and ``dt_foto``
     come from the address row. Text is not yet filled.
     """
-    regions = checked_broadcast(cleaned.regions.select("region_code", "region_name"))
-    divisions = checked_broadcast(cleaned.divisions.select("division", "division_name"))
+    regions, divisions = checked_broadcasts(
+        cleaned.regions.select("region_code", "region_name"),
+        cleaned.divisions.select("division", "division_name"))
     customers = (
         cleaned.customers.drop("dt_foto")
         .withColumnRenamed("address_number", "_address_ref")
@@ -90,8 +96,7 @@ def enrich_customers(cleaned: Cleaned) -> DataFrame:
     )
     addresses = (cleaned.addresses.withColumnRenamed("address_number", "_address_ref")
                  .withColumn("_has_address", F.lit(True)))
-    joined = skew_aware_join(customers, addresses, "_address_ref", "left",
-                             salt_columns=["customerkey", "customer", "business_family"])
+    joined = customers.join(addresses, "_address_ref", "left")
     return joined.select(
         "customerkey", "customer", "business_family", "division", "division_name",
         "line_of_business", "region_code", "region_name", "search_type",

@@ -101,24 +101,21 @@ def delivery_dates(df: DataFrame) -> DataFrame:
 def latest_shared_delivery(extracts: Extracts) -> str:
     """The greatest delivery date present in all five tables, compared as text.
 
-    Only the date column is scanned and the distinct dates are aggregated on
-    the executors; the driver receives one value. Fails when the tables share
-    no date, instead of silently reading every delivery.
+    Only the date column is scanned; each task keeps the set of dates it saw
+    per table (one entry per delivery), so the driver receives five small
+    sets. Fails when the tables share no date, instead of silently reading
+    every delivery.
     """
     tagged = None
     for name, df in extracts.by_name().items():
-        part = delivery_dates(df).withColumn("table_name", F.lit(name))
+        part = df.select(F.lit(name).alias("table_name"), DELIVERY)
         tagged = part if tagged is None else tagged.unionByName(part)
-    shared = (
-        tagged.groupBy(DELIVERY)
-        .agg(F.count_distinct("table_name").alias("n"))
-        .filter(F.col("n") == len(SOURCES))
-        .agg(F.max(DELIVERY).alias("d"))
-        .first()
-    )
-    if shared is None or shared["d"] is None:
+    rows = tagged.groupBy("table_name").agg(F.collect_set(DELIVERY).alias("dates")).collect()
+    sets = {r["table_name"]: set(r["dates"]) for r in rows}
+    shared = set.intersection(*(sets.get(t, set()) for t in SOURCES))
+    if not shared:
         raise ValueError("the five extracts share no delivery date")
-    return shared["d"]
+    return max(shared)
 
 
 def at_delivery(df: DataFrame, date: str) -> DataFrame:
@@ -126,9 +123,33 @@ def at_delivery(df: DataFrame, date: str) -> DataFrame:
     return df.filter(F.col(DELIVERY) == F.lit(date))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing dirty text is CPU-bound. A large extract already has many more
+    splits than the cluster has cores and is left as it is; a small file
+    (one row group) would otherwise be parsed by a single task. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def latest_extracts(extracts: Extracts) -> tuple[str, Extracts]:
+    """The latest shared date and each extract filtered to it.
+
+    The sales extract, whose parsing dominates, is spread over the cores when
+    its scan is too small to keep them busy.
+    """
     date = latest_shared_delivery(extracts)
-    return date, extracts.map(lambda _, df: at_delivery(df, date))
+
+    def pick(name: str, df: DataFrame) -> DataFrame:
+        rows = at_delivery(df, date)
+        return spread_for_parsing(rows) if name == SALES else rows
+
+    return date, extracts.map(pick)
 
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[str, Extracts]:
