@@ -129,3 +129,77 @@ def build_stage(cleaned: Cleaned, enriched: DataFrame | None = None) -> DataFram
         "key_localidade": location_key("division", "region_code", "address_number"),
     })
     return staged.select(*STAGE_COLUMNS)
+
+
+# Stage columns that come from the customer side (text filled as in the stage).
+CUSTOMER_SIDE = ("customer", "business_family", "division", "division_name",
+                 "line_of_business", "region_code", "region_name", "search_type",
+                 "address_number", "city", "country", "state", "dt_foto")
+
+
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """Cleaned sales with the stage's calendar parts and filled sales text."""
+    d = F.col("invoice_date")
+    return sales.drop("dt_foto").withColumns({
+        **{c: fill_text(c) for c in SALES_TEXT},
+        "Ano": F.year(d), "Mes": F.month(d), "Dia": F.dayofmonth(d), "Trimestre": F.quarter(d),
+    })
+
+
+def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None,
+                    counts: dict | None = None, mins: dict | None = None,
+                    maxs: dict | None = None, distinct: dict | None = None,
+                    where=None, lines: str | None = None,
+                    enriched: DataFrame | None = None) -> DataFrame:
+    """Aggregate over the stage's rows without building the stage line by line.
+
+    A stage row is a sales line times each enriched row of its customer, so:
+
+    * sales lines are first grouped per customer and the sales-side keys of
+      ``by`` (plus any column counted distinct), with partial sums, counts,
+      minima and maxima;
+    * enriched customers are grouped per customer and the customer-side keys
+      of ``by``, keeping how many rows share them (the multiplicity);
+    * the two reduced sides are joined on the customer key (hot customers
+      salted) and grouped by ``by``: sums and counts are weighted by the
+      multiplicity, while distinct counts, minima and maxima are not affected.
+
+    ``sums`` and ``mins``/``maxs`` map output names to sales-side column
+    expressions, ``counts`` to sales-side conditions, ``distinct`` to a
+    sales-side column name or ``customerkey``; ``where`` filters sales lines;
+    ``lines`` names an output counting stage rows. The result equals grouping
+    the line-level stage, with far less data shuffled.
+    """
+    sums, counts = sums or {}, counts or {}
+    mins, maxs, distinct = mins or {}, maxs or {}, distinct or {}
+    enriched = enriched if enriched is not None else enrich_customers(cleaned)
+    sales = dated_sales(cleaned.sales)
+    if where is not None:
+        sales = sales.filter(where)
+    sales_by = [c for c in by if c not in CUSTOMER_SIDE]
+    customer_by = [c for c in by if c in CUSTOMER_SIDE]
+    distinct_cols = sorted({c for c in distinct.values() if c != "customerkey"} - set(sales_by))
+    pre_keys = ["customerkey", *[c for c in sales_by if c != "customerkey"], *distinct_cols]
+    pre = sales.groupBy(*pre_keys).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        *[F.sum(e).alias(f"_sum_{n}") for n, e in sums.items()],
+        *[F.count_if(e).alias(f"_cnt_{n}") for n, e in counts.items()],
+        *[F.min(e).alias(f"_min_{n}") for n, e in mins.items()],
+        *[F.max(e).alias(f"_max_{n}") for n, e in maxs.items()],
+    )
+    side = enriched.select("customerkey", *[
+        fill_text(c).alias(c) if c in CUSTOMER_TEXT else F.col(c) for c in customer_by])
+    mult = side.groupBy("customerkey", *customer_by).agg(F.count(F.lit(1)).alias("_mult"))
+    joined = skew_aware_join(pre, mult, "customerkey", "inner", salt_columns=pre_keys)
+    m = F.col("_mult")
+    aggs = []
+    if lines:
+        aggs.append(F.sum(F.col("_lines") * m).alias(lines))
+    aggs += [F.sum(F.col(f"_sum_{n}") * m.cast("decimal(10,0)")
+                   if dict(pre.dtypes)[f"_sum_{n}"].startswith("decimal")
+                   else F.col(f"_sum_{n}") * m).alias(n) for n in sums]
+    aggs += [F.sum(F.col(f"_cnt_{n}") * m).alias(n) for n in counts]
+    aggs += [F.min(f"_min_{n}").alias(n) for n in mins]
+    aggs += [F.max(f"_max_{n}").alias(n) for n in maxs]
+    aggs += [F.count_distinct(c).alias(n) for n, c in distinct.items()]
+    return joined.groupBy(*by).agg(*aggs)

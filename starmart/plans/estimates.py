@@ -14,12 +14,12 @@ from starmart.functions.keys import customer_key, location_key, time_key
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.approx import (
+    THETA_LG_K,
     approx_distinct,
-    approx_distinct_exact_small,
     approx_quantiles,
 )
 from starmart.operators.entities import component_sizes, connected_components
-from starmart.operators.stage import enrich_customers
+from starmart.operators.stage import enrich_customers, stage_aggregate
 from starmart.plans.reference_sql import LATEST_SQL, STAGE_CTES, int_sql, trim_sql
 from starmart.plans.star_jobs import latest_cleaned, sales_stage
 from starmart.sources.tables import read_latest
@@ -27,9 +27,10 @@ from starmart.sources.tables import read_latest
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lines and estimated distinct buying customers per invoice month."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("Ano", "Mes").agg(
-        F.count(F.lit(1)).alias("exact_lines"),
+    per_customer = stage_aggregate(latest_cleaned(spark, folder), ["Ano", "Mes", "customerkey"],
+                                   lines="lines")
+    return per_customer.groupBy("Ano", "Mes").agg(
+        F.sum("lines").alias("exact_lines"),
         approx_distinct("customerkey").alias("approx_customers"),
     )
 
@@ -52,7 +53,7 @@ def approx_invoice_count_by_fact_key(spark: SparkSession, folder: str) -> DataFr
     """
     cleaned = latest_cleaned(spark, folder)
     days = cleaned.sales.groupBy("customerkey", "invoice_date").agg(
-        F.theta_sketch_agg("invoice_number").alias("_invoices"),
+        F.theta_sketch_agg("invoice_number", THETA_LG_K).alias("_invoices"),
         F.sum("sales_amount").alias("amount"),
     )
     place = star.places(enrich_customers(cleaned))

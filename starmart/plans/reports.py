@@ -1,7 +1,9 @@
 """Sales reports over the joined stage of the latest delivery.
 
-Every report is one grouped aggregation (partial aggregation before the
-shuffle) over the columns it needs; Catalyst prunes the rest from the scans.
+Every report groups the stage's rows, computed with ``stage_aggregate``:
+sales lines are reduced per customer before they meet the customer side,
+so no report shuffles line-level rows through a join; Catalyst prunes the
+columns a report does not use from the scans.
 Money sums are exact decimals rounded half away from zero to cents after
 summing. Ratios are doubles computed from the rounded outputs.
 """
@@ -12,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.formatting import to_cents
-from starmart.functions.parsing import SENTINEL
+from starmart.functions.parsing import SENTINEL, fill_text
 from starmart.operators.ranking import global_rank_running_sum, top_n, top_n_per_group
 from starmart.plans.reference_sql import STAGE_CTES
 from starmart.operators import star
-from starmart.operators.stage import enrich_customers
-from starmart.plans.star_jobs import latest_cleaned, sales_stage
+from starmart.operators.stage import enrich_customers, stage_aggregate
+from starmart.plans.star_jobs import latest_cleaned
 
 
 def _ratio(num: str, den: str):
@@ -25,24 +27,31 @@ def _ratio(num: str, den: str):
     return F.when(d != 0, F.col(num).cast("double") / d)
 
 
-def _dated(stage: DataFrame) -> DataFrame:
-    return stage.filter(F.col("invoice_date").isNotNull())
+def _dated():
+    return F.col("invoice_date").isNotNull()
 
 
-def monthly(stage: DataFrame) -> DataFrame:
-    return stage.groupBy("Ano", "Mes").agg(
-        F.count_distinct("invoice_number").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales_quantity").alias("quantity"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_cost_amount")).alias("cost"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+def _money() -> dict:
+    return {"amount": F.col("sales_amount"), "cost": F.col("sales_cost_amount"),
+            "margin": F.col("sales_margin_amount")}
+
+
+def _cents(*names: str) -> list:
+    return [to_cents(n).alias(n) for n in names]
+
+
+def _aggregate(spark: SparkSession, folder: str, by: list[str], **kwargs) -> DataFrame:
+    """Aggregate over the latest delivery's stage rows (see ``stage_aggregate``)."""
+    return stage_aggregate(latest_cleaned(spark, folder), by, **kwargs)
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, lines, units, revenue, cost and margin per invoice year and month."""
-    return monthly(sales_stage(spark, folder))
+    out = _aggregate(spark, folder, ["Ano", "Mes"], lines="lines",
+                     distinct={"invoices": "invoice_number"},
+                     sums={"quantity": F.col("sales_quantity"), **_money()})
+    return out.select("Ano", "Mes", "invoices", "lines", "quantity", *_cents("amount", "cost",
+                                                                             "margin"))
 
 
 MONTHLY_SALES_SQL = STAGE_CTES + """
@@ -56,15 +65,11 @@ FROM stage GROUP BY Ano, Mes"""
 
 def sales_by_region_division(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost, margin, invoices and customers per division and region."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("division_name", "region_name").agg(
-        F.count_distinct("invoice_number").alias("invoices"),
-        F.count_distinct("customerkey").alias("customers"),
-        F.sum("sales_quantity").alias("quantity"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_cost_amount")).alias("cost"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    out = _aggregate(spark, folder, ["division_name", "region_name"],
+                     distinct={"invoices": "invoice_number", "customers": "customerkey"},
+                     sums={"quantity": F.col("sales_quantity"), **_money()})
+    return out.select("division_name", "region_name", "invoices", "customers", "quantity",
+                      *_cents("amount", "cost", "margin"))
 
 
 SALES_BY_REGION_DIVISION_SQL = STAGE_CTES + """
@@ -79,12 +84,10 @@ FROM stage GROUP BY division_name, region_name"""
 
 def sales_by_place(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin per country, state and city, compared exactly."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("country", "state", "city").agg(
-        F.count(F.lit(1)).alias("lines"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    out = _aggregate(spark, folder, ["country", "state", "city"], lines="lines",
+                     sums={"amount": F.col("sales_amount"),
+                           "margin": F.col("sales_margin_amount")})
+    return out.select("country", "state", "city", "lines", *_cents("amount", "margin"))
 
 
 SALES_BY_PLACE_SQL = STAGE_CTES + """
@@ -96,12 +99,11 @@ FROM stage GROUP BY country, state, city"""
 
 def sales_by_business_family(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and customers per business family and year."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("business_family", "Ano").agg(
-        F.count_distinct("customerkey").alias("customers"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    out = _aggregate(spark, folder, ["business_family", "Ano"],
+                     distinct={"customers": "customerkey"},
+                     sums={"amount": F.col("sales_amount"),
+                           "margin": F.col("sales_margin_amount")})
+    return out.select("business_family", "Ano", "customers", *_cents("amount", "margin"))
 
 
 SALES_BY_BUSINESS_FAMILY_SQL = STAGE_CTES + """
@@ -113,12 +115,11 @@ FROM stage GROUP BY business_family, Ano"""
 
 def sales_by_line_of_business(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin per line of business, year and quarter."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("line_of_business", "Ano", "Trimestre").agg(
-        F.count(F.lit(1)).alias("lines"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    out = _aggregate(spark, folder, ["line_of_business", "Ano", "Trimestre"], lines="lines",
+                     sums={"amount": F.col("sales_amount"),
+                           "margin": F.col("sales_margin_amount")})
+    return out.select("line_of_business", "Ano", "Trimestre", "lines",
+                      *_cents("amount", "margin"))
 
 
 SALES_BY_LINE_OF_BUSINESS_SQL = STAGE_CTES + """
@@ -130,14 +131,10 @@ FROM stage GROUP BY line_of_business, Ano, Trimestre"""
 
 def margin_by_item_class(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cost, margin and margin rate per product class."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("item_class").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("item_number").alias("items"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_cost_amount")).alias("cost"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    ).withColumn("margin_rate", _ratio("margin", "amount"))
+    out = _aggregate(spark, folder, ["item_class"], lines="lines",
+                     distinct={"items": "item_number"}, sums=_money())
+    return out.select("item_class", "lines", "items", *_cents("amount", "cost", "margin")
+                      ).withColumn("margin_rate", _ratio("margin", "amount"))
 
 
 MARGIN_BY_ITEM_CLASS_SQL = STAGE_CTES + """
@@ -152,14 +149,13 @@ FROM stage GROUP BY item_class)"""
 
 def sales_rep_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, customers, revenue, discount and margin per sales rep and year."""
-    stage = sales_stage(spark, folder)
-    return stage.groupBy("sales_rep", "Ano").agg(
-        F.count_distinct("invoice_number").alias("invoices"),
-        F.count_distinct("customerkey").alias("customers"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("discount_amount")).alias("discount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    out = _aggregate(spark, folder, ["sales_rep", "Ano"],
+                     distinct={"invoices": "invoice_number", "customers": "customerkey"},
+                     sums={"amount": F.col("sales_amount"),
+                           "discount": F.col("discount_amount"),
+                           "margin": F.col("sales_margin_amount")})
+    return out.select("sales_rep", "Ano", "invoices", "customers",
+                      *_cents("amount", "discount", "margin"))
 
 
 SALES_REP_PERFORMANCE_SQL = STAGE_CTES + """
@@ -173,12 +169,12 @@ FROM stage GROUP BY sales_rep, Ano"""
 
 def discount_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Discount against list-price revenue per month."""
-    stage = _dated(sales_stage(spark, folder))
-    return stage.groupBy("Ano", "Mes").agg(
-        to_cents(F.sum("sales_amount_based_on_list_price")).alias("list_amount"),
-        to_cents(F.sum("discount_amount")).alias("discount"),
-        F.count_if(F.col("discount_amount") > 0).alias("discounted_lines"),
-    ).withColumn("discount_rate", _ratio("discount", "list_amount"))
+    out = _aggregate(spark, folder, ["Ano", "Mes"], where=_dated(),
+                     sums={"list_amount": F.col("sales_amount_based_on_list_price"),
+                           "discount": F.col("discount_amount")},
+                     counts={"discounted_lines": F.col("discount_amount") > 0})
+    return out.select("Ano", "Mes", *_cents("list_amount", "discount"), "discounted_lines"
+                      ).withColumn("discount_rate", _ratio("discount", "list_amount"))
 
 
 DISCOUNT_BY_MONTH_SQL = STAGE_CTES + """
@@ -193,16 +189,16 @@ FROM stage WHERE invoice_date IS NOT NULL GROUP BY Ano, Mes)"""
 
 def delivery_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered, late and undelivered lines and mean days late per invoice month."""
-    stage = _dated(sales_stage(spark, folder))
     actual, promised = F.col("actual_delivery_date"), F.col("promised_delivery_date")
     late = actual.isNotNull() & promised.isNotNull() & (actual > promised)
-    return stage.groupBy("Ano", "Mes").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(actual.isNull()).alias("undelivered"),
-        F.count_if(actual.isNotNull() & promised.isNull()).alias("unknown_promise"),
-        F.count_if(late).alias("late"),
-        F.avg(F.when(late, F.datediff(actual, promised))).cast("double").alias("avg_days_late"),
-    )
+    out = _aggregate(spark, folder, ["Ano", "Mes"], where=_dated(), lines="lines",
+                     counts={"undelivered": actual.isNull(),
+                             "unknown_promise": actual.isNotNull() & promised.isNull(),
+                             "late": late},
+                     sums={"_days_late": F.when(late, F.datediff(actual, promised))})
+    avg = F.when(F.col("late") > 0, F.col("_days_late").cast("double") / F.col("late"))
+    return out.select("Ano", "Mes", "lines", "undelivered", "unknown_promise", "late",
+                      avg.alias("avg_days_late"))
 
 
 DELIVERY_DELAY_BY_MONTH_SQL = STAGE_CTES + """
@@ -223,12 +219,11 @@ def daily_sales_series(spark: SparkSession, folder: str) -> DataFrame:
     The moving sum spreads each day's amount to itself and the six following
     days and groups by target day, so no window spans the whole series.
     """
-    stage = _dated(sales_stage(spark, folder))
-    daily = stage.groupBy("invoice_date").agg(
-        F.count_distinct("invoice_number").alias("invoices"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    )
+    daily = _aggregate(spark, folder, ["invoice_date"], where=_dated(),
+                       distinct={"invoices": "invoice_number"},
+                       sums={"amount": F.col("sales_amount"),
+                             "margin": F.col("sales_margin_amount")}
+                       ).select("invoice_date", "invoices", *_cents("amount", "margin"))
     spread = daily.select(
         "invoice_date", "amount", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k")
     ).select(F.date_add("invoice_date", F.col("_k")).alias("invoice_date"), "amount")
@@ -254,11 +249,11 @@ FROM daily d"""
 
 def quarterly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and margin rate per region, year and quarter."""
-    stage = _dated(sales_stage(spark, folder))
-    return stage.groupBy("region_name", "Ano", "Trimestre").agg(
-        to_cents(F.sum("sales_amount")).alias("amount"),
-        to_cents(F.sum("sales_margin_amount")).alias("margin"),
-    ).withColumn("margin_rate", _ratio("margin", "amount"))
+    out = _aggregate(spark, folder, ["region_name", "Ano", "Trimestre"], where=_dated(),
+                     sums={"amount": F.col("sales_amount"),
+                           "margin": F.col("sales_margin_amount")})
+    return out.select("region_name", "Ano", "Trimestre", *_cents("amount", "margin")
+                      ).withColumn("margin_rate", _ratio("margin", "amount"))
 
 
 QUARTERLY_SALES_BY_REGION_SQL = STAGE_CTES + """
@@ -272,11 +267,9 @@ FROM stage WHERE invoice_date IS NOT NULL GROUP BY region_name, Ano, Trimestre)"
 
 def invoices_per_customer_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue by number of distinct invoices per customer."""
-    stage = sales_stage(spark, folder)
-    per_customer = stage.groupBy("customerkey").agg(
-        F.count_distinct("invoice_number").alias("invoices"),
-        F.sum("sales_amount").alias("revenue"),
-    )
+    per_customer = _aggregate(spark, folder, ["customerkey"],
+                              distinct={"invoices": "invoice_number"},
+                              sums={"revenue": F.col("sales_amount")})
     return per_customer.groupBy("invoices").agg(
         F.count(F.lit(1)).alias("customers"),
         to_cents(F.sum("revenue")).alias("amount"),
@@ -293,10 +286,9 @@ GROUP BY invoices"""
 
 def yearly_growth_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per region and year with the previous year's and the growth."""
-    stage = sales_stage(spark, folder).filter(F.col("Ano").isNotNull())
-    yearly = stage.groupBy("region_name", "Ano").agg(
-        to_cents(F.sum("sales_amount")).alias("amount")
-    )
+    yearly = _aggregate(spark, folder, ["region_name", "Ano"], where=_dated(),
+                        sums={"amount": F.col("sales_amount")}
+                        ).select("region_name", "Ano", *_cents("amount"))
     previous = yearly.select(
         "region_name", (F.col("Ano") + 1).alias("Ano"),
         F.col("amount").alias("previous_amount"),
@@ -325,8 +317,9 @@ def running_revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     The window is per year over at most twelve monthly rows.
     """
-    stage = _dated(sales_stage(spark, folder))
-    months = stage.groupBy("Ano", "Mes").agg(to_cents(F.sum("sales_amount")).alias("amount"))
+    months = _aggregate(spark, folder, ["Ano", "Mes"], where=_dated(),
+                        sums={"amount": F.col("sales_amount")}
+                        ).select("Ano", "Mes", *_cents("amount"))
     year = Window.partitionBy("Ano")
     ytd = year.orderBy("Mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum("amount").over(year)
@@ -351,15 +344,14 @@ FROM m"""
 
 def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by revenue with their cumulative share of all revenue."""
-    stage = sales_stage(spark, folder)
-    per_customer = stage.groupBy("customerkey").agg(
-        to_cents(F.sum("sales_amount")).alias("amount")
-    )
+    per_customer = _aggregate(spark, folder, ["customerkey"],
+                              sums={"amount": F.col("sales_amount")}
+                              ).select("customerkey", *_cents("amount"))
     ranked = global_rank_running_sum(
         per_customer, [F.col("amount").desc(), F.col("customerkey").asc()], "amount",
         running_name="_cumulative",
     )
-    total = per_customer.agg(F.sum("amount")).scalar()
+    total = ranked.agg(F.sum("amount")).scalar()
     share = F.when(total != 0, F.col("_cumulative").cast("double") / total.cast("double"))
     return ranked.select("customerkey", "rank", "amount", share.alias("cumulative_share"))
 
@@ -381,18 +373,18 @@ FROM r"""
 
 def top_items_by_revenue(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The ``n`` products with the highest revenue, units sold and returned."""
-    stage = sales_stage(spark, folder)
     q = F.col("sales_quantity")
-    items = stage.groupBy("item_number").agg(
-        F.min("item").alias("item"),
-        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).alias("units_sold"),
-        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).alias("units_returned"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-    )
+    items = _aggregate(spark, folder, ["item_number"], mins={"item": F.col("item")},
+                       sums={"_sold": F.when(q > 0, q), "_returned": F.when(q < 0, q),
+                             "amount": F.col("sales_amount")})
+    items = items.select(
+        "item_number", "item",
+        F.coalesce(F.col("_sold"), F.lit(0)).cast("long").alias("units_sold"),
+        F.coalesce(-F.col("_returned"), F.lit(0)).cast("long").alias("units_returned"),
+        *_cents("amount"))
     ranked = top_n(items, [F.col("amount").desc(), F.col("item_number").asc()], n)
-    return ranked.select(F.col("rank").cast("int"), "item_number", "item",
-                         F.col("units_sold").cast("long"),
-                         F.col("units_returned").cast("long"), "amount")
+    return ranked.select(F.col("rank").cast("int"), "item_number", "item", "units_sold",
+                         "units_returned", "amount")
 
 
 TOP_ITEMS_BY_REVENUE_SQL = STAGE_CTES + """,
@@ -410,14 +402,20 @@ WHERE rank <= 50"""
 
 
 def top_customers_by_year(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The ``n`` customers with the highest revenue in each invoice year."""
-    stage = sales_stage(spark, folder).filter(F.col("Ano").isNotNull())
-    per = stage.groupBy("Ano", "customerkey").agg(
-        F.min("customer").alias("customer"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-    )
+    """The ``n`` customers with the highest revenue in each invoice year.
+
+    The name (smallest text among the customer's rows) is looked up for the
+    ranked rows only.
+    """
+    cleaned = latest_cleaned(spark, folder)
+    enriched = enrich_customers(cleaned)
+    per = stage_aggregate(cleaned, ["Ano", "customerkey"], where=_dated(), enriched=enriched,
+                          sums={"amount": F.col("sales_amount")}
+                          ).select("Ano", "customerkey", *_cents("amount"))
     ranked = top_n_per_group(per, ["Ano"], [F.col("amount").desc(), F.col("customerkey").asc()], n)
-    return ranked.select("Ano", F.col("rank").cast("int"), "customerkey", "customer", "amount")
+    names = enriched.groupBy("customerkey").agg(F.min(fill_text("customer")).alias("customer"))
+    return ranked.join(names, "customerkey").select(
+        "Ano", F.col("rank").cast("int"), "customerkey", "customer", "amount")
 
 
 TOP_CUSTOMERS_BY_YEAR_SQL = STAGE_CTES + """,
@@ -432,10 +430,10 @@ WHERE rank <= 10"""
 
 def top_cities_by_revenue(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` cities (country, state, city) with the highest revenue."""
-    stage = sales_stage(spark, folder).filter(F.col("city") != F.lit(SENTINEL))
-    cities = stage.groupBy("country", "state", "city").agg(
-        to_cents(F.sum("sales_amount")).alias("amount")
-    )
+    cities = (_aggregate(spark, folder, ["country", "state", "city"],
+                         sums={"amount": F.col("sales_amount")})
+              .filter(F.col("city") != F.lit(SENTINEL))
+              .select("country", "state", "city", *_cents("amount")))
     order = [F.col("amount").desc(), F.col("country").asc(), F.col("state").asc(),
              F.col("city").asc()]
     ranked = top_n(cities, order, n)
@@ -453,13 +451,13 @@ WHERE rank <= 20"""
 
 def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """First and last invoice date, invoices, revenue and recency per customer."""
-    stage = sales_stage(spark, folder)
-    per = stage.groupBy("customerkey").agg(
-        F.min("invoice_date").alias("first_date"),
-        F.max("invoice_date").alias("last_date"),
-        F.count_distinct("invoice_number").alias("invoices"),
-        to_cents(F.sum("sales_amount")).alias("amount"),
-    )
+    per = _aggregate(spark, folder, ["customerkey"],
+                     mins={"first_date": F.col("invoice_date")},
+                     maxs={"last_date": F.col("invoice_date")},
+                     distinct={"invoices": "invoice_number"},
+                     sums={"amount": F.col("sales_amount")}
+                     ).select("customerkey", "first_date", "last_date", "invoices",
+                              *_cents("amount"))
     latest = per.agg(F.max("last_date")).scalar()
     return per.select(
         "customerkey", "first_date", "last_date", "invoices", "amount",
@@ -483,13 +481,12 @@ FROM p"""
 def new_vs_returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, first-time and returning buyers and the first-timers' revenue.
 
-    Lines are reduced to customer-months first; a customer's first month is
-    then a window over its own months only, so no group grows with the lines.
+    The stage is reduced to customer-months; a customer's first month is then
+    a window over its own months only, so no group grows with the lines.
     """
-    stage = _dated(sales_stage(spark, folder))
-    months = stage.groupBy("customerkey", "Ano", "Mes").agg(
-        F.sum("sales_amount").alias("amount"), F.min("invoice_date").alias("_first_day")
-    )
+    months = _aggregate(spark, folder, ["customerkey", "Ano", "Mes"], where=_dated(),
+                        sums={"amount": F.col("sales_amount")},
+                        mins={"_first_day": F.col("invoice_date")})
     first = F.min("_first_day").over(Window.partitionBy("customerkey"))
     tagged = months.withColumn(
         "_is_new", (F.year(first) == F.col("Ano")) & (F.month(first) == F.col("Mes"))
@@ -520,10 +517,8 @@ FROM t GROUP BY Ano, Mes"""
 
 def average_invoice_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and largest invoice value and mean lines per invoice, per month."""
-    stage = _dated(sales_stage(spark, folder))
-    invoices = stage.groupBy("Ano", "Mes", "invoice_number").agg(
-        F.sum("sales_amount").alias("value"), F.count(F.lit(1)).alias("lines")
-    )
+    invoices = _aggregate(spark, folder, ["Ano", "Mes", "invoice_number"], where=_dated(),
+                          lines="lines", sums={"value": F.col("sales_amount")})
     return invoices.groupBy("Ano", "Mes").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.avg("value").cast("double").alias("avg_value"),
@@ -544,13 +539,12 @@ FROM i GROUP BY Ano, Mes"""
 def sales_rollup_region_division(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and invoices per division and region, with subtotals.
 
-    Lines are first reduced to one row per (division, region, invoice), so
+    The stage is first reduced to one row per (division, region, invoice), so
     the rollup's copies and its distinct count work on invoices, not lines.
     """
-    stage = sales_stage(spark, folder)
-    per_invoice = stage.groupBy("division_name", "region_name", "invoice_number").agg(
-        F.sum("sales_amount").alias("amount"), F.sum("sales_margin_amount").alias("margin")
-    )
+    per_invoice = _aggregate(spark, folder, ["division_name", "region_name", "invoice_number"],
+                             sums={"amount": F.col("sales_amount"),
+                                   "margin": F.col("sales_margin_amount")})
     rolled = per_invoice.rollup("division_name", "region_name").agg(
         F.grouping_id().alias("_gid"),
         F.count_distinct("invoice_number").alias("invoices"),
@@ -576,10 +570,8 @@ def sales_cube_year_division(spark: SparkSession, folder: str) -> DataFrame:
 
     Sums roll up, so the cube runs over the (year, division) aggregate.
     """
-    stage = sales_stage(spark, folder)
-    base = stage.groupBy("Ano", "division_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount")
-    )
+    base = _aggregate(spark, folder, ["Ano", "division_name"], lines="lines",
+                      sums={"amount": F.col("sales_amount")})
     cubed = base.cube("Ano", "division_name").agg(
         F.grouping("Ano").alias("_gy"), F.grouping("division_name").alias("_gd"),
         F.sum("lines").alias("lines"), to_cents(F.sum("amount")).alias("amount"),
