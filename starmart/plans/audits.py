@@ -29,6 +29,7 @@ from starmart.plans.reference_sql import (
     time_natural_sql,
     trim_sql,
 )
+from starmart.plans.warehouse import reduced_stage
 from starmart.sources.tables import (
     COLUMNS,
     DELIVERY,
@@ -37,6 +38,7 @@ from starmart.sources.tables import (
     read_extracts,
     read_latest,
 )
+from starmart.sources.workspace import run_folder
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -238,11 +240,14 @@ def star_rule_violations(dim_c: DataFrame, dim_t: DataFrame, dim_l: DataFrame,
 
 
 def check_star_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Breaches of the star's rules over the built dimensions and fact."""
+    """Breaches of the star's rules over the built dimensions and fact.
+
+    The eight checks read the dimensions and the fact several times, so the
+    reduced stage they come from is written once to the shared folder.
+    """
     _, ex = read_latest(spark, folder)
     c = clean_all(ex)
-    enriched = enrich_customers(c)
-    days = star.customer_days(c.sales)
+    enriched, days = reduced_stage(c, work=run_folder(spark, "star_rules"))
     buyers = star.buying_customers(days)
     return star_rule_violations(
         star.dim_customer(enriched, buyers),
