@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
-from starmart.operators.joins import checked_broadcast
 from starmart.operators.merge import attribute_history, delivery_diff, upsert
 from starmart.operators.stage import clean_all, enrich_customers
 from starmart.plans.reference_sql import (
@@ -32,7 +31,7 @@ from starmart.sources.tables import (
     read_extracts,
     read_table,
 )
-from starmart.sources.workspace import path_exists, run_folder
+from starmart.sources.workspace import path_exists, run_folder, shared_folder
 
 CUSTOMER_KEY = ["customerkey"]
 CUSTOMER_ATTRS = ["address_number", "business_family", "customer", "division",
@@ -211,6 +210,17 @@ FROM st LEFT JOIN diff ON diff.inv IS NOT DISTINCT FROM st.inv
   AND diff.ln IS NOT DISTINCT FROM st.ln"""
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows whose number of copies differs between two tables (multiset difference).
+
+    One grouped count of +1/-1 tags instead of two anti-joins.
+    """
+    tagged = (old.withColumn("_side", F.lit(1))
+              .unionByName(new.withColumn("_side", F.lit(-1))))
+    return (tagged.groupBy(*old.columns).agg(F.sum("_side").alias("_balance"))
+            .filter(F.col("_balance") != 0).drop("_balance"))
+
+
 def affected_dates(old: Extracts, new: Extracts) -> DataFrame:
     """Invoice dates whose fact rows may differ between two deliveries.
 
@@ -222,11 +232,10 @@ def affected_dates(old: Extracts, new: Extracts) -> DataFrame:
     fields = ["customerkey", "invoice_date", "invoice_number", "sales_quantity",
               "sales_amount", "sales_cost_amount", "sales_margin_amount"]
     so, sn = co.sales.select(*fields), cn.sales.select(*fields)
-    changed_lines = so.exceptAll(sn).unionByName(sn.exceptAll(so)).select("invoice_date")
-    po = star.places(enrich_customers(co))
-    pn = star.places(enrich_customers(cn))
-    changed_customers = po.exceptAll(pn).unionByName(pn.exceptAll(po)).select(
-        "customerkey").distinct()
+    changed_lines = changed_rows(so, sn).select("invoice_date")
+    changed_customers = changed_rows(star.places(enrich_customers(co)),
+                                     star.places(enrich_customers(cn))
+                                     ).select("customerkey").distinct()
     customer_dates = (so.select("customerkey", "invoice_date")
                       .unionByName(sn.select("customerkey", "invoice_date"))
                       .join(changed_customers, "customerkey", "left_semi")
@@ -234,41 +243,69 @@ def affected_dates(old: Extracts, new: Extracts) -> DataFrame:
     return changed_lines.unionByName(customer_dates).distinct()
 
 
-def refresh_fact(spark: SparkSession, table: str, old: Extracts, new: Extracts) -> None:
-    """Rewrite only the date partitions of ``table`` that the new delivery changes.
+PARTITION = "fact_month"
+
+
+def invoice_month(c: str = "invoice_date"):
+    """First day of the invoice month (NULL for undated lines)."""
+    return F.trunc(F.col(c), "month")
+
 
-    ``table`` holds the fact partitioned by ``fact_date``. Affected dates with
-    new rows are overwritten through dynamic partition overwrite; affected
-    dates left without rows are overwritten empty. Other partitions are not
-    touched, and a rerun rewrites the same partitions with the same rows.
+def write_fact_months(fact: DataFrame, table: str) -> None:
+    """Write fact rows into ``table`` partitioned by invoice month.
+
+    Only the months present in ``fact`` are replaced (dynamic partition
+    overwrite). Rows are range-partitioned by (month, customer key) first, so
+    each task writes few files and one large month is still spread over
+    several tasks.
+    """
+    (fact.repartitionByRange(PARTITION, "key_cliente")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(table))
+
+
+def refresh_fact(spark: SparkSession, table: str, old: Extracts, new: Extracts) -> None:
+    """Rewrite only the month partitions of ``table`` that the new delivery changes.
+
+    ``table`` holds the fact partitioned by ``fact_month``. The affected
+    months (at most twelve per year of invoices, so the driver receives a
+    calendar-bounded list) are recomputed from the new delivery and written
+    through dynamic partition overwrite; an affected month left without rows
+    is overwritten empty. Other partitions are not touched, and a rerun
+    rewrites the same partitions with the same rows.
     """
-    dates = checked_broadcast(affected_dates(old, new), max_rows=400_000)
+    months = [r[0] for r in affected_dates(old, new)
+              .select(invoice_month().alias(PARTITION)).distinct().collect()]
+    if not months:
+        return
+    dated = [m for m in months if m is not None]
+    in_scope = invoice_month().isin(dated) if dated else F.lit(False)
+    if None in months:
+        in_scope = in_scope | F.col("invoice_date").isNull()
     cn = clean_all(new)
-    sales = cn.sales.join(dates, cn.sales["invoice_date"].eqNullSafe(dates["invoice_date"]),
-                          "left_semi")
-    fresh = dated_fact(sales, enrich_customers(cn))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fact_date").parquet(table))
-    written = fresh.select("fact_date").distinct()
-    emptied = dates.join(written, dates["invoice_date"].eqNullSafe(written["fact_date"]),
-                         "left_anti").collect()
-    for row in emptied:
-        d = row["invoice_date"]
-        part = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
-        fresh.filter(F.lit(False)).drop("fact_date").write.mode("overwrite").parquet(
-            f"{table}/fact_date={part}")
-
-
-def dated_fact(sales: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The numeric fact of ``sales`` with ``fact_date`` = its invoice date."""
-    return star.fact_from_reduced(star.customer_days(sales), star.places(enriched),
-                                  date_column="fact_date")
+    shared_folder(spark)
+    fresh = monthly_fact(cn.sales.filter(in_scope), enrich_customers(cn)).checkpoint()
+    write_fact_months(fresh, table)
+    written = {r[0] for r in fresh.select(PARTITION).distinct().collect()}
+    for m in months:
+        if m in written:
+            continue
+        part = "__HIVE_DEFAULT_PARTITION__" if m is None else m.isoformat()
+        fresh.filter(F.lit(False)).drop(PARTITION).write.mode("overwrite").parquet(
+            f"{table}/{PARTITION}={part}")
+
+
+def monthly_fact(sales: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The numeric fact of ``sales`` with ``fact_month`` = its invoice month."""
+    fact = star.fact_from_reduced(star.customer_days(sales), star.places(enriched),
+                                  date_column="_invoice_date")
+    return fact.withColumn(PARTITION, invoice_month("_invoice_date")).drop("_invoice_date")
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Fact of the previous delivery, refreshed with the latest one.
 
-    Builds the fact of the second-latest shared delivery into a date-
+    Builds the fact of the second-latest shared delivery into a month-
     partitioned table, applies the latest delivery with ``refresh_fact``
     and returns the stored result; it equals a full rebuild on the latest.
     """
@@ -278,7 +315,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     new = extracts.map(lambda _, df: at_delivery(df, new_date))
     table = f"{run_folder(spark, 'fact_refresh')}/ft_vendas"
     co = clean_all(old)
-    dated_fact(co.sales, enrich_customers(co)).write.partitionBy("fact_date").parquet(table)
+    write_fact_months(monthly_fact(co.sales, enrich_customers(co)), table)
     refresh_fact(spark, table, old, new)
     stored = spark.read.option("basePath", table).parquet(table)
     return stored.select(*star.FACT_COLUMNS)

@@ -43,9 +43,36 @@ def test_refresh_rerun_is_stable(spark, tmp_path):
     new = extracts.map(lambda _, df: at_delivery(df, new_date))
     table = str(tmp_path / "fact")
     co = clean_all(old)
-    deliveries.dated_fact(co.sales, enrich_customers(co)).write.partitionBy(
-        "fact_date").parquet(table)
+    deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)), table)
     deliveries.refresh_fact(spark, table, old, new)
     first = multiset(rows_of(spark.read.parquet(table)))
     deliveries.refresh_fact(spark, table, old, new)
     assert multiset(rows_of(spark.read.parquet(table))) == first
+
+
+def test_refresh_empties_a_vanished_month(spark, tmp_path):
+    from starmart.operators import star
+    from starmart.operators.stage import clean_all, enrich_customers
+    from starmart.plans.deliveries import invoice_month
+    from starmart.sources.tables import SALES, at_delivery, read_extracts
+    extracts = read_extracts(spark, data_dir("sf0.001"))
+    *_, old_date, new_date = deliveries.shared_dates(extracts)
+    old = extracts.map(lambda _, df: at_delivery(df, old_date))
+    new = extracts.map(lambda _, df: at_delivery(df, new_date))
+    # Drop every line of the old delivery's months from the new delivery, so
+    # those month partitions must end up empty.
+    old_months = [r[0] for r in clean_all(old).sales.select(invoice_month()).distinct()
+                  .collect() if r[0] is not None]
+    assert old_months
+    from starmart.functions.parsing import parse_date
+    keep = ~F.trunc(parse_date("invoice_date"), "month").isin(old_months)
+    new = new.map(lambda name, df: df.filter(F.coalesce(keep, F.lit(True)))
+                  if name == SALES else df)
+    table = str(tmp_path / "fact")
+    co = clean_all(old)
+    deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)), table)
+    deliveries.refresh_fact(spark, table, old, new)
+    cn = clean_all(new)
+    want = multiset(rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))
+    got = multiset(rows_of(spark.read.parquet(table).drop("fact_month")))
+    assert got == want
