@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.formatting import to_cents
-from starmart.functions.parsing import SENTINEL, fill_text
+from starmart.functions.parsing import SENTINEL, fill_text, trim_whitespace
 from starmart.operators.ranking import global_rank_running_sum, top_n, top_n_per_group
-from starmart.plans.reference_sql import STAGE_CTES
+from starmart.plans.reference_sql import STAGE_CTES, trim_sql
 from starmart.operators import star
 from starmart.operators.stage import enrich_customers, stage_aggregate
 from starmart.plans.star_jobs import latest_cleaned
@@ -653,3 +653,30 @@ SELECT Ano, region_name, business_family, count(*) AS fact_rows,
   CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
 FROM fact JOIN dt USING (key_tempo) JOIN dc USING (key_cliente) JOIN dl USING (key_localidade)
 GROUP BY Ano, region_name, business_family"""
+
+
+def sales_by_unit_of_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per unit of measure, case and padding folded.
+
+    ``variants`` counts the distinct raw spellings folded into each unit
+    (such as 'EA', 'Ea', ' ea'), which sizes the cleaning the column needs.
+    """
+    per_spelling = _aggregate(spark, folder, ["u_m"], lines="lines",
+                              sums={"quantity": F.col("sales_quantity"),
+                                    "amount": F.col("sales_amount")})
+    unit = F.upper(trim_whitespace("u_m"))
+    return per_spelling.groupBy(unit.alias("unit")).agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").alias("quantity"),
+        to_cents(F.sum("amount")).alias("amount"),
+    )
+
+
+SALES_BY_UNIT_OF_MEASURE_SQL = STAGE_CTES + f""",
+s AS (SELECT u_m, count(*) AS lines, sum(sales_quantity) AS quantity,
+  sum(sales_amount) AS amount FROM stage GROUP BY u_m)
+SELECT upper({trim_sql('u_m')}) AS unit, count(*) AS variants,
+  CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+  CAST(round(sum(amount), 2) AS DECIMAL(38,2)) AS amount
+FROM s GROUP BY 1"""

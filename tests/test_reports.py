@@ -16,7 +16,7 @@ NAMES = [
     "top_items_by_revenue", "top_customers_by_year", "top_cities_by_revenue",
     "customer_purchase_summary", "new_vs_returning_customers",
     "average_invoice_value_by_month", "sales_rollup_region_division",
-    "sales_cube_year_division", "sales_report_by_attributes",
+    "sales_cube_year_division", "sales_report_by_attributes", "sales_by_unit_of_measure",
 ]
 
 
