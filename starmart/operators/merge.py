@@ -114,7 +114,19 @@ def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
         F.max(F.when(F.col("_side") == "old", F.struct(*SIGNATURE))).alias("_old"),
         F.max(F.when(F.col("_side") == "new", F.struct(*SIGNATURE))).alias("_new"),
     )
-    values = both.select(
+    status = (F.when(F.col("_new").isNull(), "removed")
+              .when(F.col("_old").isNull(), "added")
+              .when(F.col("_old") == F.col("_new"), "unchanged")
+              .otherwise("changed"))
+    per_key = per_key.withColumn("status", status)
+    # Column value sets are compared only for keys whose versions changed,
+    # so the per-column explode covers changed lines, not the whole delivery.
+    changed_keys = per_key.filter(F.col("status") == "changed").select(*key_names)
+    same_changed = None
+    for k in key_names:
+        cond = both[k].eqNullSafe(changed_keys[k])
+        same_changed = cond if same_changed is None else same_changed & cond
+    values = both.join(changed_keys, same_changed, "left_semi").select(
         *key_names, "_side",
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"),
@@ -130,15 +142,11 @@ def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
              .groupBy(*key_names)
              .agg(F.array_sort(F.collect_list("column")).alias("_cols"))
              .select(*[F.col(k).alias(f"_d{k}") for k in key_names], "_cols"))
-    status = (F.when(F.col("_new").isNull(), "removed")
-              .when(F.col("_old").isNull(), "added")
-              .when(F.col("_old") == F.col("_new"), "unchanged")
-              .otherwise("changed"))
     same_key = None
     for k in key_names:
         cond = per_key[k].eqNullSafe(diffs[f"_d{k}"])
         same_key = cond if same_key is None else same_key & cond
-    out = per_key.join(diffs, same_key, "left").withColumn("status", status)
+    out = per_key.join(diffs, same_key, "left")
     changed_cols = F.when(F.col("status") == "changed",
                           F.coalesce(F.col("_cols"), F.array().cast("array<string>"))
                           ).otherwise(F.array().cast("array<string>"))
