@@ -29,3 +29,25 @@ CASES = [
 def test_matches_reference(spark, folder, name, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_reduced_star_equals_line_level_star(spark, folder):
+    from conftest import multiset, rows_of
+    from starmart.operators import star
+    from starmart.operators.stage import build_stage, enrich_customers
+
+    cleaned = star_jobs.latest_cleaned(spark, data_dir(folder))
+    enriched = enrich_customers(cleaned)
+    stage = build_stage(cleaned, enriched)
+    days = star.customer_days(cleaned.sales)
+    buyers = star.buying_customers(days)
+    assert multiset(rows_of(star.fact_sales(cleaned.sales, enriched))) == multiset(
+        rows_of(star.fact_from_stage(stage)))
+    by_stage = star.dims_from_stage(stage)
+    assert multiset(rows_of(star.dim_customer(enriched, buyers))) == multiset(
+        rows_of(by_stage["dim_customer"]))
+    assert multiset(rows_of(star.dim_time(days, enriched))) == multiset(
+        rows_of(by_stage["dim_time"]))
+    assert multiset(rows_of(star.dim_location(enriched, buyers))) == multiset(
+        rows_of(by_stage["dim_location"]))
