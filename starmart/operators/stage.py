@@ -28,7 +28,7 @@ from starmart.operators.clean import (
     clean_regions,
     clean_sales,
 )
-from starmart.operators.joins import checked_broadcasts, skew_aware_join
+from starmart.operators.joins import checked_broadcasts, hot_keys, skew_aware_join
 from starmart.sources.tables import Extracts
 
 STAGE_COLUMNS = (
@@ -190,7 +190,11 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
     side = enriched.select("customerkey", *[
         fill_text(c).alias(c) if c in CUSTOMER_TEXT else F.col(c) for c in customer_by])
     mult = side.groupBy("customerkey", *customer_by).agg(F.count(F.lit(1)).alias("_mult"))
-    joined = skew_aware_join(pre, mult, "customerkey", "inner", salt_columns=pre_keys)
+    # Hot customers are found from line counts (only the key column is read);
+    # a customer's pre-aggregated rows never outnumber its lines.
+    salts = hot_keys(cleaned.sales.select("customerkey"), "customerkey")
+    joined = skew_aware_join(pre, mult, "customerkey", "inner", salt_columns=pre_keys,
+                             salts=salts)
     m = F.col("_mult")
     aggs = []
     if lines:
