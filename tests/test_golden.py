@@ -119,3 +119,82 @@ def test_warehouse_files(spark, golden_dir, tmp_path):
     again = {p.name: p.read_bytes() for p in (tmp_path / "gold").glob("*/part-*")}
     assert sorted(first.values()) == sorted(again.values())
     assert all(len(list((tmp_path / "gold" / t).glob("part-*"))) == 1 for t in warehouse.GOLD)
+
+
+def _write_tables(spark, folder, tables, days=(DAY,)):
+    for name, lines in tables.items():
+        frames = []
+        for day in days:
+            cols = COLUMNS[name]
+            rows = []
+            for line in lines:
+                values = line.split(";")
+                values += [""] * (len(cols) - len(values))
+                rows.append(tuple(values) + (day,))
+            schema = ", ".join(f"`{c}` string" for c in cols + ("dt_foto",))
+            frames.append(spark.createDataFrame(rows, schema))
+        df = frames[0]
+        for f in frames[1:]:
+            df = df.unionByName(f)
+        df.write.parquet(f"{folder}/{name}.parquet")
+
+
+def _line(**values):
+    base = {c: "" for c in COLUMNS["invoice_lines"]}
+    base.update(values)
+    return ";".join(base[c] for c in COLUMNS["invoice_lines"])
+
+
+LOOKUPS = {"division_codes": ["1;International", "2;Domestic"],
+           "region_codes": ["0;Canada", "1;Western"]}
+
+
+def test_line_number_and_walk_in_customer(spark, tmp_path):
+    folder = str(tmp_path)
+    _write_tables(spark, folder, {
+        **LOOKUPS,
+        "customer_master": ["100;R1;1;Walk-in;0;G2;2;M1;555;0;S1;C"],
+        "customer_addresses": ["100;Reno;US;a;;;;NV;1"],
+        "invoice_lines": [_line(customerkey="", invoice_date="1/2/2020", invoice_number="5",
+                                item_number="7", line_number="2", sales_amount="10,5")],
+    })
+    cleaned = rows_of(star_jobs.clean_sales_lines(spark, folder).select(
+        "customerkey", "item_number", "line_number"))
+    assert cleaned == [(0, 7, 2)]
+    stage = rows_of(star_jobs.sales_stage(spark, folder).select("customerkey", "customer"))
+    assert stage == [(0, "WALK-IN")]
+
+
+def test_conflicting_customer_rows_double_sales(spark, tmp_path):
+    from decimal import Decimal
+    from starmart.plans import audits
+    folder = str(tmp_path)
+    _write_tables(spark, folder, {
+        **LOOKUPS,
+        "customer_master": ["100;R1;1;Ann;1;G2;2;M1;555;1;S1;C",
+                            "100;R2;1;Ann;1;G2;2;M1;555;1;S1;C"],
+        "customer_addresses": ["100;Reno;US;a;;;;NV;1"],
+        "invoice_lines": [_line(customerkey="1", invoice_date="1/2/2020", invoice_number="5",
+                                sales_quantity="2", sales_amount="10,5")],
+    })
+    assert star_jobs.sales_stage(spark, folder).count() == 2
+    fact = rows_of(star_jobs.fact_sales(spark, folder).select("qty_vendas", "quantity",
+                                                              "amount"))
+    assert fact == [(1, 4, Decimal("21"))]
+    assert rows_of(audits.duplicate_customer_keys(spark, folder)) == [(1, 2, 2)]
+
+
+def test_identical_deliveries_give_one_star(spark, tmp_path):
+    tables = {
+        **LOOKUPS,
+        "customer_master": ["100;R1;1;Ann;1;G2;2;M1;555;1;S1;C"],
+        "customer_addresses": ["100;Reno;US;a;;;;NV;1"],
+        "invoice_lines": [_line(customerkey="1", invoice_date="1/2/2020", invoice_number="5",
+                                sales_quantity="2", sales_amount="10,5")],
+    }
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    _write_tables(spark, once, tables)
+    _write_tables(spark, twice, tables, days=("20240701", DAY))
+    for job in (star_jobs.fact_sales_export, star_jobs.dim_customer, star_jobs.dim_time,
+                star_jobs.dim_location):
+        assert sorted(rows_of(job(spark, once))) == sorted(rows_of(job(spark, twice)))
