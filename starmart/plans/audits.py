@@ -14,7 +14,7 @@ from starmart.functions.keys import (
     time_natural,
 )
 from starmart.functions.parsing import parse_int
-from starmart.operators import quality, star
+from starmart.operators import clean, quality, star
 from starmart.operators.clean import SALES_DATE_COLUMNS, SALES_INT_COLUMNS, SALES_MONEY_COLUMNS
 from starmart.operators.stage import build_stage, clean_all, enrich_customers
 from starmart.plans.reference_sql import (
@@ -23,6 +23,7 @@ from starmart.plans.reference_sql import (
     LATEST_SQL,
     STAGE_CTES,
     blank_sql,
+    clean_sales_select,
     date_sql,
     int_sql,
     money_sql,
@@ -37,6 +38,7 @@ from starmart.sources.tables import (
     SOURCES,
     read_extracts,
     read_latest,
+    spread_for_parsing,
 )
 from starmart.sources.workspace import run_folder
 
@@ -438,3 +440,34 @@ SELECT invoice_date, CAST(year(invoice_date) AS INTEGER) AS Ano,
   sha256({time_natural_sql('invoice_date')}) AS key_tempo,
   invoice_date IN (SELECT invoice_date FROM sales WHERE invoice_date IS NOT NULL) AS has_sales
 FROM days"""
+
+
+def late_postings_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and revenue of every delivery by how many months back they are dated.
+
+    The lag is the number of calendar months from the invoice month to the
+    delivery month: bands '0', '1', '2-3', '4-12', '13+', 'future' (dated after
+    the delivery) and 'undated'. Back-dated postings show up as long lags.
+    """
+    ex = read_extracts(spark, folder)
+    sales = clean.clean_sales(spread_for_parsing(ex.sales))
+    delivered = F.to_date(F.col(DELIVERY), "yyyyMMdd")
+    d = F.col("invoice_date")
+    lag = ((F.year(delivered) * 12 + F.month(delivered)) - (F.year(d) * 12 + F.month(d)))
+    band = (F.when(d.isNull(), "undated").when(lag < 0, "future").when(lag == 0, "0")
+            .when(lag == 1, "1").when(lag <= 3, "2-3").when(lag <= 12, "4-12")
+            .otherwise("13+"))
+    return sales.groupBy(DELIVERY, band.alias("lag_months")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        to_cents(F.sum("sales_amount")).alias("amount"),
+    )
+
+
+LATE_POSTINGS_BY_DELIVERY_SQL = f"""WITH s AS ({clean_sales_select('invoice_lines')}),
+l AS (SELECT *, (year(strptime(dt_foto, '%Y%m%d')) * 12 + month(strptime(dt_foto, '%Y%m%d')))
+    - (year(invoice_date) * 12 + month(invoice_date)) AS lag FROM s)
+SELECT dt_foto, CASE WHEN invoice_date IS NULL THEN 'undated' WHEN lag < 0 THEN 'future'
+    WHEN lag = 0 THEN '0' WHEN lag = 1 THEN '1' WHEN lag <= 3 THEN '2-3'
+    WHEN lag <= 12 THEN '4-12' ELSE '13+' END AS lag_months,
+  count(*) AS lines, CAST(round(sum(sales_amount), 2) AS DECIMAL(38,2)) AS amount
+FROM l GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
-from starmart.operators.merge import attribute_history, delivery_diff, upsert
+from starmart.operators.merge import attribute_history, delivery_diff, delivery_index, upsert
 from starmart.operators.stage import clean_all, enrich_customers
 from starmart.plans.reference_sql import (
     CUSTOMER_ROWS_SELECT,
@@ -322,3 +322,48 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INCREMENTAL_FACT_REFRESH_SQL = FACT_CTES + "\nSELECT * FROM fact"
+
+
+def customer_churn_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers lost, gained and kept between consecutive customer deliveries.
+
+    A customer is present in a delivery when it has a row with a readable
+    key there. Presence in each delivery is joined with presence in the next
+    one (by delivery number, so the join is on the customer key and the
+    number, never a cross product).
+    """
+    raw = read_table(spark, folder, "customer_master")
+    present = keyed_customers(raw).select("customerkey", DELIVERY).distinct()
+    idx = delivery_index(present)
+    last = idx.agg(F.max("_idx")).scalar()
+    numbered = present.join(F.broadcast(idx), DELIVERY).select("customerkey", "_idx")
+    current = numbered.withColumn("_here", F.lit(True))
+    following = numbered.select("customerkey", (F.col("_idx") - 1).alias("_idx"),
+                                F.lit(True).alias("_next"))
+    pairs = (current.join(following, ["customerkey", "_idx"], "full")
+             .filter((F.col("_idx") >= 1) & (F.col("_idx") < last)))
+    counts = pairs.groupBy("_idx").agg(
+        F.count_if(F.col("_here") & F.col("_next").isNull()).alias("lost"),
+        F.count_if(F.col("_here").isNull() & F.col("_next")).alias("gained"),
+        F.count_if(F.col("_here") & F.col("_next")).alias("kept"),
+    )
+    dates = idx.select(F.col("_idx"), F.col(DELIVERY).alias("from_delivery"))
+    nexts = idx.select((F.col("_idx") - 1).alias("_idx"), F.col(DELIVERY).alias("to_delivery"))
+    return (counts.join(dates, "_idx").join(nexts, "_idx")
+            .select("from_delivery", "to_delivery", "lost", "gained", "kept"))
+
+
+CUSTOMER_CHURN_BY_DELIVERY_SQL = f"""WITH k AS (SELECT DISTINCT customerkey, dt_foto
+  FROM ({_keyed_customers_sql()})),
+d AS (SELECT dt_foto, row_number() OVER (ORDER BY dt_foto) AS i
+      FROM (SELECT DISTINCT dt_foto FROM k)),
+p AS (SELECT k.customerkey, d.i FROM k JOIN d USING (dt_foto)),
+pairs AS (SELECT a.i AS i, b.i AS j FROM d a JOIN d b ON b.i = a.i + 1)
+SELECT da.dt_foto AS from_delivery, db.dt_foto AS to_delivery,
+  (SELECT count(*) FROM p x WHERE x.i = pairs.i AND NOT EXISTS
+     (SELECT 1 FROM p y WHERE y.i = pairs.j AND y.customerkey = x.customerkey)) AS lost,
+  (SELECT count(*) FROM p y WHERE y.i = pairs.j AND NOT EXISTS
+     (SELECT 1 FROM p x WHERE x.i = pairs.i AND x.customerkey = y.customerkey)) AS gained,
+  (SELECT count(*) FROM p x JOIN p y ON x.customerkey = y.customerkey
+     WHERE x.i = pairs.i AND y.i = pairs.j) AS kept
+FROM pairs JOIN d da ON da.i = pairs.i JOIN d db ON db.i = pairs.j"""

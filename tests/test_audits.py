@@ -12,7 +12,7 @@ NAMES = [
     "profile_missing_values", "profile_column_types", "unparseable_sales_values",
     "dropped_sales_lines", "customers_without_address", "check_star_rules",
     "fact_reconciliation", "delivery_row_counts", "read_latest_delivery",
-    "surrogate_key_map", "calendar_full_range",
+    "surrogate_key_map", "calendar_full_range", "late_postings_by_delivery",
 ]
 
 
