@@ -152,3 +152,39 @@ def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
                           ).otherwise(F.array().cast("array<string>"))
     return out.select(*[F.col(f"_k_{n}").alias(n) for n in keys], "status",
                       changed_cols.alias("changed_columns"))
+
+
+BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Stable hash bucket of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(table: str, incoming: DataFrame, keys: list[str], merge,
+                       staging: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``incoming`` rows into a table partitioned by key bucket.
+
+    Only the buckets holding an incoming key are read (partition pruning),
+    merged with ``merge(current, incoming)`` and written back through
+    dynamic partition overwrite; other buckets are not touched. The merged
+    buckets are first written to ``staging``, so the table is never read and
+    overwritten by the same job. A merge that replaces keys by the incoming
+    rows is idempotent, so replaying it after a stop changes nothing.
+    """
+    from starmart.sources.workspace import path_exists
+
+    spark = incoming.sparkSession
+    tagged = incoming.withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = None
+    if path_exists(spark, table):
+        current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
+    merged = merge(current, tagged)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))

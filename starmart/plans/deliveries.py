@@ -1,9 +1,10 @@
 """Jobs over successive deliveries: current tables, history, diffs, refreshes.
 
-Deliveries are applied oldest first. Each merged version of a current table
-is written to the run folder and read back, so a long sequence of deliveries
-never builds an ever-growing lineage and a restarted job resumes from the
-last written version.
+Deliveries are applied oldest first. Current tables are partitioned by a hash
+bucket of their key and each delivery rewrites only the buckets it touches,
+so a long sequence of deliveries never builds an ever-growing lineage, never
+rewrites untouched data, and a restarted job resumes after the last applied
+delivery.
 """
 
 from __future__ import annotations
@@ -14,7 +15,14 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
-from starmart.operators.merge import attribute_history, delivery_diff, delivery_index, upsert
+from starmart.operators.merge import (
+    BUCKET,
+    attribute_history,
+    delivery_diff,
+    delivery_index,
+    merge_into_buckets,
+    upsert,
+)
 from starmart.operators.stage import clean_all, enrich_customers
 from starmart.plans.reference_sql import (
     CUSTOMER_ROWS_SELECT,
@@ -71,22 +79,25 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
 
 def apply_in_order(spark: SparkSession, rows: DataFrame, keys: list[str], folder: str,
                    dates: list[str] | None = None) -> DataFrame:
-    """Upsert each delivery of ``rows`` in date order; return the final table.
+    """Upsert each delivery of ``rows`` in date order; return the current table.
 
-    Version ``i`` is written to ``folder/v<i>``. A version already written by
-    an earlier, interrupted run is read instead of recomputed.
+    The current table lives at ``folder/table``, partitioned by key bucket;
+    each delivery rewrites only the buckets holding its keys. After a
+    delivery is merged, a small marker (its row count) is written, so a
+    restarted run skips the deliveries already applied.
     """
     dates = dates if dates is not None else delivery_dates(rows)
-    current = None
+    table = f"{folder}/table"
     for i, d in enumerate(dates):
-        path = f"{folder}/v{i:05d}_{d}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            current = spark.read.parquet(path)
+        marker = f"{folder}/applied/{i:05d}_{d}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
-        merged = upsert(current, rows.filter(F.col(DELIVERY) == d), keys)
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+        delivery = rows.filter(F.col(DELIVERY) == d)
+        merge_into_buckets(table, delivery, keys,
+                           lambda current, incoming: upsert(current, incoming, keys),
+                           staging=f"{folder}/staging/{i:05d}_{d}")
+        delivery.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(marker)
+    return spark.read.parquet(table).drop(BUCKET)
 
 
 def current_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ checkpoint at any point:
   number of (delivery, day) pairs. Each batch writes the complete totals as a
   new version folder named after the batch id, so a replayed batch
   overwrites its own version and readers take the newest complete one.
-* ``upsert``: each batch is merged into the current invoice-line table as a
-  new version, delivery by delivery, in date order.
+* ``upsert``: each batch is merged into the current invoice-line table,
+  delivery by delivery in date order, rewriting only the key buckets the
+  batch touches.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.formatting import to_cents
 from starmart.operators.clean import clean_sales
+from starmart.operators.merge import BUCKET, DEFAULT_BUCKETS, merge_into_buckets
 from starmart.plans.deliveries import LINE_KEYS, keyed_lines
 from starmart.sources.tables import COLUMNS, DELIVERY, SALES, text_schema
 from starmart.sources.workspace import latest_version, path_exists
@@ -116,22 +118,27 @@ def merge_delivery_rows(current: DataFrame | None, rows: DataFrame, date: str) -
 
 
 def upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge each arriving delivery into the current invoice-line table."""
+           max_files_per_trigger: int | None = None, staging: str | None = None,
+           buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Merge each arriving delivery into the current invoice-line table.
+
+    The table is partitioned by key bucket; each batch rewrites only the
+    buckets holding its keys (staged under ``staging``, by default next to
+    the table). A batch replayed after a restart merges the same rows again,
+    which changes nothing.
+    """
     keyed = keyed_lines(invoice_line_stream(spark, landing, max_files_per_trigger))
+    staging = staging or f"{table}_staging"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        target = f"{table}/v{batch_id:010d}"
-        previous = latest_version(spark, table, below=f"v{batch_id:010d}")
-        current = spark.read.parquet(previous) if previous else None
         dates = [r[DELIVERY] for r in batch.select(DELIVERY).distinct()
                  .orderBy(DELIVERY).collect()]
         for d in dates:
-            current = merge_delivery_rows(current, batch.filter(F.col(DELIVERY) == d), d)
-        if current is None:
-            current = batch.limit(0)
-        current.write.mode("overwrite").parquet(target)
+            merge_into_buckets(
+                table, batch.filter(F.col(DELIVERY) == d), LINE_KEYS,
+                lambda current, incoming, d=d: merge_delivery_rows(current, incoming, d),
+                staging=f"{staging}/{batch_id:010d}_{d}", buckets=buckets)
         batch.unpersist()
 
     return (keyed.writeStream.foreachBatch(merge_batch)
@@ -139,9 +146,16 @@ def upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
-def read_latest_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest complete version of a versioned table (empty if none yet)."""
+def read_versioned_totals(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest complete version of a versioned totals table (empty if none)."""
     path = latest_version(spark, table) if path_exists(spark, table) else None
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current table of ``upsert`` without its bucket column (empty if none)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table).drop(BUCKET)

@@ -76,3 +76,33 @@ def test_refresh_empties_a_vanished_month(spark, tmp_path):
     want = multiset(rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))
     got = multiset(rows_of(spark.read.parquet(table).drop("fact_month")))
     assert got == want
+
+
+def test_refresh_rewrites_only_the_changed_month(spark, tmp_path):
+    from starmart.functions.parsing import parse_date
+    from starmart.operators import star
+    from starmart.operators.stage import clean_all, enrich_customers
+    from starmart.sources.tables import SALES, latest_extracts, read_extracts
+    _, latest = latest_extracts(read_extracts(spark, data_dir("sf0.001")))
+    # The same delivery twice, with one line's amount changed in the second.
+    target = (latest.sales.filter(parse_date("invoice_date").isNotNull())
+              .orderBy("invoice_number", "line_number").first())
+    changed = ((F.col("invoice_number") == target["invoice_number"])
+               & (F.col("line_number") == target["line_number"]))
+    new = latest.map(lambda name, df: df.withColumn(
+        "sales_amount", F.when(changed, F.lit("999999,99")).otherwise(F.col("sales_amount")))
+        if name == SALES else df)
+    table = tmp_path / "fact"
+    co = clean_all(latest)
+    deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)),
+                                 str(table))
+    before = {p.parent.name: p.stat().st_mtime_ns for p in table.glob("*/*.parquet")}
+    deliveries.refresh_fact(spark, str(table), latest, new)
+    after = {p.parent.name: p.stat().st_mtime_ns for p in table.glob("*/*.parquet")}
+    month = parse_date(F.lit(target["invoice_date"]))
+    month_dir = "fact_month=" + spark.range(1).select(F.trunc(month, "month")).first()[0].isoformat()
+    rewritten = {name for name in before if after.get(name) != before[name]}
+    assert rewritten == {month_dir}
+    cn = clean_all(new)
+    assert multiset(rows_of(spark.read.parquet(str(table)).drop("fact_month"))) == multiset(
+        rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))

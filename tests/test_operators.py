@@ -72,3 +72,30 @@ def test_top_n_per_group(spark):
         grp = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:4]
         want += [(g, n + 1, r[1]) for n, r in enumerate(grp)]
     assert got == sorted(want)
+
+
+def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from starmart.operators.merge import BUCKET, merge_into_buckets, upsert
+
+    table = str(tmp_path / "table")
+    first = spark.createDataFrame([(k, f"v{k}", "d1") for k in range(40)],
+                                  "k int, v string, d string")
+    second = spark.createDataFrame([(3, "new", "d2"), (3, "new2", "d2"), (99, "x", "d2")],
+                                   "k int, v string, d string")
+
+    def merge(current, incoming):
+        return upsert(current, incoming, ["k"])
+
+    merge_into_buckets(table, first, ["k"], merge, str(tmp_path / "s1"), buckets=8)
+    before = {p.parent.name: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("*/*.parquet")}
+    merge_into_buckets(table, second, ["k"], merge, str(tmp_path / "s2"), buckets=8)
+    after = {p.parent.name: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("*/*.parquet")}
+    got = sorted(tuple(r) for r in spark.read.parquet(table).drop(BUCKET).collect())
+    want = sorted([(k, f"v{k}", "d1") for k in range(40) if k != 3]
+                  + [(3, "new", "d2"), (3, "new2", "d2"), (99, "x", "d2")])
+    assert got == want
+    touched = {r[0] for r in spark.read.parquet(table).filter("k in (3, 99)")
+               .select(BUCKET).distinct().collect()}
+    for folder, mtime in before.items():
+        if int(folder.split("=")[1]) not in touched:
+            assert after.get(folder) == mtime
