@@ -48,12 +48,6 @@ def is_blank(c: str | Column) -> Column:
     return _col(c).rlike(BLANK_PATTERN)
 
 
-def is_missing(c: str | Column) -> Column:
-    """True for NULL, '' or white space only."""
-    x = _col(c)
-    return x.isNull() | (x == "") | x.rlike(BLANK_PATTERN)
-
-
 def parse_int(c: str | Column) -> Column:
     """Integer rule: trimmed, whole part of a plain decimal, 32 bits.
 

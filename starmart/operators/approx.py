@@ -31,11 +31,6 @@ def approx_distinct(c: str | Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-def approx_distinct_exact_small(c: str | Column, lg_k: int = THETA_LG_K) -> Column:
-    """Estimated distinct count that is exact up to 2**lg_k values (Theta sketch)."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k))
-
-
 def approx_quantiles(c: str | Column, probabilities: list[float],
                      accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Array of approximate quantiles of ``c``, one per probability."""

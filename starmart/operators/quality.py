@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import (
-    BLANK_PATTERN,
+    is_blank,
     parse_date,
     parse_int,
     parse_money,
@@ -80,7 +80,7 @@ def profile_missing(table: str, raw: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(x.isNull()).alias(f"{c}__nulls"),
             F.count_if(x == "").alias(f"{c}__empties"),
-            F.count_if(x.rlike(BLANK_PATTERN)).alias(f"{c}__blanks"),
+            F.count_if(is_blank(x)).alias(f"{c}__blanks"),
         ]
     return _unpivot_counts(table, raw.agg(*aggs), raw.columns,
                            ["nulls", "empties", "blanks"], shared=["rows"])
@@ -92,7 +92,7 @@ def profile_types(table: str, raw: DataFrame) -> DataFrame:
     aggs = []
     for c in columns:
         x = F.col(c)
-        filled = x.isNotNull() & (x != "") & ~x.rlike(BLANK_PATTERN)
+        filled = x.isNotNull() & (x != "") & ~is_blank(x)
         aggs += [
             F.count_if(filled).alias(f"{c}__filled"),
             F.count_if(filled & parse_int(c).isNotNull()).alias(f"{c}__as_int"),
