@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.operators.joins import checked_broadcast
 
@@ -188,3 +189,70 @@ def merge_into_buckets(table: str, incoming: DataFrame, keys: list[str], merge,
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
+
+
+def append_history_delivery(versions_path: str, closings_path: str, rows: DataFrame,
+                            key: str, attrs: list[str], date: str, staging: str) -> None:
+    """Apply one delivery to an append-only attribute history.
+
+    ``rows`` are the delivery's distinct (key, attrs...) rows. A key whose set
+    of rows differs from its open version (or that has none) gets a new
+    version starting at ``date``; an open version whose key changed or is
+    missing from the delivery gets a closing at ``date``. Only these rows are
+    written, into the ``date`` partitions of the two tables (staged first,
+    then dynamic partition overwrite), so rerunning a delivery changes
+    nothing.
+    """
+    from starmart.sources.workspace import path_exists
+
+    spark = rows.sparkSession
+    v_schema, c_schema = history_schemas(rows.select(key, *attrs).schema, key)
+    new_sig = rows.groupBy(key).agg(*row_signature(attrs)).select(
+        key, F.struct(*SIGNATURE).alias("_new"))
+    if path_exists(spark, versions_path):
+        versions = spark.read.schema(v_schema).parquet(versions_path)
+        if path_exists(spark, closings_path):
+            closed = spark.read.schema(c_schema).parquet(closings_path).select(key, "valid_from")
+            versions = versions.join(closed, [key, "valid_from"], "left_anti")
+        open_sig = versions.groupBy(key, "valid_from").agg(*row_signature(attrs)).select(
+            key, "valid_from", F.struct(*SIGNATURE).alias("_old"))
+    else:
+        open_sig = new_sig.limit(0).select(key, F.lit(None).cast("string").alias("valid_from"),
+                                           F.col("_new").alias("_old"))
+    compared = open_sig.join(new_sig, key, "full")
+    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
+    starts = compared.filter(F.col("_new").isNotNull() & differs).select(key)
+    ends = compared.filter(F.col("_old").isNotNull() & differs).select(
+        key, "valid_from", F.lit(date).alias("valid_to"))
+    new_versions = rows.join(starts, key, "left_semi").withColumn("valid_from", F.lit(date))
+    for df, name, target, part in ((new_versions, "versions", versions_path, "valid_from"),
+                                   (ends, "closings", closings_path, "valid_to")):
+        staged = f"{staging}/{name}"
+        df.write.mode("overwrite").parquet(staged)
+        (spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target))
+
+
+def history_schemas(row_schema: StructType, key: str) -> tuple[StructType, StructType]:
+    """Schemas of the versions and closings tables (dates stay text)."""
+    versions = StructType(row_schema.fields + [StructField("valid_from", StringType())])
+    closings = StructType([row_schema[key], StructField("valid_from", StringType()),
+                           StructField("valid_to", StringType())])
+    return versions, closings
+
+
+def read_history(versions_path: str, closings_path: str, key: str, attrs: list[str],
+                 row_schema: StructType, spark) -> DataFrame:
+    """Versions with their closing date (NULL while current) and ``is_current``."""
+    from starmart.sources.workspace import path_exists
+
+    v_schema, c_schema = history_schemas(row_schema, key)
+    versions = spark.read.schema(v_schema).parquet(versions_path)
+    if path_exists(spark, closings_path):
+        closings = spark.read.schema(c_schema).parquet(closings_path)
+        versions = versions.join(closings, [key, "valid_from"], "left")
+    else:
+        versions = versions.withColumn("valid_to", F.lit(None).cast("string"))
+    return versions.select(key, *attrs, F.col("valid_from").cast("string").alias("valid_from"),
+                           F.col("valid_to").cast("string").alias("valid_to"),
+                           F.col("valid_to").isNull().alias("is_current"))

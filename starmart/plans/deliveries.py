@@ -17,10 +17,12 @@ from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
 from starmart.operators.merge import (
     BUCKET,
+    append_history_delivery,
     attribute_history,
     delivery_diff,
     delivery_index,
     merge_into_buckets,
+    read_history,
     upsert,
 )
 from starmart.operators.stage import clean_all, enrich_customers
@@ -115,13 +117,27 @@ def invoice_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated versions of each customer's attributes across deliveries."""
+    """Dated versions of each customer's attributes across deliveries.
+
+    Deliveries are applied oldest first to an append-only history: each adds
+    only the versions that changed and the closings of the versions they end
+    (see ``append_history_delivery``); applied deliveries are marked, so a
+    restarted run continues after the last one.
+    """
     raw = read_table(spark, folder, "customer_master")
-    rows = keyed_customers(raw).distinct()
-    history = attribute_history(rows, "customerkey", CUSTOMER_ATTRS)
+    rows = keyed_customers(raw)
     work = run_folder(spark, "customer_history")
-    history.write.mode("overwrite").parquet(work)
-    return spark.read.parquet(work)
+    versions, closings = f"{work}/versions", f"{work}/closings"
+    for i, d in enumerate(delivery_dates(rows)):
+        marker = f"{work}/applied/{i:05d}_{d}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
+            continue
+        delivery = rows.filter(F.col(DELIVERY) == d).drop(DELIVERY).distinct()
+        append_history_delivery(versions, closings, delivery, "customerkey", CUSTOMER_ATTRS,
+                                d, staging=f"{work}/staging/{i:05d}_{d}")
+        delivery.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(marker)
+    row_schema = rows.select("customerkey", *CUSTOMER_ATTRS).schema
+    return read_history(versions, closings, "customerkey", CUSTOMER_ATTRS, row_schema, spark)
 
 
 def delivery_diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,3 +106,37 @@ def test_refresh_rewrites_only_the_changed_month(spark, tmp_path):
     cn = clean_all(new)
     assert multiset(rows_of(spark.read.parquet(str(table)).drop("fact_month"))) == multiset(
         rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_history_equals_batch_history(spark, folder):
+    from starmart.operators.merge import attribute_history
+    raw = read_table(spark, data_dir(folder), "customer_master")
+    rows = deliveries.keyed_customers(raw).distinct()
+    batch = attribute_history(rows, "customerkey", deliveries.CUSTOMER_ATTRS)
+    incremental = deliveries.customer_attribute_history(spark, data_dir(folder))
+    assert multiset(rows_of(incremental)) == multiset(rows_of(batch))
+
+
+def test_history_rerun_of_a_delivery_changes_nothing(spark, tmp_path):
+    from starmart.operators.merge import append_history_delivery, read_history
+    raw = read_table(spark, data_dir("odd"), "customer_master")
+    rows = deliveries.keyed_customers(raw)
+    attrs = deliveries.CUSTOMER_ATTRS
+    versions, closings = str(tmp_path / "v"), str(tmp_path / "c")
+    dates = deliveries.delivery_dates(rows)
+    schema = rows.select("customerkey", *attrs).schema
+
+    def apply(i, d):
+        delivery = rows.filter(F.col("dt_foto") == d).drop("dt_foto").distinct()
+        append_history_delivery(versions, closings, delivery, "customerkey", attrs, d,
+                                staging=str(tmp_path / f"s{i}"))
+
+    for i, d in enumerate(dates):
+        apply(i, d)
+    first = multiset(rows_of(read_history(versions, closings, "customerkey", attrs, schema,
+                                          spark)))
+    apply(len(dates), dates[-1])
+    again = multiset(rows_of(read_history(versions, closings, "customerkey", attrs, schema,
+                                          spark)))
+    assert first == again
