@@ -12,17 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
 from starmart.operators.merge import (
     BUCKET,
+    SIGNATURE,
     append_history_delivery,
     attribute_history,
     delivery_diff,
     delivery_index,
     merge_into_buckets,
     read_history,
+    row_signature,
     upsert,
 )
 from starmart.operators.stage import clean_all, enrich_customers
@@ -394,3 +397,58 @@ SELECT da.dt_foto AS from_delivery, db.dt_foto AS to_delivery,
   (SELECT count(*) FROM p x JOIN p y ON x.customerkey = y.customerkey
      WHERE x.i = pairs.i AND y.i = pairs.j) AS kept
 FROM pairs JOIN d da ON da.i = pairs.i JOIN d db ON db.i = pairs.j"""
+
+
+CORRECTION_MEASURES = ["sales_quantity", "sales_amount", "sales_cost_amount",
+                       "sales_margin_amount"]
+
+
+def corrected_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of both of the last two sales deliveries whose measures changed.
+
+    A line (invoice and line number read by the integer rule) is corrected
+    when its set of distinct (quantity, amount, cost, margin) versions differs
+    between the deliveries. Before and after values sum the distinct versions
+    of each delivery; amount_change is after minus before, in cents.
+    """
+    raw = read_table(spark, folder, "invoice_lines")
+    *_, old_date, new_date = delivery_dates(raw)
+    versions = (keyed_lines(raw).filter(F.col(DELIVERY).isin(old_date, new_date))
+                .select(*LINE_KEYS, DELIVERY, *CORRECTION_MEASURES).distinct())
+    per = versions.groupBy(*LINE_KEYS, DELIVERY).agg(
+        F.sum("sales_quantity").alias("quantity"), F.sum("sales_amount").alias("amount"),
+        *row_signature(CORRECTION_MEASURES))
+    sig = F.struct(*SIGNATURE)
+
+    def side(date: str, suffix: str) -> DataFrame:
+        return per.filter(F.col(DELIVERY) == date).select(
+            *LINE_KEYS, F.col("quantity").alias(f"quantity_{suffix}"),
+            F.col("amount").alias(f"_amount_{suffix}"), sig.alias(f"_sig_{suffix}"))
+
+    both = side(old_date, "before").join(side(new_date, "after"), LINE_KEYS)
+    changed = both.filter(F.col("_sig_before") != F.col("_sig_after"))
+    return changed.select(
+        *LINE_KEYS, "quantity_before", "quantity_after",
+        to_cents("_amount_before").alias("amount_before"),
+        to_cents("_amount_after").alias("amount_after"),
+        to_cents(F.col("_amount_after") - F.col("_amount_before")).alias("amount_change"))
+
+
+CORRECTED_INVOICE_LINES_SQL = f"""WITH k AS (SELECT DISTINCT invoice_number, line_number, dt_foto,
+    sales_quantity, sales_amount, sales_cost_amount, sales_margin_amount
+  FROM ({_LINE_SELECT})),
+dates AS (SELECT dt_foto, row_number() OVER (ORDER BY dt_foto DESC) AS r
+          FROM (SELECT DISTINCT dt_foto FROM invoice_lines)),
+p AS (SELECT invoice_number, line_number, dt_foto, sum(sales_quantity) AS q,
+    sum(sales_amount) AS a,
+    list_sort(list(row(sales_quantity, sales_amount, sales_cost_amount,
+      sales_margin_amount)::VARCHAR)) AS s
+  FROM k GROUP BY invoice_number, line_number, dt_foto),
+o AS (SELECT * FROM p WHERE dt_foto = (SELECT dt_foto FROM dates WHERE r = 2)),
+n AS (SELECT * FROM p WHERE dt_foto = (SELECT dt_foto FROM dates WHERE r = 1))
+SELECT o.invoice_number, o.line_number, CAST(o.q AS BIGINT) AS quantity_before,
+  CAST(n.q AS BIGINT) AS quantity_after,
+  CAST(round(o.a, 2) AS DECIMAL(38,2)) AS amount_before,
+  CAST(round(n.a, 2) AS DECIMAL(38,2)) AS amount_after,
+  CAST(round(n.a - o.a, 2) AS DECIMAL(38,2)) AS amount_change
+FROM o JOIN n USING (invoice_number, line_number) WHERE o.s <> n.s"""

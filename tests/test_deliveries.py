@@ -11,7 +11,8 @@ from starmart.plans import deliveries
 from starmart.sources.tables import read_table
 
 NAMES = ["current_customers_upsert", "invoice_lines_upsert", "customer_attribute_history",
-         "delivery_diff_invoice_lines", "incremental_fact_refresh", "customer_churn_by_delivery"]
+         "delivery_diff_invoice_lines", "incremental_fact_refresh", "customer_churn_by_delivery",
+         "corrected_invoice_lines"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
