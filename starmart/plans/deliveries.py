@@ -102,6 +102,8 @@ def apply_in_order(spark: SparkSession, rows: DataFrame, keys: list[str], folder
                            lambda current, incoming: upsert(current, incoming, keys),
                            staging=f"{folder}/staging/{i:05d}_{d}")
         delivery.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(marker)
+    if not path_exists(spark, table):
+        return rows.limit(0)
     return spark.read.parquet(table).drop(BUCKET)
 
 
