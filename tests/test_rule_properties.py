@@ -53,3 +53,30 @@ def test_integer_rule_matches_python(spark, values):
                 min_size=1, max_size=200))
 def test_money_rule_matches_python(spark, values):
     assert _spark_values(spark, values, parse_money) == [money_rule(v) for v in values]
+
+
+def date_rule(text: str | None):
+    import datetime as dt
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+    if not m:
+        return None
+    day, month, year = (int(g) for g in m.groups())
+    try:
+        return dt.date(year, month, day)
+    except ValueError:
+        return None
+
+
+DATES = st.builds(
+    lambda d, m, y, pad, tail: f"{d:0{pad}d}/{m:0{pad}d}/{y}{tail}",
+    st.integers(0, 32), st.integers(0, 13), st.integers(1000, 2999),
+    st.sampled_from([1, 2]), st.sampled_from(["", "", "", " ", "0", " 10:00"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), DATES, TEXT), min_size=1, max_size=200))
+def test_date_rule_matches_python(spark, values):
+    from starmart.functions.parsing import parse_date
+    assert _spark_values(spark, values, parse_date) == [date_rule(v) for v in values]
