@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,8 +17,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Read from the context's checkpoint folder or ``spark.checkpoint.dir``.
     When neither is set, a ``_checkpoints`` folder under the SQL warehouse
-    folder (shared storage on a cluster) is used and set as the context's
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    folder is used and set as the context's checkpoint folder, so
+    ``DataFrame.checkpoint`` works too; a warehouse on the machine's own disk
+    serves a local master only, and a cluster then gets an error.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -26,6 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
         if not folder:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            own_disk = warehouse.startswith(("/", "file:")) or ":" not in warehouse
+            if own_disk and not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = f"{warehouse.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,6 +40,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/starmart/{job}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Tables that one run writes between its steps, in a fresh shared folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a table of this run and read it back, which cuts its lineage."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Remove a table that this run saved and no longer reads."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
