@@ -4,7 +4,7 @@ A text becomes a vector of its letter trigrams (word ends included), weighted by
 frequency and rarity and brought to length one. Spherical k-means gives each
 language several centroids, since one language has several kinds of text. A text
 takes the language of the centroid with the highest cosine; it is rejected if
-it lies farther from that centroid than the centroid's reach.
+it lies much farther from that centroid than any text that its language was learned from.
 
 The model is fitted on a bounded sample of labelled texts, the same for every
 run; a few hundred texts per language fix the trigram statistics. Prediction
@@ -29,7 +29,7 @@ BUCKETS = 8192
 CENTROIDS_PER_LANGUAGE = 4
 # Labelled texts per language that the model is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 300
-# A centroid reaches this share of the lowest measured closeness among its own texts.
+# A text is rejected below this share of the lowest closeness that its language was learned from.
 REACH = 0.4
 # Different trigrams from which on a text can come as close as any other.
 FULL_TRIGRAMS = 400
@@ -98,10 +98,8 @@ class LanguageModel:
 
 
 def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
-    """Spherical k-means from spread-out starting rows."""
-    centres = rows[:1]
-    while len(centres) < min(k, len(rows)):
-        centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
+    """Spherical k-means from the first rows; they come in random order."""
+    centres = rows[:k]
     for _ in range(_ROUNDS):
         own = (rows @ centres.T).argmax(axis=1)
         centres = unit_rows(np.array([rows[own == c].sum(axis=0) if (own == c).any() else centres[c]
@@ -123,11 +121,11 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
         rows = unit_rows(np.log1p(found) * rarity)
         centres = _cluster(rows, CENTROIDS_PER_LANGUAGE)
         cosines = rows @ centres.T
-        own, close = cosines.argmax(axis=1), closeness(cosines.max(axis=1), found)
-        for c, centre in enumerate(centres):
+        close = closeness(cosines.max(axis=1), found)
+        for centre in centres:
             centroids.append(centre)
             languages.append(lang)
-            floors.append(REACH * float(close[own == c].min(initial=1.0)))
+            floors.append(REACH * float(close.min()))
     return LanguageModel(rarity, np.array(centroids, np.float32), languages, np.array(floors))
 
 
@@ -147,7 +145,7 @@ def fit_on(documents: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = (documents.select(row_id, label, F.col(f"`{text_column}`").alias("text"))
              .filter(F.col("id").isin(ids)).filter("text is not null and label is not null"))
     samples: dict[str, list[str]] = {}
-    for r in texts.orderBy("id", "text").collect():
+    for r in texts.orderBy(F.xxhash64("id"), "text").collect():
         samples.setdefault(r["label"], []).append(r["text"])
     return fit(samples)
 
