@@ -223,6 +223,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return grouped.mapInArrow(link, "a long, b long").distinct()
 
 
+def fingerprint_groups(hashed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(print, first, component): each distinct fingerprint with its smallest id and its group.
+
+    ``hashed`` has the columns id and print; a group is named by its smallest fingerprint.
+    """
+    smallest = hashed.groupBy("print").agg(F.min("id").alias("first"))
+    components = connected_components(fingerprint_links(smallest, max_bits)).withColumnRenamed("node", "print")
+    return smallest.join(components, "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(``id_column``, print, component_id) for every row.
@@ -230,21 +241,36 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ``component_id`` is the smallest id that chains of fingerprints at most
     ``max_bits`` apart reach, the row's own included. Texts that are NULL, empty or
     white space have fingerprint 0 and are linked like any other. Rows with a
-    repeated id keep their own fingerprints; a NULL id is never a component's id
-    unless it has no other.
+    repeated id keep their own fingerprints; NULL names a group only if no row
+    in it has an id.
     """
     scratch = Scratch(documents.sparkSession, "simhash")
-    hashed = scratch.save(documents.select(
-        F.col(f"`{id_column}`").alias("id"), fingerprint_of(F.col(f"`{text_column}`"), shingle_words).alias("print")), "prints")
-    smallest = hashed.groupBy("print").agg(F.min("id").alias("first"))
-    components = connected_components(fingerprint_links(smallest, max_bits)).withColumnRenamed("node", "print")
-    placed = smallest.join(components, "print", "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component"))
-    firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (hashed.join(placed.join(firsts, "component").select("print", "component_id"), "print")
+    hashed = scratch.save(documents.select(F.col(f"`{id_column}`").alias("id"), fingerprint_of(
+        F.col(f"`{text_column}`"), shingle_words).alias("print")), "prints")
+    groups = fingerprint_groups(hashed, max_bits)
+    firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (hashed.join(groups.join(firsts, "component").select("print", "component_id"), "print")
             .select(F.col("id").alias(id_column), "print", "component_id"))
 
 
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The row with the smallest id of each near-duplicate group, with all columns.
+
+    Of rows that repeat that id, one stays.
+    """
+    scratch = Scratch(documents.sparkSession, "simhash")
+    saved = scratch.save(documents.select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(f"`{id_column}`").alias("id"),
+        fingerprint_of(F.col(f"`{text_column}`"), shingle_words).alias("print"),
+        F.monotonically_increasing_id().alias("place")), "prints")
+    groups = fingerprint_groups(saved.select("id", "print"), max_bits).select("print", "component")
+    kept = saved.select("id", "print", "place").join(groups, "print").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")).alias("first"))
+    return (saved.join(kept.select("first.place"), "place", "left_semi")
+            .select(*[F.col("row")[c].alias(c) for c in documents.columns]))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint, as 16 hex digits, and near-duplicate group of every row of ``documents``."""
     found = near_duplicates(read_table(spark, folder, "documents"))
