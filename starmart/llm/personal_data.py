@@ -40,6 +40,7 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 _LABEL_END = re.compile(r"[:=#]")
 _LABEL = re.compile(r"(?:[^\W\d_]+ )?[^\W\d_]+ ?$")
 _VALUE = re.compile(r"[ \t]*[\"'(]?([^\s\"'()<>,;]*[^\s\"'()<>,;.!?])")
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 _LABEL_CHARS = 60
 _VALUE_CHARS = 200
 
@@ -87,14 +88,14 @@ def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[
     """(label, value, known, start, end) of what stands behind ``:``, ``=`` or ``#``.
 
     A label is the one or two words before the sign, in lower case. A value is
-    known if a span of a fixed form begins with it.
+    known if a span of a fixed form begins with it; signs alone are no value.
     """
     starts = {start: end for _, start, end in spans}
     out = []
     for m in _LABEL_END.finditer(text):
         label = _LABEL.search(text[max(0, m.start() - _LABEL_CHARS):m.start()])
         value = _VALUE.match(text, m.end(), m.end() + _VALUE_CHARS) if label else None
-        if value:
+        if value and _LETTER_OR_DIGIT.search(value[1]):
             known = starts.get(value.start(1), -1) >= value.end(1)
             out.append((f"{label[0].strip().lower()} {m[0]}", value[1], known, value.start(1), value.end(1)))
     return out
