@@ -1,45 +1,29 @@
-"""Merging successive deliveries: upserts, attribute history, delivery diffs.
+"""Merging successive deliveries: current rows, attribute history, delivery diffs.
 
-Everything is set algebra on DataFrames (anti and semi joins, unions,
-grouped signatures); no group is ever collected into one task. A set of rows
-is compared through an order-free signature over its distinct rows: the row
-count, the XOR of 64-bit row hashes and the (exact, decimal) sum of 32-bit row
-hashes, so no arithmetic can overflow.
+Sets of rows are compared exactly: both sides are grouped by all their columns,
+each distinct row is marked with the sides that hold it, and a key differs if one
+of its rows is on one side only. Grouping treats NULLs as equal, in keys too, so a
+value that moves to a neighbouring empty column is a difference.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.joins import checked_broadcast
+from starmart.sources.workspace import Scratch
 
 
-def upsert(current: DataFrame | None, delivery: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace all current rows of each key the delivery holds by its distinct rows.
+def latest_rows(rows: DataFrame, keys: list[str], date: str = "dt_foto") -> DataFrame:
+    """The distinct rows of the latest delivery that holds each key.
 
-    Keys absent from the delivery keep their rows. Applying the same delivery
-    twice gives the same table.
+    Merging this way gives the same table in whatever order, and however often,
+    deliveries arrive: an older one that is sent again never replaces newer rows.
     """
-    incoming = delivery.distinct()
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select(*keys).distinct(), keys, "left_anti")
-    return kept.unionByName(incoming)
-
-
-def row_signature(columns: list[str]) -> list[Column]:
-    """Aggregates whose values identify a set of distinct rows (order-free)."""
-    row = F.struct(*[F.col(c) for c in columns])
-    return [
-        F.count(F.lit(1)).alias("_sig_n"),
-        F.bit_xor(F.xxhash64(row)).alias("_sig_a"),
-        F.sum(F.hash(row).cast("decimal(20,0)")).alias("_sig_b"),
-    ]
-
-
-SIGNATURE = ["_sig_n", "_sig_a", "_sig_b"]
+    last = F.max(date).over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).filter(F.col(date) == F.col("_last")).drop("_last").distinct()
 
 
 def delivery_index(dates: DataFrame, date_col: str = "dt_foto") -> DataFrame:
@@ -52,207 +36,85 @@ def delivery_index(dates: DataFrame, date_col: str = "dt_foto") -> DataFrame:
     return d.withColumn("_idx", F.row_number().over(Window.orderBy(date_col)))
 
 
-def attribute_history(rows: DataFrame, key: str, attrs: list[str],
-                      date_col: str = "dt_foto") -> DataFrame:
-    """Versions of each key's attribute set across deliveries.
-
-    ``rows`` holds distinct (key, attrs..., date) rows; a key's state in a
-    delivery is the set of its rows there. A version starts where the state
-    differs from the previous delivery's (or the key was absent) and ends at
-    the next delivery whose state differs or lacks the key. Output: the rows
-    of each version with ``valid_from``, ``valid_to`` (NULL while current)
-    and ``is_current``. Windows run per key over at most one row per delivery.
-    """
-    idx = checked_broadcast(delivery_index(rows, date_col))
-    last = idx.agg(F.max("_idx")).scalar()
-    states = rows.groupBy(key, date_col).agg(*row_signature(attrs)).join(idx, date_col)
-    w = Window.partitionBy(key).orderBy("_idx")
-    prev_same = (F.lag("_idx").over(w) == F.col("_idx") - 1)
-    for s in SIGNATURE:
-        prev_same = prev_same & (F.lag(s).over(w) == F.col(s))
-    changed = states.withColumn("_new", ~F.coalesce(prev_same, F.lit(False)))
-    numbered = changed.withColumn(
-        "_version", F.sum(F.col("_new").cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    versions = numbered.groupBy(key, "_version").agg(
-        F.min("_idx").alias("_start"), F.max("_idx").alias("_last"))
-    bounds = (
-        versions
-        .join(idx.select(F.col("_idx").alias("_start"), F.col(date_col).alias("valid_from")),
-              "_start")
-        .join(idx.select(F.col("_idx").alias("_end"), F.col(date_col).alias("valid_to")),
-              F.col("_last") + 1 == F.col("_end"), "left")
-        .withColumn("valid_to", F.when(F.col("_last") < last, F.col("valid_to")))
-        .select(F.col(key).alias("_hkey"), F.col("valid_from").alias(date_col), "valid_from",
-                "valid_to")
-    )
-    out = rows.withColumnRenamed(key, "_hkey").join(bounds, ["_hkey", date_col])
-    return out.select(F.col("_hkey").alias(key), *attrs, "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"))
+def _sides(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct rows over ``columns`` of both tables, with the sides that hold them."""
+    both = old.select(*columns, F.lit(True).alias("_old"), F.lit(False).alias("_new")).unionByName(
+        new.select(*columns, F.lit(False).alias("_old"), F.lit(True).alias("_new")))
+    return both.groupBy(*columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
 
 
-def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
-                  columns: list[str], scope_key: str) -> DataFrame:
-    """Compare two deliveries key by key.
-
-    ``keys`` maps output key names to expressions over the raw rows; the
-    comparison covers keys whose ``scope_key`` occurs in ``old``. A key's
-    versions are its distinct raw rows over ``columns``. Status: 'removed',
-    'added', 'unchanged' (same set of versions) or 'changed', with the sorted
-    names of the columns whose value sets differ.
-    """
-    def prepared(df: DataFrame, side: str) -> DataFrame:
-        return (df.select(*[e.alias(f"_k_{n}") for n, e in keys.items()], *columns)
-                .distinct().withColumn("_side", F.lit(side)))
+def changed_keys(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Keys whose sets of distinct rows differ; ``_old`` and ``_new`` tell which sides hold the key."""
+    return (_sides(old, new, [*keys, *columns]).groupBy(*keys)
+            .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"),
+                 F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+            .filter("_differs").drop("_differs"))
 
-    scope = f"_k_{scope_key}"
-    o = prepared(old, "old")
-    n = prepared(new, "new").join(o.select(scope).distinct(), scope, "left_semi")
-    both = o.unionByName(n)
-    key_names = [f"_k_{n}" for n in keys]
-    versions = both.groupBy(*key_names, "_side").agg(*row_signature(columns))
-    per_key = versions.groupBy(*key_names).agg(
-        F.max(F.when(F.col("_side") == "old", F.struct(*SIGNATURE))).alias("_old"),
-        F.max(F.when(F.col("_side") == "new", F.struct(*SIGNATURE))).alias("_new"),
-    )
-    status = (F.when(F.col("_new").isNull(), "removed")
-              .when(F.col("_old").isNull(), "added")
-              .when(F.col("_old") == F.col("_new"), "unchanged")
-              .otherwise("changed"))
-    per_key = per_key.withColumn("status", status)
-    # Column value sets are compared only for keys whose versions changed,
-    # so the per-column explode covers changed lines, not the whole delivery.
-    changed_keys = per_key.filter(F.col("status") == "changed").select(*key_names)
-    same_changed = None
-    for k in key_names:
-        cond = both[k].eqNullSafe(changed_keys[k])
-        same_changed = cond if same_changed is None else same_changed & cond
-    values = both.join(changed_keys, same_changed, "left_semi").select(
-        *key_names, "_side",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"),
-                     F.xxhash64(F.col(c), F.col(c).isNull()).alias("_h"))
-            for c in columns])).alias("_v"),
-    ).select(*key_names, "_side", "_v.column", "_v._h").distinct()
-    column_sets = values.groupBy(*key_names, "column", "_side").agg(
-        F.count(F.lit(1)).alias("_n"), F.bit_xor("_h").alias("_s"))
-    diffs = (column_sets.groupBy(*key_names, "column")
-             .agg(F.max(F.when(F.col("_side") == "old", F.struct("_n", "_s"))).alias("_o"),
-                  F.max(F.when(F.col("_side") == "new", F.struct("_n", "_s"))).alias("_w"))
-             .filter(~F.col("_o").eqNullSafe(F.col("_w")))
-             .groupBy(*key_names)
-             .agg(F.array_sort(F.collect_list("column")).alias("_cols"))
-             .select(*[F.col(k).alias(f"_d{k}") for k in key_names], "_cols"))
-    same_key = None
-    for k in key_names:
-        cond = per_key[k].eqNullSafe(diffs[f"_d{k}"])
-        same_key = cond if same_key is None else same_key & cond
-    out = per_key.join(diffs, same_key, "left")
-    changed_cols = F.when(F.col("status") == "changed",
-                          F.coalesce(F.col("_cols"), F.array().cast("array<string>"))
-                          ).otherwise(F.array().cast("array<string>"))
-    return out.select(*[F.col(f"_k_{n}").alias(n) for n in keys], "status",
-                      changed_cols.alias("changed_columns"))
 
+def same_key(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition on ``keys`` under which NULL matches NULL."""
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
 
+def history_changes(history: DataFrame | None, rows: DataFrame, key: str, attrs: list[str],
+                    date: str) -> DataFrame:
+    """What the delivery of ``date`` adds to an append-only attribute history.
 
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """Stable hash bucket of the key columns."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_into_buckets(table: str, incoming: DataFrame, keys: list[str], merge,
-                       staging: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``incoming`` rows into a table partitioned by key bucket.
-
-    Only the buckets holding an incoming key are read (partition pruning),
-    merged with ``merge(current, incoming)`` and written back through
-    dynamic partition overwrite; other buckets are not touched. The merged
-    buckets are first written to ``staging``, so the table is never read and
-    overwritten by the same job. A merge that replaces keys by the incoming
-    rows is idempotent, so replaying it after a stop changes nothing.
+    ``history`` holds the changes so far, ``rows`` the delivery's (key, attrs...) rows.
+    A key whose set of rows differs from its open version gets its rows as a new
+    version with ``valid_from``; the open version of a key that changed or is missing
+    gets one row with ``valid_to`` and without attributes.
     """
-    from starmart.sources.workspace import path_exists
-
-    spark = incoming.sparkSession
-    tagged = incoming.withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = None
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-    merged = merge(current, tagged)
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
+    rows = rows.select(key, *attrs).distinct()
+    opened = (rows.limit(0).withColumn("valid_from", F.lit(None).cast("string")) if history is None
+              else open_versions(history, key))
+    changed = changed_keys(opened, rows, [key], attrs)
+    starts = rows.join(changed.filter("_new"), key, "left_semi").select(
+        key, *attrs, F.lit(date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"))
+    ends = opened.join(changed.filter("_old"), key, "left_semi").select(key, "valid_from").distinct()
+    return starts.unionByName(ends.withColumn("valid_to", F.lit(date)), allowMissingColumns=True)
 
 
-def append_history_delivery(versions_path: str, closings_path: str, rows: DataFrame,
-                            key: str, attrs: list[str], date: str, staging: str) -> None:
-    """Apply one delivery to an append-only attribute history.
-
-    ``rows`` are the delivery's distinct (key, attrs...) rows. A key whose set
-    of rows differs from its open version (or that has none) gets a new
-    version starting at ``date``; an open version whose key changed or is
-    missing from the delivery gets a closing at ``date``. Only these rows are
-    written, into the ``date`` partitions of the two tables (staged first,
-    then dynamic partition overwrite), so rerunning a delivery changes
-    nothing.
-    """
-    from starmart.sources.workspace import path_exists
-
-    spark = rows.sparkSession
-    v_schema, c_schema = history_schemas(rows.select(key, *attrs).schema, key)
-    new_sig = rows.groupBy(key).agg(*row_signature(attrs)).select(
-        key, F.struct(*SIGNATURE).alias("_new"))
-    if path_exists(spark, versions_path):
-        versions = spark.read.schema(v_schema).parquet(versions_path)
-        if path_exists(spark, closings_path):
-            closed = spark.read.schema(c_schema).parquet(closings_path).select(key, "valid_from")
-            versions = versions.join(closed, [key, "valid_from"], "left_anti")
-        open_sig = versions.groupBy(key, "valid_from").agg(*row_signature(attrs)).select(
-            key, "valid_from", F.struct(*SIGNATURE).alias("_old"))
-    else:
-        open_sig = new_sig.limit(0).select(key, F.lit(None).cast("string").alias("valid_from"),
-                                           F.col("_new").alias("_old"))
-    compared = open_sig.join(new_sig, key, "full")
-    differs = ~F.col("_old").eqNullSafe(F.col("_new"))
-    starts = compared.filter(F.col("_new").isNotNull() & differs).select(key)
-    ends = compared.filter(F.col("_old").isNotNull() & differs).select(
-        key, "valid_from", F.lit(date).alias("valid_to"))
-    new_versions = rows.join(starts, key, "left_semi").withColumn("valid_from", F.lit(date))
-    for df, name, target, part in ((new_versions, "versions", versions_path, "valid_from"),
-                                   (ends, "closings", closings_path, "valid_to")):
-        staged = f"{staging}/{name}"
-        df.write.mode("overwrite").parquet(staged)
-        (spark.read.schema(df.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target))
+def open_versions(history: DataFrame, key: str) -> DataFrame:
+    """Rows of the versions that no change has ended."""
+    ended = history.filter("valid_to is not null").select(key, "valid_from")
+    return history.filter("valid_to is null").drop("valid_to").join(ended, [key, "valid_from"], "left_anti")
 
 
-def history_schemas(row_schema: StructType, key: str) -> tuple[StructType, StructType]:
-    """Schemas of the versions and closings tables (dates stay text)."""
-    versions = StructType(row_schema.fields + [StructField("valid_from", StringType())])
-    closings = StructType([row_schema[key], StructField("valid_from", StringType()),
-                           StructField("valid_to", StringType())])
-    return versions, closings
+def dated_versions(history: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """All versions with the dates they hold from and to (NULL while current)."""
+    ended = history.filter("valid_to is not null").select(key, "valid_from", "valid_to")
+    return (history.filter("valid_to is null").drop("valid_to").join(ended, [key, "valid_from"], "left")
+            .select(key, *attrs, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
-def read_history(versions_path: str, closings_path: str, key: str, attrs: list[str],
-                 row_schema: StructType, spark) -> DataFrame:
-    """Versions with their closing date (NULL while current) and ``is_current``."""
-    from starmart.sources.workspace import path_exists
+def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
+                  columns: list[str], scope_key: str) -> DataFrame:
+    """Compare two deliveries key by key.
 
-    v_schema, c_schema = history_schemas(row_schema, key)
-    versions = spark.read.schema(v_schema).parquet(versions_path)
-    if path_exists(spark, closings_path):
-        closings = spark.read.schema(c_schema).parquet(closings_path)
-        versions = versions.join(closings, [key, "valid_from"], "left")
-    else:
-        versions = versions.withColumn("valid_to", F.lit(None).cast("string"))
-    return versions.select(key, *attrs, F.col("valid_from").cast("string").alias("valid_from"),
-                           F.col("valid_to").cast("string").alias("valid_to"),
-                           F.col("valid_to").isNull().alias("is_current"))
+    ``keys`` maps output key names to expressions over the raw rows; the
+    comparison covers keys whose ``scope_key`` occurs in ``old``, NULL included. A
+    key's versions are its distinct raw rows over ``columns``. Status: 'removed',
+    'added', 'unchanged' (same set of versions) or 'changed', with the sorted
+    names of the columns whose value sets differ.
+    """
+    names = [f"_k_{n}" for n in keys]
+    old, new = (df.select(*[e.alias(f"_k_{n}") for n, e in keys.items()], *columns) for df in (old, new))
+    scope = old.select(f"_k_{scope_key}").distinct()
+    new = new.join(scope, same_key(new, scope, scope.columns), "left_semi")
+    # Both results below read these rows, which are far narrower in number than the deliveries' copies.
+    rows = Scratch(old.sparkSession, "delivery_diff").save(_sides(old, new, [*names, *columns]), "rows")
+    status = rows.groupBy(*names).agg(
+        F.when(~F.max("_new"), "removed").when(~F.max("_old"), "added")
+        .when(F.max(F.col("_old") != F.col("_new")), "changed").otherwise("unchanged").alias("status"))
+    # Values are compared only for changed keys.
+    changed = status.filter("status = 'changed'").select(*names)
+    values = rows.join(changed, same_key(rows, changed, names), "left_semi").select(
+        *names, "_old", "_new", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("v"))
+    differing = (values.groupBy(*names, "v.column", "v.value").agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+                 .filter("_old != _new").groupBy(*names)
+                 .agg(F.array_sort(F.collect_set("column")).alias("_columns")))
+    none = F.array().cast("array<string>")
+    return status.join(differing, same_key(status, differing, names), "left").select(
+        *[status[f"_k_{n}"].alias(n) for n in keys], "status", F.coalesce("_columns", none).alias("changed_columns"))

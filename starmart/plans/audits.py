@@ -38,7 +38,6 @@ from starmart.sources.tables import (
     SOURCES,
     read_extracts,
     read_latest,
-    spread_for_parsing,
 )
 from starmart.sources.workspace import run_folder
 
@@ -450,7 +449,7 @@ def late_postings_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     the delivery) and 'undated'. Back-dated postings show up as long lags.
     """
     ex = read_extracts(spark, folder)
-    sales = clean.clean_sales(spread_for_parsing(ex.sales))
+    sales = clean.clean_sales(ex.sales)
     delivered = F.to_date(F.col(DELIVERY), "yyyyMMdd")
     d = F.col("invoice_date")
     lag = ((F.year(delivered) * 12 + F.month(delivered)) - (F.year(d) * 12 + F.month(d)))

@@ -1,10 +1,8 @@
 """Jobs over successive deliveries: current tables, history, diffs, refreshes.
 
-Deliveries are applied oldest first. Current tables are partitioned by a hash
-bucket of their key and each delivery rewrites only the buckets it touches,
-so a long sequence of deliveries never builds an ever-growing lineage, never
-rewrites untouched data, and a restarted job resumes after the last applied
-delivery.
+Merges into current tables and histories can be repeated and restarted: a
+delivery that was merged before changes nothing, and one that stopped on the way
+leaves no trace that readers see.
 """
 
 from __future__ import annotations
@@ -16,18 +14,7 @@ from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import parse_int, trim_whitespace
 from starmart.operators import star
 from starmart.operators.clean import clean_sales, customer_rows
-from starmart.operators.merge import (
-    BUCKET,
-    SIGNATURE,
-    append_history_delivery,
-    attribute_history,
-    delivery_diff,
-    delivery_index,
-    merge_into_buckets,
-    read_history,
-    row_signature,
-    upsert,
-)
+from starmart.operators.merge import changed_keys, dated_versions, delivery_diff, delivery_index, history_changes
 from starmart.operators.stage import clean_all, enrich_customers
 from starmart.plans.reference_sql import (
     CUSTOMER_ROWS_SELECT,
@@ -36,6 +23,7 @@ from starmart.plans.reference_sql import (
     int_sql,
     trim_sql,
 )
+from starmart.sources.current_table import CurrentTable
 from starmart.sources.tables import (
     COLUMNS,
     DELIVERY,
@@ -82,67 +70,67 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
     return clean_sales(readable).select(*LINE_COLUMNS)
 
 
-def apply_in_order(spark: SparkSession, rows: DataFrame, keys: list[str], folder: str,
-                   dates: list[str] | None = None) -> DataFrame:
-    """Upsert each delivery of ``rows`` in date order; return the current table.
+def merged_table(spark: SparkSession, rows: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Merge all deliveries in ``rows`` into the current table in ``folder`` and read it.
 
-    The current table lives at ``folder/table``, partitioned by key bucket;
-    each delivery rewrites only the buckets holding its keys. After a
-    delivery is merged, a small marker (its row count) is written, so a
-    restarted run skips the deliveries already applied.
+    Running it again, with these or with older deliveries, changes nothing.
+    """
+    table = CurrentTable(spark, folder, keys)
+    table.merge(rows)
+    current = table.read()
+    return rows.limit(0) if current is None else current
+
+
+def current_customers_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Customer deliveries merged into the current customer table in the folder ``table``.
+
+    By default the table is a fresh one of this run.
     """
-    dates = dates if dates is not None else delivery_dates(rows)
-    table = f"{folder}/table"
-    for i, d in enumerate(dates):
-        marker = f"{folder}/applied/{i:05d}_{d}"
-        if path_exists(spark, f"{marker}/_SUCCESS"):
-            continue
-        delivery = rows.filter(F.col(DELIVERY) == d)
-        merge_into_buckets(table, delivery, keys,
-                           lambda current, incoming: upsert(current, incoming, keys),
-                           staging=f"{folder}/staging/{i:05d}_{d}")
-        delivery.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(marker)
-    if not path_exists(spark, table):
-        return rows.limit(0)
-    return spark.read.parquet(table).drop(BUCKET)
-
-
-def current_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer deliveries merged oldest first into the current customer table."""
     raw = read_table(spark, folder, "customer_master")
-    work = run_folder(spark, "current_customers")
-    return apply_in_order(spark, keyed_customers(raw), CUSTOMER_KEY, work)
+    return merged_table(spark, keyed_customers(raw), CUSTOMER_KEY, table or run_folder(spark, "current_customers"))
+
 
+def invoice_lines_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Sales deliveries merged into the current invoice-line table in the folder ``table``.
 
-def invoice_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales deliveries merged oldest first into the current invoice-line table."""
+    By default the table is a fresh one of this run.
+    """
     raw = read_table(spark, folder, "invoice_lines")
-    work = run_folder(spark, "current_lines")
-    return apply_in_order(spark, keyed_lines(raw), LINE_KEYS, work)
+    return merged_table(spark, keyed_lines(raw), LINE_KEYS, table or run_folder(spark, "current_lines"))
 
 
-def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated versions of each customer's attributes across deliveries.
+def record_history(spark: SparkSession, rows: DataFrame, key: str, attrs: list[str], table: str) -> DataFrame:
+    """Append the deliveries in ``rows`` to the history in the folder ``table`` and read it.
 
-    Deliveries are applied oldest first to an append-only history: each adds
-    only the versions that changed and the closings of the versions they end
-    (see ``append_history_delivery``); applied deliveries are marked, so a
-    restarted run continues after the last one.
+    Each delivery writes what it changes into a folder of its own, which counts once
+    it is complete. Deliveries that are there already are skipped, so a run that
+    stopped goes on where it was. Deliveries must come in date order.
     """
-    raw = read_table(spark, folder, "customer_master")
-    rows = keyed_customers(raw)
-    work = run_folder(spark, "customer_history")
-    versions, closings = f"{work}/versions", f"{work}/closings"
-    for i, d in enumerate(delivery_dates(rows)):
-        marker = f"{work}/applied/{i:05d}_{d}"
-        if path_exists(spark, f"{marker}/_SUCCESS"):
-            continue
-        delivery = rows.filter(F.col(DELIVERY) == d).drop(DELIVERY).distinct()
-        append_history_delivery(versions, closings, delivery, "customerkey", CUSTOMER_ATTRS,
-                                d, staging=f"{work}/staging/{i:05d}_{d}")
-        delivery.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(marker)
-    row_schema = rows.select("customerkey", *CUSTOMER_ATTRS).schema
-    return read_history(versions, closings, "customerkey", CUSTOMER_ATTRS, row_schema, spark)
+    schema = (rows.select(key, *attrs).withColumns({c: F.lit(None).cast("string") for c in ("valid_from", "valid_to")})
+              .limit(0).schema)
+    done: list[str] = []
+
+    def history() -> DataFrame | None:
+        # Nullable, since a version's end carries no attributes.
+        return spark.read.schema(schema).parquet(*done) if done else None
+
+    for date in delivery_dates(rows):
+        path = f"{table}/v{date}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            delivery = rows.filter(F.col(DELIVERY) == date)
+            history_changes(history(), delivery, key, attrs, date).write.mode("overwrite").parquet(path)
+        done.append(path)
+    found = history()
+    return dated_versions(spark.createDataFrame([], schema) if found is None else found, key, attrs)
+
+
+def customer_attribute_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Dated versions of each customer's attributes across deliveries, kept in the folder ``table``.
+
+    By default the history is a fresh one of this run.
+    """
+    rows = keyed_customers(read_table(spark, folder, "customer_master"))
+    return record_history(spark, rows, "customerkey", CUSTOMER_ATTRS, table or run_folder(spark, "customer_history"))
 
 
 def delivery_diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +198,7 @@ o AS (SELECT DISTINCT {trim_sql('invoice_number')} AS inv, {trim_sql('line_numbe
 w AS (SELECT DISTINCT {trim_sql('invoice_number')} AS inv, {trim_sql('line_number')} AS ln,
         {_RAW_LINE_COLS} FROM invoice_lines
       WHERE dt_foto = (SELECT dt_foto FROM dates WHERE r = 1)),
-ws AS (SELECT * FROM w WHERE inv IN (SELECT inv FROM o)),
+ws AS (SELECT * FROM w WHERE EXISTS (SELECT 1 FROM o WHERE o.inv IS NOT DISTINCT FROM w.inv)),
 ov AS (SELECT inv, ln, list_sort(list(row({_RAW_LINE_COLS})::VARCHAR)) AS s
        FROM o GROUP BY inv, ln),
 wv AS (SELECT inv, ln, list_sort(list(row({_RAW_LINE_COLS})::VARCHAR)) AS s
@@ -415,20 +403,18 @@ def corrected_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "invoice_lines")
     *_, old_date, new_date = delivery_dates(raw)
-    versions = (keyed_lines(raw).filter(F.col(DELIVERY).isin(old_date, new_date))
-                .select(*LINE_KEYS, DELIVERY, *CORRECTION_MEASURES).distinct())
-    per = versions.groupBy(*LINE_KEYS, DELIVERY).agg(
-        F.sum("sales_quantity").alias("quantity"), F.sum("sales_amount").alias("amount"),
-        *row_signature(CORRECTION_MEASURES))
-    sig = F.struct(*SIGNATURE)
-
-    def side(date: str, suffix: str) -> DataFrame:
-        return per.filter(F.col(DELIVERY) == date).select(
-            *LINE_KEYS, F.col("quantity").alias(f"quantity_{suffix}"),
-            F.col("amount").alias(f"_amount_{suffix}"), sig.alias(f"_sig_{suffix}"))
-
-    both = side(old_date, "before").join(side(new_date, "after"), LINE_KEYS)
-    changed = both.filter(F.col("_sig_before") != F.col("_sig_after"))
+
+    def lines(date: str) -> DataFrame:
+        # The raw table is filtered, so the date reaches the scan.
+        return keyed_lines(at_delivery(raw, date)).select(*LINE_KEYS, *CORRECTION_MEASURES).distinct()
+
+    def sums(date: str, suffix: str) -> DataFrame:
+        return lines(date).groupBy(*LINE_KEYS).agg(F.sum("sales_quantity").alias(f"quantity_{suffix}"),
+                                                   F.sum("sales_amount").alias(f"_amount_{suffix}"))
+
+    corrected = changed_keys(lines(old_date), lines(new_date), LINE_KEYS, CORRECTION_MEASURES).filter("_old and _new")
+    changed = (sums(old_date, "before").join(sums(new_date, "after"), LINE_KEYS)
+               .join(corrected, LINE_KEYS, "left_semi"))
     return changed.select(
         *LINE_KEYS, "quantity_before", "quantity_after",
         to_cents("_amount_before").alias("amount_before"),

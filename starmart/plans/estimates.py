@@ -18,7 +18,7 @@ from starmart.operators.approx import (
     approx_distinct,
     approx_quantiles,
 )
-from starmart.operators.entities import component_sizes, connected_components
+from starmart.operators.components import connected_components
 from starmart.operators.stage import enrich_customers, stage_aggregate
 from starmart.plans.reference_sql import LATEST_SQL, STAGE_CTES, int_sql, trim_sql
 from starmart.plans.star_jobs import latest_cleaned, sales_stage
@@ -110,12 +110,19 @@ def customer_entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
         "key", F.concat(F.lit("p:"), "phone").alias("token"))
     addresses = rows.filter(F.col("address").isNotNull()).select(
         "key", F.concat(F.lit("a:"), F.col("address").cast("string")).alias("token"))
-    links = phones.unionByName(addresses)
-    components = connected_components(rows.select("key").distinct(), links)
-    sized = component_sizes(components)
-    return sized.select(F.col("key").alias("customerkey"),
-                        F.col("component").alias("cluster_id"),
-                        F.col("size").alias("cluster_size"))
+    # Each key is linked with the smallest key that shares its token.
+    tokens = phones.unionByName(addresses).distinct()
+    links = tokens.join(tokens.groupBy("token").agg(F.min("key").alias("first")), "token")
+    return entity_clusters(rows.select("key").distinct(), links)
+
+
+def entity_clusters(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """(customerkey, cluster_id, cluster_size) of distinct ``keys`` under links (key, first)."""
+    components = connected_components(links, "key", "first").withColumnRenamed("node", "key")
+    clusters = keys.join(components, "key", "left").select(
+        "key", F.coalesce("component", "key").alias("cluster_id"))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select(F.col("key").alias("customerkey"), "cluster_id", "cluster_size")
 
 
 CUSTOMER_ENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {LATEST_SQL},

@@ -85,7 +85,7 @@ class Extracts:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one extract stored as Parquet under ``folder``, columns in file order."""
-    df = spark.read.parquet(f"{folder}/{table}.parquet")
+    df = spark.read.schema(text_schema(table)).parquet(f"{folder}/{table}.parquet")
     return df.select(*COLUMNS[table], DELIVERY)
 
 
@@ -123,33 +123,10 @@ def at_delivery(df: DataFrame, date: str) -> DataFrame:
     return df.filter(F.col(DELIVERY) == F.lit(date))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    Parsing dirty text is CPU-bound. A large extract already has many more
-    splits than the cluster has cores and is left as it is; a small file
-    (one row group) would otherwise be parsed by a single task. Filters and
-    column pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def latest_extracts(extracts: Extracts) -> tuple[str, Extracts]:
-    """The latest shared date and each extract filtered to it.
-
-    The sales extract, whose parsing dominates, is spread over the cores when
-    its scan is too small to keep them busy.
-    """
+    """The latest shared date and each extract filtered to it."""
     date = latest_shared_delivery(extracts)
-
-    def pick(name: str, df: DataFrame) -> DataFrame:
-        rows = at_delivery(df, date)
-        return spread_for_parsing(rows) if name == SALES else rows
-
-    return date, extracts.map(pick)
+    return date, extracts.map(lambda _, df: at_delivery(df, date))
 
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[str, Extracts]:

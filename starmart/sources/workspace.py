@@ -55,8 +55,13 @@ class Scratch:
 
     def remove(self, name: str) -> None:
         """Remove a table that this run saved and no longer reads."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own(self.spark, f"{self.folder}/{name}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -16,8 +16,7 @@ checkpoint at any point:
   new version folder named after the batch id, so a replayed batch
   overwrites its own version and readers take the newest complete one.
 * ``upsert``: each batch is merged into the current invoice-line table,
-  delivery by delivery in date order, rewriting only the key buckets the
-  batch touches.
+  rewriting only the key buckets the batch touches.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.formatting import to_cents
 from starmart.operators.clean import clean_sales
-from starmart.operators.merge import BUCKET, DEFAULT_BUCKETS, merge_into_buckets
 from starmart.plans.deliveries import LINE_KEYS, keyed_lines
+from starmart.sources.current_table import BUCKETS, CurrentTable
 from starmart.sources.tables import COLUMNS, DELIVERY, SALES, text_schema
 from starmart.sources.workspace import latest_version, path_exists
 
@@ -100,48 +99,17 @@ def daily_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
-def merge_delivery_rows(current: DataFrame | None, rows: DataFrame, date: str) -> DataFrame:
-    """Merge one delivery's rows (possibly a part of it) into the current table.
-
-    Rows of earlier deliveries are replaced for every key the rows hold; rows
-    of the same delivery already merged stay, so a delivery split over
-    several batches keeps all its versions. Replaying rows changes nothing.
-    """
-    incoming = rows.distinct()
-    if current is None:
-        return incoming
-    keys = incoming.select(*LINE_KEYS).distinct().withColumn("_replaced", F.lit(True))
-    kept = (current.join(keys, LINE_KEYS, "left")
-            .filter(F.col("_replaced").isNull() | (F.col(DELIVERY) == date))
-            .drop("_replaced"))
-    return kept.unionByName(incoming).distinct()
-
-
 def upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-           max_files_per_trigger: int | None = None, staging: str | None = None,
-           buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+           max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge each arriving delivery into the current invoice-line table.
 
-    The table is partitioned by key bucket; each batch rewrites only the
-    buckets holding its keys (staged under ``staging``, by default next to
-    the table). A batch replayed after a restart merges the same rows again,
-    which changes nothing.
+    A batch rewrites only the buckets holding its keys. Batches that are replayed
+    after a restart and deliveries that are sent again, older ones too, change
+    nothing; a delivery split over batches keeps all its rows.
     """
     keyed = keyed_lines(invoice_line_stream(spark, landing, max_files_per_trigger))
-    staging = staging or f"{table}_staging"
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        dates = [r[DELIVERY] for r in batch.select(DELIVERY).distinct()
-                 .orderBy(DELIVERY).collect()]
-        for d in dates:
-            merge_into_buckets(
-                table, batch.filter(F.col(DELIVERY) == d), LINE_KEYS,
-                lambda current, incoming, d=d: merge_delivery_rows(current, incoming, d),
-                staging=f"{staging}/{batch_id:010d}_{d}", buckets=buckets)
-        batch.unpersist()
-
-    return (keyed.writeStream.foreachBatch(merge_batch)
+    current = CurrentTable(spark, table, LINE_KEYS, buckets)
+    return (keyed.writeStream.foreachBatch(lambda batch, _: current.merge(batch))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -155,7 +123,6 @@ def read_versioned_totals(spark: SparkSession, table: str, schema: str) -> DataF
 
 
 def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The current table of ``upsert`` without its bucket column (empty if none)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop(BUCKET)
+    """The current table of ``upsert`` (empty if none)."""
+    rows = CurrentTable(spark, table, LINE_KEYS).read()
+    return spark.createDataFrame([], schema) if rows is None else rows

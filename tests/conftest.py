@@ -1,25 +1,12 @@
-"""Shared fixtures: a local Spark session and a DuckDB runner for reference SQL."""
+"""Shared fixtures: a local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.sources.tables import SOURCES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return f"{data_root()}/{name}"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,45 +31,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="starmart-run-")
-
-
-def run_reference(sql: str, folder: str, tables=SOURCES):
-    con = duckdb.connect()
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    if isinstance(v, float):
-        return float(f"{v:.10g}")
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def multiset(rows):
-    from collections import Counter
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(df, sql: str, folder: str, tables=SOURCES):
-    cols, ref = run_reference(sql, folder, tables)
-    assert df.columns == cols, (df.columns, cols)
-    got = multiset(rows_of(df))
-    want = multiset(ref)
-    if got != want:
-        missing = list((want - got).items())[:5]
-        extra = list((got - want).items())[:5]
-        raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(want.values())} expected;\n"
-            f"missing: {missing}\nextra: {extra}"
-        )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from reference_checks import assert_same_rows, data_dir, rows_of
 from starmart.plans import audits
 
 NAMES = [

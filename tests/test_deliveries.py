@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, multiset, rows_of
-from starmart.operators.merge import upsert
+from reference_checks import assert_same_rows, data_dir, multiset, rows_of
 from starmart.plans import deliveries
 from starmart.sources.tables import read_table
 
@@ -24,15 +23,17 @@ def test_delivery_job_matches_reference(spark, folder, name):
     assert_same_rows(job(spark, path), sql, path)
 
 
-def test_reapplying_a_delivery_changes_nothing(spark):
-    raw = read_table(spark, data_dir("sf0.001"), "customer_master")
-    rows = deliveries.keyed_customers(raw)
-    dates = deliveries.delivery_dates(rows)
-    current = None
-    for d in dates:
-        current = upsert(current, rows.filter(F.col("dt_foto") == d), ["customerkey"])
-    again = upsert(current, rows.filter(F.col("dt_foto") == dates[-1]), ["customerkey"])
-    assert multiset(rows_of(current)) == multiset(rows_of(again))
+@pytest.mark.parametrize("job, source, rows", [
+    (deliveries.current_customers_upsert, "customer_master", deliveries.keyed_customers),
+    (deliveries.invoice_lines_upsert, "invoice_lines", deliveries.keyed_lines)])
+def test_merging_the_first_delivery_again_changes_nothing(spark, tmp_path, job, source, rows):
+    folder, table = data_dir("odd"), str(tmp_path / "table")
+    first = multiset(rows_of(job(spark, folder, table)))
+    raw = read_table(spark, folder, source)
+    oldest = rows(raw).filter(F.col("dt_foto") == deliveries.delivery_dates(raw)[0])
+    keys = deliveries.CUSTOMER_KEY if source == "customer_master" else deliveries.LINE_KEYS
+    assert multiset(rows_of(deliveries.merged_table(spark, oldest, keys, table))) == first
+    assert multiset(rows_of(job(spark, folder, table))) == first
 
 
 def test_refresh_rerun_is_stable(spark, tmp_path):
@@ -109,35 +110,36 @@ def test_refresh_rewrites_only_the_changed_month(spark, tmp_path):
         rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_incremental_history_equals_batch_history(spark, folder):
-    from starmart.operators.merge import attribute_history
-    raw = read_table(spark, data_dir(folder), "customer_master")
-    rows = deliveries.keyed_customers(raw).distinct()
-    batch = attribute_history(rows, "customerkey", deliveries.CUSTOMER_ATTRS)
-    incremental = deliveries.customer_attribute_history(spark, data_dir(folder))
-    assert multiset(rows_of(incremental)) == multiset(rows_of(batch))
-
-
-def test_history_rerun_of_a_delivery_changes_nothing(spark, tmp_path):
-    from starmart.operators.merge import append_history_delivery, read_history
-    raw = read_table(spark, data_dir("odd"), "customer_master")
-    rows = deliveries.keyed_customers(raw)
-    attrs = deliveries.CUSTOMER_ATTRS
-    versions, closings = str(tmp_path / "v"), str(tmp_path / "c")
-    dates = deliveries.delivery_dates(rows)
-    schema = rows.select("customerkey", *attrs).schema
-
-    def apply(i, d):
-        delivery = rows.filter(F.col("dt_foto") == d).drop("dt_foto").distinct()
-        append_history_delivery(versions, closings, delivery, "customerkey", attrs, d,
-                                staging=str(tmp_path / f"s{i}"))
-
-    for i, d in enumerate(dates):
-        apply(i, d)
-    first = multiset(rows_of(read_history(versions, closings, "customerkey", attrs, schema,
-                                          spark)))
-    apply(len(dates), dates[-1])
-    again = multiset(rows_of(read_history(versions, closings, "customerkey", attrs, schema,
-                                          spark)))
-    assert first == again
+HISTORY = "k int, a int, b int, dt_foto string"
+
+
+def test_history_of_hand_made_deliveries(spark, tmp_path):
+    """A value that moves to a neighbouring empty column is a change; so is a missing delivery."""
+    rows = spark.createDataFrame([
+        (1, 5, None, "d1"), (1, None, 5, "d2"), (1, None, 5, "d3"), (2, 7, 7, "d1"), (2, 7, 7, "d3"),
+        (3, 1, 1, "d1"), (3, 1, 1, "d2"), (3, 1, 1, "d2"), (3, 1, 1, "d3"), (3, 2, 2, "d3")], HISTORY)
+    want = {(1, 5, None, "d1", "d2", False), (1, None, 5, "d2", None, True), (2, 7, 7, "d1", "d2", False),
+            (2, 7, 7, "d3", None, True), (3, 1, 1, "d1", "d3", False), (3, 1, 1, "d3", None, True),
+            (3, 2, 2, "d3", None, True)}
+    table = tmp_path / "history"
+    for _ in range(2):  # the second run finds all deliveries applied
+        found = deliveries.record_history(spark, rows, "k", ["a", "b"], str(table)).collect()
+        assert len(found) == len(want) and set(map(tuple, found)) == want
+    # A delivery whose write stopped on the way is taken up again.
+    (table / "vd3/_SUCCESS").unlink()
+    assert set(map(tuple, deliveries.record_history(spark, rows, "k", ["a", "b"], str(table)).collect())) == want
+
+
+def test_diff_of_hand_made_deliveries(spark):
+    from starmart.operators.merge import delivery_diff
+
+    schema = "inv string, ln string, a string, b string"
+    old = spark.createDataFrame([("1", "1", "5", None), (None, "1", "x", "x"), ("2", "1", "y", "y"), ("2", "2", "z", "z"),
+                                 ("3", "1", "q", None)], schema)
+    new = spark.createDataFrame([("1", "1", None, "5"), (None, "1", "x", "x"), ("2", "1", "y", "y"), ("2", "1", "y", "y"),
+                                 ("2", "3", "n", "n"), ("9", "1", "far", "far"), ("3", "1", "q", None), ("3", "1", "r", None)], schema)
+    keys = {"inv": F.col("inv"), "ln": F.col("ln")}
+    got = {(r.inv, r.ln): (r.status, r.changed_columns) for r in
+           delivery_diff(old, new, keys, ["a", "b"], scope_key="inv").collect()}
+    assert got == {("1", "1"): ("changed", ["a", "b"]), (None, "1"): ("unchanged", []), ("2", "1"): ("unchanged", []),
+                   ("2", "2"): ("removed", []), ("2", "3"): ("added", []), ("3", "1"): ("changed", ["a"])}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of, run_reference
+from reference_checks import assert_same_rows, data_dir, rows_of, run_reference
 from starmart.plans import estimates
 from starmart.plans.reference_sql import FACT_CTES, STAGE_CTES
 

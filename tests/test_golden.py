@@ -11,7 +11,7 @@ import hashlib
 
 import pytest
 
-from conftest import rows_of
+from reference_checks import rows_of
 from starmart.plans import star_jobs, warehouse
 from starmart.sources.export import read_export
 from starmart.sources.tables import COLUMNS

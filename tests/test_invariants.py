@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, multiset, rows_of
+from reference_checks import data_dir, multiset, rows_of
 from starmart.plans import audits, reports, star_jobs
 
 JOBS = [star_jobs.fact_sales, star_jobs.dim_time, reports.monthly_sales,

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import hot_keys, skew_aware_join
@@ -74,28 +75,49 @@ def test_top_n_per_group(spark):
     assert got == sorted(want)
 
 
-def test_bucket_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    from starmart.operators.merge import BUCKET, merge_into_buckets, upsert
+def test_current_table_takes_deliveries_in_any_order(spark, tmp_path):
+    from starmart.sources.current_table import CurrentTable
 
-    table = str(tmp_path / "table")
-    first = spark.createDataFrame([(k, f"v{k}", "d1") for k in range(40)],
-                                  "k int, v string, d string")
-    second = spark.createDataFrame([(3, "new", "d2"), (3, "new2", "d2"), (99, "x", "d2")],
-                                   "k int, v string, d string")
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, v string, dt_foto string")
 
-    def merge(current, incoming):
-        return upsert(current, incoming, ["k"])
-
-    merge_into_buckets(table, first, ["k"], merge, str(tmp_path / "s1"), buckets=8)
-    before = {p.parent.name: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("*/*.parquet")}
-    merge_into_buckets(table, second, ["k"], merge, str(tmp_path / "s2"), buckets=8)
-    after = {p.parent.name: p.stat().st_mtime_ns for p in (tmp_path / "table").glob("*/*.parquet")}
-    got = sorted(tuple(r) for r in spark.read.parquet(table).drop(BUCKET).collect())
+    first = rows(*[(k, f"v{k}", "d1") for k in range(40)])
+    second = rows((3, "new", "d2"), (3, "new2", "d2"), (3, "new", "d2"), (99, None, "d2"))
     want = sorted([(k, f"v{k}", "d1") for k in range(40) if k != 3]
-                  + [(3, "new", "d2"), (3, "new2", "d2"), (99, "x", "d2")])
-    assert got == want
-    touched = {r[0] for r in spark.read.parquet(table).filter("k in (3, 99)")
-               .select(BUCKET).distinct().collect()}
-    for folder, mtime in before.items():
-        if int(folder.split("=")[1]) not in touched:
-            assert after.get(folder) == mtime
+                  + [(3, "new", "d2"), (3, "new2", "d2"), (99, None, "d2")])
+    table = CurrentTable(spark, str(tmp_path / "table"), ["k"], buckets=8)
+    assert table.read() is None
+    table.merge(first)
+    kept = {p: p.stat().st_mtime_ns for p in (tmp_path / "table/data").glob("*/*/*.parquet")}
+    table.merge(second)
+    assert sorted(map(tuple, table.read().collect())) == want
+    untouched = [p for p, at in kept.items() if p.exists() and p.stat().st_mtime_ns == at]
+    assert 0 < len(untouched) < len(kept)
+    # An older delivery that comes again, in a later run, replaces nothing.
+    again = CurrentTable(spark, str(tmp_path / "table"), ["k"], buckets=8)
+    again.merge(first)
+    assert sorted(map(tuple, again.read().collect())) == want
+
+
+def test_a_merge_that_stops_on_the_way_leaves_no_trace(spark, tmp_path, monkeypatch):
+    from starmart.sources.current_table import CurrentTable
+
+    first = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d1")], "k int, v string, dt_foto string")
+    second = spark.createDataFrame([(1, "c", "d2")], first.schema)
+    table = CurrentTable(spark, str(tmp_path / "table"), ["k"])
+    table.merge(first)
+    with monkeypatch.context() as m:
+        m.setattr(spark, "createDataFrame", lambda *a: 1 / 0)  # before the list of versions is written
+        with pytest.raises(ZeroDivisionError):
+            table.merge(second)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a", "d1"), (2, "b", "d1")]
+    table.merge(second)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "c", "d2"), (2, "b", "d1")]
+
+
+def test_a_long_chain_is_one_component(spark):
+    from starmart.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(2000)] + [(5000, 5001), (5001, 5000), (7, 7), (None, 3)]
+    found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(2001)] + [(5000, 5000), (5001, 5000)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from reference_checks import assert_same_rows, data_dir
 from starmart.plans import reports
 
 NAMES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from reference_checks import assert_same_rows, data_dir
 from starmart.plans import star_jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -33,7 +33,7 @@ def test_matches_reference(spark, folder, name, job, sql):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_reduced_star_equals_line_level_star(spark, folder):
-    from conftest import multiset, rows_of
+    from reference_checks import multiset, rows_of
     from starmart.operators import star
     from starmart.operators.stage import build_stage, enrich_customers
 
