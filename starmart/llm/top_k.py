@@ -29,6 +29,8 @@ BLOCK_QUERIES = 4_096
 # Vectors in the lowest nodes, and children of the others.
 LEAF_ROWS = 64
 CHILDREN = 8
+# Candidates that a query node is compared with at once.
+ROWS_AT_ONCE = 1024
 _NONE = np.iinfo(np.int64).max
 
 
@@ -68,13 +70,20 @@ class Search:
 
     def compare(self, rows: np.ndarray, candidates: np.ndarray) -> None:
         scores = self.queries[rows] @ self.vectors[candidates].T
-        ids = np.broadcast_to(self.ids[candidates], scores.shape)
-        scores[ids == self.query_ids[rows][:, None]] = -np.inf
-        ids = np.where(np.isinf(scores), _NONE, ids)
-        scores, ids = np.hstack([self.scores[rows], scores]), np.hstack([self.best[rows], ids])
-        order = np.lexsort((ids, -scores), axis=1)[:, :self.k]
-        self.scores[rows] = np.take_along_axis(scores, order, 1)
-        self.best[rows] = np.take_along_axis(ids, order, 1)
+        scores[self.ids[candidates] == self.query_ids[rows][:, None]] = -np.inf
+        # Only candidates that reach a row's k best, ties included, are put in order.
+        floor = self.scores[rows, -1]
+        if len(candidates) > self.k:
+            floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        row, found = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+        old = np.repeat(np.arange(len(rows)), self.k)
+        row, values, ids = (np.concatenate(x) for x in (
+            (old, row), (self.scores[rows].ravel(), scores[row, found]), (self.best[rows].ravel(), self.ids[candidates][found])))
+        order = np.lexsort((ids, -values, row))
+        # Each row has its k old entries at least, so its first k places exist.
+        first = np.searchsorted(row[order], np.arange(len(rows)))
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[rows], self.best[rows] = values[best], ids[best]
 
     def visit(self, query: Node, nodes: list[Node]) -> None:
         """Search the candidates below ``nodes`` for all queries below ``query``."""
@@ -92,11 +101,13 @@ class Search:
                 for child in query.children:
                     self.visit(child, wider)
                 return
-            leaves = [n for n in nodes[:CHILDREN] if not n.children]
-            for leaf in leaves:
-                for at in range(0, len(leaf.rows), 4096):
-                    self.compare(query.rows, leaf.rows[at:at + 4096])
-            nodes = [c for n in nodes[:CHILDREN] for c in n.children] + nodes[CHILDREN:]
+            # The most promising nodes first: leaves are compared together, others opened.
+            taken = 1 + int(np.searchsorted(np.cumsum([len(n.rows) for n in nodes]), ROWS_AT_ONCE))
+            leaves = [n.rows for n in nodes[:taken] if not n.children]
+            rows = np.concatenate(leaves) if leaves else np.zeros(0, np.int64)
+            for at in range(0, len(rows), 2 * ROWS_AT_ONCE):
+                self.compare(query.rows, rows[at:at + 2 * ROWS_AT_ONCE])
+            nodes = [c for n in nodes[:taken] for c in n.children] + nodes[taken:]
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = K, id_column: str = "vec_id",
