@@ -139,10 +139,18 @@ PROFILE_MISSING_VALUES_SQL = _profile_missing_sql()
 PROFILE_COLUMN_TYPES_SQL = _profile_types_sql()
 
 
-def unparseable_sales_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of present sales values that cannot be read as their type."""
+def unparseable_sales_values(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine of present sales values that cannot be read as their type.
+
+    Writes two tables to the folder ``out``, by default a fresh one of this run: the
+    cleaned ``sales``, where these values are zero or NULL, and the ``quarantine``
+    that keeps them. Returns the quarantine.
+    """
     _, ex = read_latest(spark, folder)
-    return quality.unreadable_sales_values(ex.sales)
+    out = out or run_folder(spark, "quarantine")
+    clean.clean_sales(ex.sales).write.mode("overwrite").parquet(f"{out}/sales")
+    quality.unreadable_sales_values(ex.sales).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def _unparseable_sql() -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.delimited import read_delimited
-from starmart.sources.tables import COLUMNS, DELIVERY, SOURCES
+from starmart.sources.tables import COLUMNS, DELIVERY, SOURCES, Extracts
 from starmart.sources.workspace import path_exists
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -74,17 +74,30 @@ def ingest_delivery(spark: SparkSession, database: str, location: str,
         load_delivery(spark, database, table, path, date)
 
 
-def snapshot_scan(spark: SparkSession, database: str, table: str,
-                  date: str | None = None) -> DataFrame:
-    """Read a snapshot table at one date (partition-pruned), or all dates."""
+LATEST = "latest"
+EVERY = "every"
+
+
+def snapshot_scan(spark: SparkSession, database: str, table: str, date: str = LATEST) -> DataFrame:
+    """Read a snapshot table at one date: its own latest one, or a given one (partition-pruned).
+
+    ``EVERY`` reads all dates together, which repeats whatever several deliveries hold.
+    """
     df = spark.table(f"{_check_name(database)}.{_check_name(table)}")
-    return df if date is None else df.filter(F.col(DELIVERY) == F.lit(date))
+    if date == LATEST:
+        date = df.agg(F.max(DELIVERY)).first()[0] or ""
+    return df if date == EVERY else df.filter(F.col(DELIVERY) == F.lit(date))
+
+
+def snapshot_extracts(spark: SparkSession, database: str) -> Extracts:
+    """All five snapshot tables with every date, as the jobs over extracts take them."""
+    return Extracts(*(snapshot_scan(spark, database, t, EVERY) for t in SOURCES))
 
 
 def snapshot_counts(spark: SparkSession, database: str, tables=SOURCES) -> DataFrame:
     """Rows stored per (source, dt_foto)."""
     frames = [
-        snapshot_scan(spark, database, t).groupBy(DELIVERY)
+        snapshot_scan(spark, database, t, EVERY).groupBy(DELIVERY)
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(t).alias("source"), DELIVERY, "rows")
         for t in tables

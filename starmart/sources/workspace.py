@@ -64,6 +64,30 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files that Spark wrote to ``folder``, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(s.getPath().toString() for s in found if s.getPath().getName().startswith("part-"))
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str, head: str) -> None:
+    """Write ``head`` and then the files ``parts`` to one file; the bytes pass a small buffer."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(target)
+    out = path.getFileSystem(conf).create(path, True)
+    try:
+        out.write(bytearray(head.encode()))
+        for part in map(hadoop.fs.Path, parts):
+            data = part.getFileSystem(conf).open(part)
+            try:
+                hadoop.io.IOUtils.copyBytes(data, out, conf, False)
+            finally:
+                data.close()
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from reference_checks import assert_same_rows, data_dir, rows_of
-from starmart.plans import warehouse
+from starmart.plans import audits, warehouse
 from starmart.sources.delimited import read_delimited
 from starmart.sources.export import describe_export, export_csv, read_export
 from starmart.sources.snapshots import (
     create_snapshot_tables,
+    ingest_delivery,
     load_delivery,
     snapshot_counts,
+    snapshot_extracts,
     snapshot_scan,
 )
+from starmart.sources.tables import COLUMNS
 
 
 def _write(path, text: str, newline="\n"):
@@ -28,19 +33,45 @@ def test_positional_read(spark, tmp_path):
         ("3", None, None), ("4", "a", "b"), ("2", '"a', 'b"'), (None, None, None)], key=str)
 
 
-def test_export_round_trip(spark, tmp_path):
-    df = spark.createDataFrame(
-        [(1, " a "), (2, "  "), (3, None), (4, "x;y"), (5, 'say "hi"')], "k int, v string")
+def test_export_reads_back_with_any_csv_reader(spark, tmp_path):
+    values = ["a", None, "x;y", 'say "hi"', 'two\nlines; "quoted"', "back\\slash"]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, v string").repartition(3)
     out = str(tmp_path / "out")
-    export_csv(df, out, sort_by=["k"])
-    files = list((tmp_path / "out").glob("part-*"))
-    assert len(files) == 1
-    text = files[0].read_text().splitlines()
-    assert text[:5] == ["k;v", "1;a", '2;""', "3;", '4;"x;y"']
-    back = rows_of(read_export(spark, out, ["k", "v"]))
-    assert sorted(back) == [("1", "a"), ("2", None), ("3", None), ("4", "x;y"),
-                            ("5", 'say "hi"')]
-    assert rows_of(describe_export(spark, out)) == [(1, "k;v", 5)]
+    for _ in range(2):  # the second export replaces the first
+        export_csv(df, out, sort_by=["k"])
+        (file,) = [p for p in (tmp_path / "out").iterdir() if p.suffix == ".csv"]
+        with file.open(newline="") as f:
+            assert list(csv.reader(f, delimiter=";")) == [["k", "v"], *([str(k), v or ""] for k, v in enumerate(values))]
+    assert sorted(rows_of(read_export(spark, out, ["k", "v"]))) == [(str(k), v) for k, v in enumerate(values)]
+    assert rows_of(describe_export(spark, out, ["k", "v"])) == [("k;v", len(values))]
+
+
+def test_star_from_snapshots_reloaded_twice(spark, tmp_path):
+    """Two made-up deliveries: the star holds the latest alone, however often it was loaded."""
+    def rows(amount):
+        line = dict.fromkeys(COLUMNS["invoice_lines"], "") | {
+            "customerkey": "1", "invoice_date": "5/1/2024", "invoice_number": "7", "sales_amount": amount, "sales_quantity": "2"}
+        customer = dict.fromkeys(COLUMNS["customer_master"], "") | {"customerkey": "1", "division": "1", "region_code": "0"}
+        return {"invoice_lines": line, "customer_master": customer, "customer_addresses": {},
+                "region_codes": {"region_code": "0", "region_name": "North"}, "division_codes": {"division": "1", "division_name": "A"}}
+
+    database, location = "starmart_snapshot_star_test", str(tmp_path / "snapshots")
+    for date, amount in (("20240701", "1,5"), ("20240702", "12,5"), ("20240702", "12,5")):
+        files = {}
+        for table, row in rows(amount).items():
+            files[table] = str(tmp_path / date / table)
+            _write(tmp_path / date / table / "f.csv", "\n".join(
+                ";".join(line) for line in (COLUMNS[table], [row.get(c, "") for c in COLUMNS[table]])) + "\n")
+        ingest_delivery(spark, database, location, files, date)
+    warehouse.export_latest_star(snapshot_extracts(spark, database), str(tmp_path / "gold"))
+    (fact,) = read_export(spark, str(tmp_path / "gold/ft_vendas"), warehouse.GOLD["ft_vendas"]).collect()
+    assert (fact.qty_vendas, fact.quantity, fact.amount) == ("1", "2", "12,5")
+
+
+def test_quarantine_is_kept_beside_the_cleaned_sales(spark, tmp_path):
+    found = audits.unparseable_sales_values(spark, data_dir("odd"), str(tmp_path / "out"))
+    assert found.count() == spark.read.parquet(str(tmp_path / "out/quarantine")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "out/sales")).count() > 0
 
 
 def test_reload_replaces_only_its_date(spark, tmp_path):
