@@ -28,16 +28,14 @@ def repeated_keys(raw: DataFrame, keys: dict[str, Column], extra: dict[str, Colu
     ``keys`` maps output names to key expressions; rows whose key has a NULL
     part are left out. Variants compare every raw column exactly.
     """
-    whole_row = F.struct(*[F.col(c) for c in raw.columns])
     extra = extra or {}
-    keyed = raw.select(*[e.alias(f"_key_{n}") for n, e in keys.items()],
-                       whole_row.alias("_row"), *raw.columns)
-    for n in keys:
-        keyed = keyed.filter(F.col(f"_key_{n}").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct("_row").alias("variants")]
-    aggs += [e.alias(n) for n, e in extra.items()]
-    grouped = keyed.groupBy(*[F.col(f"_key_{n}").alias(n) for n in keys]).agg(*aggs)
-    return grouped.filter(F.col("rows") >= 2)
+    names = [f"_key_{n}" for n in keys]
+    keyed = raw.withColumns({f"_key_{n}": e for n, e in keys.items()}).dropna(subset=names)
+    # Counting reads the keys alone; whole rows are compared for repeated keys only.
+    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*raw.columns)).alias("variants")]
+    return (keyed.join(repeated, names, "left_semi").groupBy(*[F.col(f"_key_{n}").alias(n) for n in keys])
+            .agg(*aggs, *[e.alias(n) for n, e in extra.items()]))
 
 
 def duplicate_customer_keys(customers_raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from starmart.operators.clean import (
     clean_regions,
     clean_sales,
 )
-from starmart.operators.joins import checked_broadcasts, hot_keys, skew_aware_join
+from starmart.operators.joins import checked_broadcasts, skew_aware_join
 from starmart.sources.tables import Extracts
 
 STAGE_COLUMNS = (
@@ -113,10 +113,7 @@ def build_stage(cleaned: Cleaned, enriched: DataFrame | None = None) -> DataFram
     """
     enriched = enriched if enriched is not None else enrich_customers(cleaned)
     sales = cleaned.sales.drop("dt_foto")
-    joined = skew_aware_join(
-        sales, enriched, "customerkey", "inner",
-        salt_columns=["invoice_number", "line_number", "item_number", "sales_amount"],
-    )
+    joined = skew_aware_join(sales, enriched, "customerkey", "inner")
     d = F.col("invoice_date")
     filled = {c: fill_text(c) for c in CUSTOMER_TEXT + SALES_TEXT}
     staged = joined.withColumns(filled).withColumns({
@@ -160,8 +157,7 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
       minima and maxima;
     * enriched customers are grouped per customer and the customer-side keys
       of ``by``, keeping how many rows share them (the multiplicity);
-    * the two reduced sides are joined on the customer key (hot customers
-      salted) and grouped by ``by``: sums and counts are weighted by the
+    * the two reduced sides are joined on the customer key and grouped by ``by``: sums and counts are weighted by the
       multiplicity, while distinct counts, minima and maxima are not affected.
 
     ``sums`` and ``mins``/``maxs`` map output names to sales-side column
@@ -190,11 +186,8 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
     side = enriched.select("customerkey", *[
         fill_text(c).alias(c) if c in CUSTOMER_TEXT else F.col(c) for c in customer_by])
     mult = side.groupBy("customerkey", *customer_by).agg(F.count(F.lit(1)).alias("_mult"))
-    # Hot customers are found from line counts (only the key column is read);
-    # a customer's pre-aggregated rows never outnumber its lines.
-    salts = hot_keys(cleaned.sales.select("customerkey"), "customerkey")
-    joined = skew_aware_join(pre, mult, "customerkey", "inner", salt_columns=pre_keys,
-                             salts=salts)
+    # Both sides are reduced; what a hot customer still has, adaptive execution splits.
+    joined = pre.join(mult, "customerkey")
     m = F.col("_mult")
     aggs = []
     if lines:

@@ -354,13 +354,12 @@ def delivery_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     ex = read_extracts(spark, folder)
     frames = []
     for name, df in ex.by_name().items():
-        whole = F.struct(*[F.col(c) for c in df.columns])
-        frames.append(df.groupBy(DELIVERY).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(whole).alias("distinct_rows"),
-            F.count_distinct(parse_int(FIRST_KEY[name])).alias("distinct_keys"),
-        ).select(F.lit(name).alias("table_name"), DELIVERY, "rows", "distinct_rows",
-                 "distinct_keys"))
+        # Two separate counts: together they would double every whole row before the shuffle.
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(DELIVERY).agg(
+            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        keys = df.groupBy(DELIVERY).agg(F.count_distinct(parse_int(FIRST_KEY[name])).alias("distinct_keys"))
+        frames.append(rows.join(keys, DELIVERY).select(
+            F.lit(name).alias("table_name"), DELIVERY, "rows", "distinct_rows", "distinct_keys"))
     return _union(frames)
 
 
@@ -390,8 +389,7 @@ def surrogate_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every natural text behind the three surrogate keys of the star."""
     _, ex = read_latest(spark, folder)
     c = clean_all(ex)
-    enriched = enrich_customers(c)
-    days = star.customer_days(c.sales)
+    enriched, days = reduced_stage(c, run_folder(spark, "surrogate_keys"))
     buyers = star.buying_customers(days)
     kept = enriched.join(buyers, "customerkey", "left_semi")
     dates = days.join(enriched.select("customerkey").distinct(), "customerkey", "left_semi")

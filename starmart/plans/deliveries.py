@@ -32,7 +32,7 @@ from starmart.sources.tables import (
     read_extracts,
     read_table,
 )
-from starmart.sources.workspace import path_exists, run_folder, shared_folder
+from starmart.sources.workspace import Scratch, path_exists, run_folder
 
 CUSTOMER_KEY = ["customerkey"]
 CUSTOMER_ATTRS = ["address_number", "business_family", "customer", "division",
@@ -230,39 +230,6 @@ FROM st LEFT JOIN diff ON diff.inv IS NOT DISTINCT FROM st.inv
   AND diff.ln IS NOT DISTINCT FROM st.ln"""
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows whose number of copies differs between two tables (multiset difference).
-
-    One grouped count of +1/-1 tags instead of two anti-joins.
-    """
-    tagged = (old.withColumn("_side", F.lit(1))
-              .unionByName(new.withColumn("_side", F.lit(-1))))
-    return (tagged.groupBy(*old.columns).agg(F.sum("_side").alias("_balance"))
-            .filter(F.col("_balance") != 0).drop("_balance"))
-
-
-def affected_dates(old: Extracts, new: Extracts) -> DataFrame:
-    """Invoice dates whose fact rows may differ between two deliveries.
-
-    A date is affected when a sales line of that date differs (in the fact's
-    inputs) between the deliveries, or when a customer whose places changed
-    has a sale on it in either delivery. NULL stands for undated sales.
-    """
-    co, cn = clean_all(old), clean_all(new)
-    fields = ["customerkey", "invoice_date", "invoice_number", "sales_quantity",
-              "sales_amount", "sales_cost_amount", "sales_margin_amount"]
-    so, sn = co.sales.select(*fields), cn.sales.select(*fields)
-    changed_lines = changed_rows(so, sn).select("invoice_date")
-    changed_customers = changed_rows(star.places(enrich_customers(co)),
-                                     star.places(enrich_customers(cn))
-                                     ).select("customerkey").distinct()
-    customer_dates = (so.select("customerkey", "invoice_date")
-                      .unionByName(sn.select("customerkey", "invoice_date"))
-                      .join(changed_customers, "customerkey", "left_semi")
-                      .select("invoice_date"))
-    return changed_lines.unionByName(customer_dates).distinct()
-
-
 PARTITION = "fact_month"
 
 
@@ -284,35 +251,30 @@ def write_fact_months(fact: DataFrame, table: str) -> None:
      .partitionBy(PARTITION).parquet(table))
 
 
-def refresh_fact(spark: SparkSession, table: str, old: Extracts, new: Extracts) -> None:
+def refresh_fact(spark: SparkSession, table: str, new: Extracts) -> None:
     """Rewrite only the month partitions of ``table`` that the new delivery changes.
 
-    ``table`` holds the fact partitioned by ``fact_month``. The affected
-    months (at most twelve per year of invoices, so the driver receives a
-    calendar-bounded list) are recomputed from the new delivery and written
-    through dynamic partition overwrite; an affected month left without rows
-    is overwritten empty. Other partitions are not touched, and a rerun
-    rewrites the same partitions with the same rows.
+    ``table`` holds the fact partitioned by ``fact_month``. The new fact is reduced
+    from the new delivery alone and compared with the stored one, so the older
+    delivery's lines aren't read again. Months whose rows differ are replaced (at
+    most twelve per year of invoices, so the driver receives a calendar-bounded
+    list); a month left without rows is overwritten empty. A rerun changes nothing.
     """
-    months = [r[0] for r in affected_dates(old, new)
-              .select(invoice_month().alias(PARTITION)).distinct().collect()]
-    if not months:
-        return
-    dated = [m for m in months if m is not None]
-    in_scope = invoice_month().isin(dated) if dated else F.lit(False)
-    if None in months:
-        in_scope = in_scope | F.col("invoice_date").isNull()
-    cn = clean_all(new)
-    shared_folder(spark)
-    fresh = monthly_fact(cn.sales.filter(in_scope), enrich_customers(cn)).checkpoint()
-    write_fact_months(fresh, table)
-    written = {r[0] for r in fresh.select(PARTITION).distinct().collect()}
-    for m in months:
-        if m in written:
-            continue
-        part = "__HIVE_DEFAULT_PARTITION__" if m is None else m.isoformat()
-        fresh.filter(F.lit(False)).drop(PARTITION).write.mode("overwrite").parquet(
-            f"{table}/{PARTITION}={part}")
+    cleaned = clean_all(new)
+    fresh = Scratch(spark, "fresh_fact").save(monthly_fact(cleaned.sales, enrich_customers(cleaned)), "fact")
+    stored = (spark.read.option("basePath", table).parquet(table)
+              .withColumn(PARTITION, F.col(PARTITION).cast("date")))
+    months = changed_keys(stored, fresh, [PARTITION], list(star.FACT_COLUMNS)).collect()
+    # Months with new rows are written together; NULL is the month of undated lines.
+    written = [r[PARTITION] for r in months if r["_new"]]
+    if written:
+        wanted = F.col(PARTITION).isin([m for m in written if m is not None])
+        if None in written:
+            wanted = F.coalesce(wanted, F.lit(True))
+        write_fact_months(fresh.filter(wanted), table)
+    for month in (r[PARTITION] for r in months if not r["_new"]):
+        part = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
+        fresh.limit(0).drop(PARTITION).write.mode("overwrite").parquet(f"{table}/{PARTITION}={part}")
 
 
 def monthly_fact(sales: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -336,7 +298,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{run_folder(spark, 'fact_refresh')}/ft_vendas"
     co = clean_all(old)
     write_fact_months(monthly_fact(co.sales, enrich_customers(co)), table)
-    refresh_fact(spark, table, old, new)
+    refresh_fact(spark, table, new)
     stored = spark.read.option("basePath", table).parquet(table)
     return stored.select(*star.FACT_COLUMNS)
 

@@ -19,7 +19,7 @@ from starmart.operators.approx import (
     approx_quantiles,
 )
 from starmart.operators.components import connected_components
-from starmart.operators.stage import enrich_customers, stage_aggregate
+from starmart.operators.stage import enrich_customers
 from starmart.plans.reference_sql import LATEST_SQL, STAGE_CTES, int_sql, trim_sql
 from starmart.plans.star_jobs import latest_cleaned, sales_stage
 from starmart.sources.tables import read_latest
@@ -27,12 +27,12 @@ from starmart.sources.tables import read_latest
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Exact lines and estimated distinct buying customers per invoice month."""
-    per_customer = stage_aggregate(latest_cleaned(spark, folder), ["Ano", "Mes", "customerkey"],
-                                   lines="lines")
-    return per_customer.groupBy("Ano", "Mes").agg(
-        F.sum("lines").alias("exact_lines"),
-        approx_distinct("customerkey").alias("approx_customers"),
-    )
+    cleaned = latest_cleaned(spark, folder)
+    rows = enrich_customers(cleaned).groupBy("customerkey").agg(F.count(F.lit(1)).alias("rows"))
+    day = F.col("invoice_date")
+    return cleaned.sales.select("customerkey", day).join(rows, "customerkey").groupBy(
+        F.year(day).alias("Ano"), F.month(day).alias("Mes")).agg(
+        F.sum("rows").alias("exact_lines"), approx_distinct("customerkey").alias("approx_customers"))
 
 
 def approx_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:

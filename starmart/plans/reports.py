@@ -19,7 +19,8 @@ from starmart.operators.ranking import global_rank_running_sum, top_n, top_n_per
 from starmart.plans.reference_sql import STAGE_CTES, trim_sql
 from starmart.operators import star
 from starmart.operators.stage import enrich_customers, stage_aggregate
-from starmart.plans.star_jobs import latest_cleaned
+from starmart.plans.star_jobs import latest_cleaned, reduced_stage
+from starmart.sources.workspace import Scratch, run_folder
 
 
 def _ratio(num: str, den: str):
@@ -413,7 +414,8 @@ def top_customers_by_year(spark: SparkSession, folder: str, n: int = 10) -> Data
                           sums={"amount": F.col("sales_amount")}
                           ).select("Ano", "customerkey", *_cents("amount"))
     ranked = top_n_per_group(per, ["Ano"], [F.col("amount").desc(), F.col("customerkey").asc()], n)
-    names = enriched.groupBy("customerkey").agg(F.min(fill_text("customer")).alias("customer"))
+    ranked = Scratch(spark, "top_customers").save(ranked, "ranked")  # a few rows per year
+    names = enriched.join(F.broadcast(ranked), "customerkey", "left_semi").groupBy("customerkey").agg(F.min(fill_text("customer")).alias("customer"))
     return ranked.join(names, "customerkey").select(
         "Ano", F.col("rank").cast("int"), "customerkey", "customer", "amount")
 
@@ -458,6 +460,7 @@ def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
                      sums={"amount": F.col("sales_amount")}
                      ).select("customerkey", "first_date", "last_date", "invoices",
                               *_cents("amount"))
+    per = Scratch(spark, "purchases").save(per, "customers")
     latest = per.agg(F.max("last_date")).scalar()
     return per.select(
         "customerkey", "first_date", "last_date", "invoices", "amount",
@@ -629,9 +632,7 @@ def sales_report_by_attributes(spark: SparkSession, folder: str,
                                ) -> DataFrame:
     """The star's measures grouped by dimension attributes (default: year,
     region and business family)."""
-    cleaned = latest_cleaned(spark, folder)
-    enriched = enrich_customers(cleaned)
-    days = star.customer_days(cleaned.sales)
+    enriched, days = reduced_stage(latest_cleaned(spark, folder), run_folder(spark, "report"))
     buyers = star.buying_customers(days)
     fact = star.fact_from_reduced(days, star.places(enriched))
     return star_report(fact, star.dim_customer(enriched, buyers), star.dim_time(days, enriched),

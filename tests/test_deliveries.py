@@ -46,9 +46,9 @@ def test_refresh_rerun_is_stable(spark, tmp_path):
     table = str(tmp_path / "fact")
     co = clean_all(old)
     deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)), table)
-    deliveries.refresh_fact(spark, table, old, new)
+    deliveries.refresh_fact(spark, table, new)
     first = multiset(rows_of(spark.read.parquet(table)))
-    deliveries.refresh_fact(spark, table, old, new)
+    deliveries.refresh_fact(spark, table, new)
     assert multiset(rows_of(spark.read.parquet(table))) == first
 
 
@@ -73,7 +73,7 @@ def test_refresh_empties_a_vanished_month(spark, tmp_path):
     table = str(tmp_path / "fact")
     co = clean_all(old)
     deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)), table)
-    deliveries.refresh_fact(spark, table, old, new)
+    deliveries.refresh_fact(spark, table, new)
     cn = clean_all(new)
     want = multiset(rows_of(star.fact_sales(cn.sales, enrich_customers(cn))))
     got = multiset(rows_of(spark.read.parquet(table).drop("fact_month")))
@@ -99,7 +99,7 @@ def test_refresh_rewrites_only_the_changed_month(spark, tmp_path):
     deliveries.write_fact_months(deliveries.monthly_fact(co.sales, enrich_customers(co)),
                                  str(table))
     before = {p.parent.name: p.stat().st_mtime_ns for p in table.glob("*/*.parquet")}
-    deliveries.refresh_fact(spark, str(table), latest, new)
+    deliveries.refresh_fact(spark, str(table), new)
     after = {p.parent.name: p.stat().st_mtime_ns for p in table.glob("*/*.parquet")}
     month = parse_date(F.lit(target["invoice_date"]))
     month_dir = "fact_month=" + spark.range(1).select(F.trunc(month, "month")).first()[0].isoformat()
