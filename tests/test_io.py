@@ -105,6 +105,17 @@ def test_warehouse_jobs_match_reference(spark, name, tmp_path):
         assert_same_rows(job(spark, path, str(tmp_path / "gold")), sql, path)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_star_with_unique_keys(spark, tmp_path, folder):
+    path, out = data_dir(folder), str(tmp_path / "gold")
+    assert_same_rows(warehouse.star_with_unique_keys(spark, path, out), warehouse.STAR_WITH_UNIQUE_KEYS_SQL, path)
+    fact = spark.read.parquet(f"{out}/ft_vendas")
+    for name, key in (("dim_clientes", "key_cliente"), ("dim_tempo", "key_tempo"), ("dim_localidade", "key_localidade")):
+        dimension = spark.read.parquet(f"{out}/{name}")
+        assert dimension.count() == dimension.select(key).distinct().count()
+        assert fact.join(dimension, key, "left_anti").count() == 0
+
+
 def test_sql_over_views(spark):
     df = warehouse.sql_over_views(spark, data_dir("sf0.001"))
     assert df.count() > 0
