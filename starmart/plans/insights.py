@@ -13,6 +13,7 @@ from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import parse_date, parse_int, parse_money
 from starmart.operators.clean import clean_sales
 from starmart.operators.merge import delivery_index
+from starmart.operators.segments import scaled, segmented
 from starmart.operators.stage import stage_aggregate
 from starmart.plans.reference_sql import (
     CLEANED_CTES,
@@ -24,12 +25,14 @@ from starmart.plans.reference_sql import (
     int_sql,
     money_sql,
 )
+from starmart.plans.reports import customer_purchase_summary
 from starmart.plans.star_jobs import latest_cleaned
 from starmart.sources.tables import CUSTOMERS, DELIVERY, SALES, read_latest, read_table, text_schema
 from starmart.sources.workspace import Scratch
 
 CUSTOMER_ARCHIVE, INVOICE_ARCHIVE = "customer_archive", "invoice_archive"
 PAIR_INVOICES = 10
+SEGMENTS = 5
 
 
 def with_archive(spark: SparkSession, folder: str, table: str, archive: str) -> DataFrame:
@@ -140,6 +143,20 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, m) A
 FROM b JOIN f USING (customerkey) JOIN s USING (cohort) GROUP BY cohort, m, cohort_size"""
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in ``SEGMENTS`` groups by recency, frequency and revenue; segment 1 buys for the most.
+
+    Invoices and revenue count by their logarithm, so a few large customers don't
+    take up the segments. Customers without a dated purchase are left out.
+    """
+    values = {"recency": F.col("days_since_last").cast("double"), "frequency": F.ln("invoices"),
+              "revenue": F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))}
+    customers = customer_purchase_summary(spark, folder).filter("last_date is not null").withColumns(values)
+    points = Scratch(spark, "segments").save(scaled(customers, list(values)), "points")
+    return segmented(points, list(values), SEGMENTS, F.col("amount")).select(
+        "customerkey", "segment", "days_since_last", "invoices", "amount")
+
+
 def customer_churn_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Customers that a delivery no longer holds, with what they bought in the year before it."""
     rows = with_archive(spark, folder, CUSTOMERS, CUSTOMER_ARCHIVE)
