@@ -70,7 +70,8 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     """
     found = [("email", *span) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) < 4 and int(p or 0) < 256 for p in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:

@@ -35,6 +35,10 @@ def test_long_runs_take_linear_time():
     assert pd.fixed_forms("1" * 100_000 + "@" * 1000 + "a" * 100_000 + "." * 1000 + "+1" * 50_000) == []
 
 
+def test_numbers_with_endless_zeros():
+    assert pd.fixed_forms("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
+
+
 def test_labels_spread_from_known_entities(spark):
     """Made-up people: e-mail addresses teach one label, whose values teach another."""
     rows = [(i, f"client no: u{i}@x.com; account = u{i}@x.com ok.") for i in range(4)]
