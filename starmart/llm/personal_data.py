@@ -1,18 +1,20 @@
-"""Personal data in texts: fixed forms, and identifiers that their labels give away.
+"""Personal data in texts: fixed forms, and identifiers that the words around them give away.
 
 E-mail addresses, IP addresses, card and phone numbers have forms that patterns
 and check digits tell. Other identifiers have no form of their own, but stand
-behind the same labels, as in ``client no: K-2041``. They are found by
-bootstrapping: known entities are the seeds; labels that mostly introduce known
-entities become trusted; what stands behind a trusted label becomes known, and
-raises other labels that introduce it. Spark scores this graph of labels and
-values over the whole corpus, and only small rows of labelled values are shuffled.
+among the same words, as in ``client no: K-2041`` or ``my account K-2041``. They
+are found by bootstrapping: known entities are the seeds; patterns of words that
+mostly surround known entities become trusted; what stands in a trusted pattern
+becomes known, and raises other patterns that it stands in. Each value has
+several patterns, from narrow to wide, and Spark scores them all over the whole
+corpus. Only hashes of patterns and values are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +24,17 @@ from starmart.llm.tables import read_table
 from starmart.sources.workspace import Scratch
 
 KINDS = ("email", "ip", "card", "phone")
-# Kind of the identifiers found by their labels.
+# Kind of the identifiers found by the words around them.
 LABELLED = "labelled"
-# Rounds of scoring, and what a label needs to be trusted: known values, and their share.
+# What a pattern needs to be trusted: known values, and their share.
 ROUNDS = 3
 KNOWN_VALUES = 3
 TRUSTED = 0.5
+# Values with a lower share of their places in trusted patterns, such as small numbers, tell nothing of other patterns.
+TELLING = 0.1
 SPAN = "struct<kind: string, start: int, end: int>"
-FOUND = f"spans array<{SPAN}>, labelled array<struct<label: string, value: string, known: boolean, start: int, end: int>>"
+FOUND = (f"spans array<{SPAN}>, labelled array<struct<patterns: array<string>, value: long, known: boolean, "
+         "numbered: boolean, start: int, end: int>>")
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,11 +42,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_LABEL_END = re.compile(r"[:=#]")
-_LABEL = re.compile(r"(?:[^\W\d_]+ )?[^\W\d_]+ ?$")
-_VALUE = re.compile(r"[ \t]*[\"'(]?([^\s\"'()<>,;]*[^\s\"'()<>,;.!?])")
+_SIGN = re.compile(r"[:=#]")
+_OPENING = re.compile(r"[ \t]*[\"'(]?")
+_VALUE = re.compile(r"[^\s\"'()<>,;]*[^\s\"'()<>,;.!?]")
+_NUMBERED = re.compile(r"(?<![^\s\"'()<>,;])[^\s\"'()<>,;0-9]*+[0-9][^\s\"'()<>,;]*+")
+_BEFORE = re.compile(r"(?:([^\W\d_]+)\s+)?([^\W\d_]+)[\s\"'(<]*$")
+_AFTER = re.compile(r"[\"')>]*\s+([^\W\d_]+)(?:\s+([^\W\d_]+))?")
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
-_LABEL_CHARS = 60
+_DIGIT = re.compile(r"[0-9]")
+_WORD_CHARS = 60
 _VALUE_CHARS = 200
 
 
@@ -85,20 +94,70 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, bool, int, int]]:
-    """(label, value, known, start, end) of what stands behind ``:``, ``=`` or ``#``.
+def value_keys(text: str, start: int, end: int) -> dict[int, int]:
+    """Hash of ``text[i:end]`` for ``start`` and each i behind a sign, in linear time.
 
-    A label is the one or two words before the sign, in lower case. A value is
-    known if a span of a fixed form begins with it; signs alone are no value.
+    Each hash covers the characters up to the next sign and the hash of what
+    follows, so equal values have equal hashes wherever they stand.
     """
-    starts = {start: end for _, start, end in spans}
+    keys, key, last = {}, b"", end
+    for at in [*(m.end() for m in _SIGN.finditer(text, start, end) if m.end() < end)][::-1] + [start]:
+        key = blake2b(text[at:last].encode("utf-8", "surrogatepass") + key, digest_size=8).digest()
+        keys[at], last = int.from_bytes(key, "little", signed=True), at
+    return keys
+
+
+def _patterns(text: str, start: int, end: int, sign: int | None, numbered: bool) -> list[str]:
+    """Patterns of the value at ``start``, behind the sign at ``sign`` if there is one."""
+    at = start if sign is None else sign
+    mark = "_" if sign is None else f"{text[sign]} _"
+    before = _BEFORE.search(text[max(0, at - _WORD_CHARS):at].lower())
+    after = _AFTER.match(text[end:end + _WORD_CHARS].lower()) if numbered else None
     out = []
-    for m in _LABEL_END.finditer(text):
-        label = _LABEL.search(text[max(0, m.start() - _LABEL_CHARS):m.start()])
-        value = _VALUE.match(text, m.end(), m.end() + _VALUE_CHARS) if label else None
-        if value and _LETTER_OR_DIGIT.search(value[1]):
-            known = starts.get(value.start(1), -1) >= value.end(1)
-            out.append((f"{label[0].strip().lower()} {m[0]}", value[1], known, value.start(1), value.end(1)))
+    if before:
+        out.append(f"{before[2]} {mark}")
+        if before[1]:
+            out.append(f"{before[1]} {before[2]} {mark}")
+        if after:
+            out.append(f"{before[2]} {mark} {after[1]}")
+    if after and after[2]:
+        out.append(f"_ {after[1]} {after[2]}")
+    return out
+
+
+def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[list[str], int, bool, bool, int, int]]:
+    """(patterns, hash, known, numbered, start, end) of values that may be identifiers.
+
+    These are the fixed forms, all that has a digit, and what stands behind a word
+    and ``:``, ``=`` or ``#``. Patterns are the one or two words before the value,
+    with the sign, the words on either side, and the two words after it, in lower
+    case. A value is known if a span of a fixed form begins with it, and is then
+    that whole span; signs alone are no value.
+    """
+    forms: dict[int, int] = {}
+    for _, start, end in spans:
+        forms[start] = max(end, forms.get(start, 0))
+    signs = {_OPENING.match(text, m.end()).end(): m.start() for m in _SIGN.finditer(text)}
+    out, covered, run_end, keys, last_sound, last_digit = [], 0, 0, {}, -1, -1
+    for start in sorted({*forms, *signs, *(m.start() for m in _NUMBERED.finditer(text))}):
+        if start < covered:
+            continue
+        if start >= run_end and (run := _VALUE.match(text, start, start + _VALUE_CHARS)):
+            run_end, keys = run.end(), value_keys(text, start, run.end())
+            last_sound, last_digit = (run_end - 1 - m.start() if (m := p.search(run[0][::-1])) else -1
+                                      for p in (_LETTER_OR_DIGIT, _DIGIT))
+        end, known = run_end, False
+        if start in forms and (start not in keys or forms[start] >= run_end):
+            end, known = forms[start], True
+            key = value_keys(text, start, end)[start]
+        elif start in keys and start <= last_sound:
+            key = keys[start]
+        else:
+            continue
+        covered = max(covered, forms.get(start, 0))
+        numbered = known or start <= last_digit
+        if patterns := _patterns(text, start, end, signs.get(start), numbered):
+            out.append((patterns, key, known, numbered, start, end))
     return out
 
 
@@ -107,59 +166,70 @@ def found_in(text: Column) -> Column:
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kinds = pa.struct([("spans", pa.list_(pa.struct(
-            [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))), ("labelled", pa.list_(pa.struct(
-                [("label", pa.string()), ("value", pa.string()), ("known", pa.bool_()),
-                 ("start", pa.int32()), ("end", pa.int32())])))])
+        span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
+        value = [("patterns", pa.list_(pa.string())), ("value", pa.int64()), ("known", pa.bool_()),
+                 ("numbered", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())]
+        kinds = pa.struct([("spans", pa.list_(pa.struct(span))), ("labelled", pa.list_(pa.struct(value)))])
         for texts in batches:
             rows = []
             for t in texts:
                 text = t.as_py() or ""
                 spans = fixed_forms(text)
                 rows.append({"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans], "labelled": [
-                    dict(zip(("label", "value", "known", "start", "end"), v)) for v in labelled_values(text, spans)]})
+                    dict(zip(("patterns", "value", "known", "numbered", "start", "end"), v))
+                    for v in labelled_values(text, spans)]})
             yield pa.array(rows, kinds)
 
     return find(text)
 
 
-def trusted_labels(labelled: DataFrame) -> DataFrame:
-    """(label, score) of labels that mostly introduce known values.
+def trusted_patterns(values: DataFrame) -> DataFrame:
+    """(pattern) of the hashes of patterns that mostly surround known values.
 
-    ``labelled`` has label, value and known, repeats allowed. A value's score is 1 if
-    it has a fixed form, else the chance that one of its labels is right; a
-    label's is the mean over its different values.
+    ``values`` has the columns of ``FOUND``'s labelled, repeats allowed. A value is
+    known if it has a fixed form or stands in a trusted pattern; a pattern is
+    trusted for the share of known ones among its different values. This goes on
+    for ``ROUNDS`` rounds at most.
     """
-    scratch = Scratch(labelled.sparkSession, "labels")
-    links = scratch.save(labelled.groupBy("label", "value").agg(F.max("known").alias("known")), "links")
-    scores = links.groupBy("label").agg(F.avg(F.col("known").cast("double")).alias("score"),
-                                        F.sum(F.col("known").cast("long")).alias("values"))
-    for _ in range(ROUNDS - 1):
-        trusted = scores.filter((F.col("values") >= KNOWN_VALUES) & (F.col("score") >= TRUSTED))
-        doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.coalesce("score", F.lit(0.0))))))
-        values = (links.join(trusted, "label", "left").groupBy("value")
-                  .agg(F.when(F.max("known"), 1.0).otherwise(1 - doubt).alias("value_score")))
-        scores = (links.join(values, "value").groupBy("label")
-                  .agg(F.avg("value_score").alias("score"),
-                       F.sum((F.col("value_score") >= TRUSTED).cast("long")).alias("values")))
-    return scores.filter((F.col("values") >= KNOWN_VALUES) & (F.col("score") >= TRUSTED)).select("label", "score")
+    scratch = Scratch(values.sparkSession, "patterns")
+    links = (values.select("value", F.xxhash64("patterns").alias("place"), F.explode("patterns").alias("words"))
+             .select("value", "place", F.xxhash64("words").alias("pattern")))
+    forms = scratch.save(values.filter("known").select("value").distinct(), "forms")
+    known, trusted = forms, forms.select(F.col("value").alias("pattern")).limit(0)
+    for step in range(ROUNDS):
+        support = (links.join(known, "value").groupBy("pattern").agg(F.count_distinct("value").alias("known"))
+                   .filter(F.col("known") >= KNOWN_VALUES).join(trusted, "pattern", "left_anti"))
+        fresh = scratch.save(
+            links.join(support, "pattern").groupBy("pattern", "known").agg(F.count_distinct("value").alias("values"))
+            .filter(F.col("known") >= TRUSTED * F.col("values")).select("pattern"), f"fresh{step}")
+        if fresh.isEmpty():
+            return trusted
+        trusted = scratch.save(trusted.union(fresh), f"trusted{step}")
+        reached = (links.join(trusted, "pattern").groupBy("value")
+                   .agg(F.count_distinct("place").alias("trusted_places")))
+        telling = (links.join(reached, "value").groupBy("value", "trusted_places")
+                   .agg(F.count_distinct("place").alias("places"))
+                   .filter(F.col("trusted_places") >= TELLING * F.col("places")).select("value"))
+        known = scratch.save(forms.union(telling).distinct(), f"known{step}")
+    return trusted
 
 
 def labelled_spans(found: DataFrame) -> DataFrame:
-    """(text_key, extra): for texts with identifiers behind trusted labels, their spans.
+    """(text_key, extra): for texts with identifiers in trusted patterns, their spans.
 
     ``found`` has text_key, a hash of the text, and the column labelled of ``FOUND``.
     Only values with a digit count.
     """
     rows = found.select("text_key", F.explode("labelled").alias("v")).select("text_key", "v.*")
-    fresh = rows.filter(~F.col("known") & F.col("value").rlike("[0-9]"))
-    return (fresh.join(trusted_labels(rows), "label")
+    fresh = (rows.filter("numbered and not known").select("text_key", "start", "end", F.explode("patterns").alias("words"))
+             .withColumn("pattern", F.xxhash64("words")))
+    return (fresh.join(trusted_patterns(rows), "pattern")
             .groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(
                 F.lit(LABELLED).alias("kind"), "start", "end"))).alias("extra")))
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(``id_column``, spans, extra) of every row: fixed forms, and identifiers behind labels.
+    """(``id_column``, spans, extra) of every row: fixed forms, and identifiers in trusted patterns.
 
     Both are arrays of (kind, start, end) in code points, end exclusive. NULL and
     empty texts have none; repeated rows are searched each for itself.

@@ -51,3 +51,14 @@ def test_labels_spread_from_known_entities(spark):
     assert texts[10] == "account = [LABELLED] and size: 12" and texts[11] is None and texts[12] == ""
     assert pd.redact_documents(docs).count() == docs.count()
     assert pd.find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_prose_teaches_patterns_for_identifiers_in_prose(spark):
+    """Made-up people: addresses in running text teach the words around them, whatever stands further off."""
+    words = ["my", "the", "her", "his", "our"]
+    rows = [(i, f"Note {w} account u{i}@x.com today") for i, w in enumerate(words)]
+    rows += [(10, "Also their account K-2041, opened in 2019"), (11, "in 2020 and in 2021")]
+    rows += [(20 + i, f"{w} token = u{i}@x.com") for i, w in enumerate(words[:3])] + [(30, "a token = \"T9\"")]
+    texts = {r.doc_id: r.text for r in pd.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[10] == "Also their account [LABELLED], opened in 2019" and texts[11] == "in 2020 and in 2021"
+    assert texts[30] == "a token = \"[LABELLED]\""
