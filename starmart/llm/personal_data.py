@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,6 @@ KINDS = ("email", "ip", "card", "phone")
 # Kind of the identifiers found by the words around them.
 LABELLED = "labelled"
 # What a pattern needs to be trusted: known values, and their share.
-ROUNDS = 3
 KNOWN_VALUES = 3
 TRUSTED = 0.5
 # Values with a lower share of their places in trusted patterns, such as small numbers, tell nothing of other patterns.
@@ -189,14 +189,14 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
     ``values`` has the columns of ``FOUND``'s labelled, repeats allowed. A value is
     known if it has a fixed form or stands in a trusted pattern; a pattern is
     trusted for the share of known ones among its different values. This goes on
-    for ``ROUNDS`` rounds at most.
+    until no further pattern becomes trusted.
     """
     scratch = Scratch(values.sparkSession, "patterns")
     links = (values.select("value", F.xxhash64("patterns").alias("place"), F.explode("patterns").alias("words"))
              .select("value", "place", F.xxhash64("words").alias("pattern")))
     forms = scratch.save(values.filter("known").select("value").distinct(), "forms")
     known, trusted = forms, forms.select(F.col("value").alias("pattern")).limit(0)
-    for step in range(ROUNDS):
+    for step in count():
         support = (links.join(known, "value").groupBy("pattern").agg(F.count_distinct("value").alias("known"))
                    .filter(F.col("known") >= KNOWN_VALUES).join(trusted, "pattern", "left_anti"))
         fresh = scratch.save(
@@ -211,7 +211,6 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
                    .agg(F.count_distinct("place").alias("places"))
                    .filter(F.col("trusted_places") >= TELLING * F.col("places")).select("value"))
         known = scratch.save(forms.union(telling).distinct(), f"known{step}")
-    return trusted
 
 
 def labelled_spans(found: DataFrame) -> DataFrame:

@@ -62,3 +62,14 @@ def test_prose_teaches_patterns_for_identifiers_in_prose(spark):
     texts = {r.doc_id: r.text for r in pd.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert texts[10] == "Also their account [LABELLED], opened in 2019" and texts[11] == "in 2020 and in 2021"
     assert texts[30] == "a token = \"[LABELLED]\""
+
+
+def test_trust_spreads_over_any_number_of_steps(spark):
+    """Made-up identifiers: each label shares its values with the next one only."""
+    names = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta"]
+    rows = [(f"{names[0]}: u{i}@x.com",) for i in range(4)]
+    for step, (a, b) in enumerate(zip(names, names[1:])):
+        rows += [(f"{name}: K{step}{i}",) for i in range(3) for name in (a, b)]
+    rows += [("eta: Z99",), ("theta: Z98",)]
+    texts = {r.text for r in pd.redact_documents(spark.createDataFrame(rows, "text string")).collect()}
+    assert texts == {"alpha: [EMAIL]", "theta: Z98", *(f"{n}: [LABELLED]" for n in names)}
