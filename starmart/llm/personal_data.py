@@ -50,8 +50,8 @@ _BEFORE = re.compile(r"(?:([^\W\d_]+)\s+)?([^\W\d_]+)[\s\"'(<]*$")
 _AFTER = re.compile(r"[\"')>]*\s+([^\W\d_]+)(?:\s+([^\W\d_]+))?")
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 _DIGIT = re.compile(r"[0-9]")
+# How far from a value its words are looked for; the value itself may have any length.
 _WORD_CHARS = 60
-_VALUE_CHARS = 200
 
 
 def passes_luhn(digits: str) -> bool:
@@ -142,7 +142,7 @@ def labelled_values(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[
     for start in sorted({*forms, *signs, *(m.start() for m in _NUMBERED.finditer(text))}):
         if start < covered:
             continue
-        if start >= run_end and (run := _VALUE.match(text, start, start + _VALUE_CHARS)):
+        if start >= run_end and (run := _VALUE.match(text, start)):
             run_end, keys = run.end(), value_keys(text, start, run.end())
             last_sound, last_digit = (run_end - 1 - m.start() if (m := p.search(run[0][::-1])) else -1
                                       for p in (_LETTER_OR_DIGIT, _DIGIT))

@@ -73,3 +73,16 @@ def test_trust_spreads_over_any_number_of_steps(spark):
     rows += [("eta: Z99",), ("theta: Z98",)]
     texts = {r.text for r in pd.redact_documents(spark.createDataFrame(rows, "text string")).collect()}
     assert texts == {"alpha: [EMAIL]", "theta: Z98", *(f"{n}: [LABELLED]" for n in names)}
+
+
+def test_long_values_are_removed_whole(spark):
+    """Made-up tokens, equal but for their last character."""
+    rows = [(f"token: u{i}@x.com",) for i in range(4)] + [(f"token: {'a1.b-' * 200}{i} end",) for i in range(2)]
+    texts = {r.text for r in pd.redact_documents(spark.createDataFrame(rows, "text string")).collect()}
+    assert texts == {"token: [EMAIL]", "token: [LABELLED] end"}
+
+
+def test_values_take_linear_time_and_equal_ones_have_equal_hashes():
+    assert len(pd.labelled_values("a:" * 100_000 + "b1", [])) == 100_000
+    inner, outer = pd.labelled_values("x:y:b=7", []), pd.labelled_values("z: b=7", [])
+    assert {v[1] for v in outer} <= {v[1] for v in inner}
