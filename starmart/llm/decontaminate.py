@@ -1,20 +1,22 @@
 """Finding benchmark items in documents, small edits included.
 
 An item may occur with up to ``ERROR_RATE`` of its characters edited, or
-``LEAST_ERRORS`` of them if that is more. Cut into one
-piece more than it may have errors, it must keep at least one piece unchanged.
+``LEAST_ERRORS`` of them if that is more. Short items may have fewer, the shortest
+none, and the word ends around them count as characters. Cut into one
+piece more than it may have errors, an item must keep at least one piece unchanged.
 One automaton finds all pieces of all items in a text; around each hit,
 bit-parallel dynamic programming gives the edit distance of the whole item.
 
 Texts and items are compared in lower case, with each run of other characters
-than letters and digits read as one space. Every document is read once, without a
-shuffle.
+than letters and digits read as one space. Short items with many such
+characters, as formulas have, are compared with them. Every document is read once,
+without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,20 +26,33 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import read_table
 
 ERROR_RATE = 0.05
-# Edits that even a short item may have: about one changed word.
+# Edits that an item of ``SHORT_ITEM`` characters or more may have in any case: about one changed word.
 LEAST_ERRORS = 6
-# Shorter items, in compared characters, are common phrases rather than test material.
-SHORTEST_ITEM = 40
+# Below so many compared characters, the edits shrink with the length, down to none.
+SHORT_ITEM = 40
 # Items that a worker searches for at once; more take further passes over each text.
 ITEMS_AT_ONCE = 20_000
 MATCHES = "array<struct<item_id: long, distance: int>>"
 _OTHER = re.compile(r"[\W_]+")
+_SIGN = re.compile(r"([^\w\s]|_)")
 
 
 def compared(text: str | None) -> str:
     return _OTHER.sub(" ", (text or "").lower()).strip()
 
 
+def compared_with_signs(text: str | None) -> str:
+    """The text in lower case, with one space between words and signs."""
+    return " ".join(_SIGN.sub(r" \1 ", (text or "").lower()).split())
+
+
+def error_budget(size: int) -> int:
+    """Edits that an item of so many characters may have; its pieces never get shorter than those of ``SHORT_ITEM``."""
+    if size >= SHORT_ITEM:
+        return max(LEAST_ERRORS, int(size * ERROR_RATE))
+    return max(0, size * (LEAST_ERRORS + 1) // SHORT_ITEM - 1)
+
+
 @dataclass(frozen=True)
 class Item:
     """An item's compared text, its error budget, and for each character the places that hold it."""
@@ -75,32 +90,44 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, str]]):
         import ahocorasick
 
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[Callable[[str | None], str], dict[str, list[tuple[int, int]]]] = {}
         self.items = []
-        for key, text in items:
-            text = compared(text)
-            if len(text) < SHORTEST_ITEM:
-                continue
-            budget = max(LEAST_ERRORS, int(len(text) * ERROR_RATE))
+        for key, raw in items:
+            form, text = compared, compared(raw)
+            if len(text) < SHORT_ITEM:
+                if 3 * len(text.replace(" ", "")) <= 2 * len("".join((raw or "").split())):
+                    form, text = compared_with_signs, compared_with_signs(raw)
+                if not text:
+                    continue
+            budget = error_budget(len(text))
+            if len(text) < SHORT_ITEM:
+                text = f" {text} "
             places: dict[str, int] = {}
             for i, char in enumerate(text):
                 places[char] = places.get(char, 0) | 1 << i
             edges = [round(i * len(text) / (budget + 1)) for i in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
-                pieces.setdefault(text[a:b], []).append((len(self.items), b))
+                pieces.setdefault(form, {}).setdefault(text[a:b], []).append((len(self.items), b))
             self.items.append(Item(key, text, budget, places))
-        self.pieces = ahocorasick.Automaton()
-        for piece, where in pieces.items():
-            self.pieces.add_word(piece, where)
-        if pieces:
-            self.pieces.make_automaton()
+        self.searches = []
+        for form, found in pieces.items():
+            automaton = ahocorasick.Automaton()
+            for piece, where in found.items():
+                automaton.add_word(piece, where)
+            automaton.make_automaton()
+            self.searches.append((form, automaton))
 
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """(item id, distance) of each item in the text, by item id."""
-        text = compared(text)
         found: dict[int, int] = {}
+        for form, automaton in self.searches if text else ():
+            self._find(f" {form(text)} ", automaton, found)
+        return sorted((self.items[n].key, d) for n, d in found.items())
+
+    def _find(self, text: str, pieces, found: dict[int, int]) -> None:
+        """Add the items that have their ``pieces`` in the text to ``found``, by place, with their distances."""
         checked: set[tuple[int, int]] = set()
-        for last, where in self.pieces.iter(text) if self.items and text else ():
+        for last, where in pieces.iter(text):
             for n, end in where:
                 item = self.items[n]
                 start = last + 1 - end  # where the item starts if nothing before the piece is edited
@@ -111,13 +138,12 @@ class ItemFinder:
                 distance = 0 if item.text in window else edit_distance(item, window)
                 if distance <= item.budget:
                     found[n] = min(distance, found.get(n, distance))
-        return sorted((self.items[n].key, d) for n, d in found.items())
 
 
 def items_in(text: Column, items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Column:
     """Array of the ``items`` that each text holds, with their edit distances.
 
-    NULL and empty texts hold none. NULL and very short items are never found; a
+    NULL and empty texts hold none. NULL and blank items are never found; a
     repeated item is reported as often as it is given.
     """
     spark = items.sparkSession

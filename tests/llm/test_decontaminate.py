@@ -38,3 +38,18 @@ def test_finds_edited_items_and_leaves_others(spark, monkeypatch):
         got = {r.doc_id: [tuple(m) for m in r.m] for r in docs.select("doc_id", found.alias("m")).collect()}
         assert got == {1: [(9, 0)], 2: [(9, 0)], 3: [(9, 5)], 4: [], 5: [], 6: [], 7: [], None: [(9, 0)]}
     assert all(r.m == [] for r in docs.select(decontaminate.items_in(F.col("text"), items.limit(0)).alias("m")).collect())
+
+
+def test_short_items_and_formulas():
+    items = [(1, "Who was Ada?"), (2, "ox"), (3, "3 + 4 = ?"), (4, "∀ → ∃"), (5, " "), (6, None),
+             (7, "Name the largest moon of Saturn."), (8, "a+b")]
+    finder = decontaminate.ItemFinder(items)
+    cases = {"So: who was ADA": [(1, 0)], "An ox.": [(2, 0)], "A box, oxen": [], "(3+4=?)": [(3, 0)], "3, 4": [],
+             "13+4=?": [], "a, b": [], "(a + b)": [(8, 0)], "x ∀→∃.": [(4, 0)], "name the largest moons of saturn": [(7, 1)],
+             "name the oldest town of saturn": [], "": [], "?": []}
+    assert {text: finder.find(text) for text in cases} == cases
+
+
+def test_error_budget_grows_with_the_length():
+    budgets = [decontaminate.error_budget(n) for n in range(1, 400)]
+    assert budgets == sorted(budgets) and budgets[0] == 0 and budgets[38:40] == [5, 6] and budgets[-1] > 6
