@@ -4,7 +4,8 @@ A text becomes a vector of its letter trigrams (word ends included), weighted by
 frequency and rarity and brought to length one. Spherical k-means gives each
 language several centroids, since one language has several kinds of text. A text
 takes the language of the centroid with the highest cosine; it is rejected if
-it lies much farther from that centroid than any text that its language was learned from.
+it lies much farther from that centroid than nearly all texts that its language was
+learned from. The few left out may be wrongly labelled, and get no centroid of their own.
 
 The model is fitted on a bounded sample of labelled texts, the same for every
 run; a few hundred texts per language fix the trigram statistics. Prediction
@@ -29,7 +30,9 @@ BUCKETS = 8192
 CENTROIDS_PER_LANGUAGE = 4
 # Labelled texts per language that the model is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 300
-# A text is rejected below this share of the lowest closeness that its language was learned from.
+# Share of a language's labelled texts that may be in another language.
+WRONG_LABELS = 0.05
+# A text is rejected below this share of the lowest closeness that its language was learned from, wrong labels aside.
 REACH = 0.4
 # Different trigrams from which on a text can come as close as any other.
 FULL_TRIGRAMS = 400
@@ -120,12 +123,14 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
     for lang, found in counts.items():
         rows = unit_rows(np.log1p(found) * rarity)
         centres = _cluster(rows, CENTROIDS_PER_LANGUAGE)
+        members = np.bincount((rows @ centres.T).argmax(axis=1), minlength=len(centres))
+        centres = centres[members > WRONG_LABELS * len(rows)]
         cosines = rows @ centres.T
         close = closeness(cosines.max(axis=1), found)
         for centre in centres:
             centroids.append(centre)
             languages.append(lang)
-            floors.append(REACH * float(close.min()))
+            floors.append(REACH * float(np.quantile(close, WRONG_LABELS, method="lower")))
     return LanguageModel(rarity, np.array(centroids, np.float32), languages, np.array(floors))
 
 

@@ -33,3 +33,18 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.fit_on(docs)
     assert model.predict(["some text"]) == [("und", 0.0, True)]
+
+
+def test_wrong_labels_do_not_let_an_unknown_language_in(spark):
+    """One language is left out of the training texts, but for a few deliberately wrong labels."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").filter("lang is not null and text is not null")
+    texts = {}
+    for r in docs.orderBy(F.xxhash64("doc_id")).collect():
+        texts.setdefault(r.lang, []).append(r.text)
+    japanese = [f"日本語の文章です。今日は天気がいいので散歩に行きます{c}" for c in "あいうえお"]
+    for at in (0, 20):  # among the texts that the centroids start from, and further on
+        samples = {lang: own[:at] + japanese[:1] + own[at:100] for lang, own in texts.items()}
+        model = language_id.fit(samples)
+        assert all(rejected for _, _, rejected in model.predict(japanese))
+        known = [p for own in texts.values() for p in model.predict(own[:100])]
+        assert sum(rejected for _, _, rejected in known) <= 0.01 * len(known)
