@@ -8,10 +8,10 @@
    whose sketches differ too much for the wanted similarity are left out.
 4. The full sets of the pairs that remain decide.
 
-Groups of thousands of near copies would give millions of pairs, so this takes two passes. In
-the first, a member of a large bucket is only paired with its nearest one and with the
-middle one, whose sketch is nearest to most. The second takes all pairs left in buckets
-between sets that no chain of links connects yet.
+Groups of thousands of near copies would give millions of pairs, so large buckets take two
+passes. In the first, a member is only paired with its nearest one and with the middle
+one, whose sketch is nearest to most. Where that leaves sets apart that chains of close
+sketches connect, their full sets meet in one place, and only the links found there go on.
 
 Only step 2 can miss a pair: at the wanted similarity of 0.85 less than one in ten million,
 and step 3 about one in a million.
@@ -41,6 +41,8 @@ SKETCH_BITS = 1024
 # Buckets up to this size give all their pairs at once; above BLOCK_ROWS they are cut into blocks.
 SMALL_BUCKET = 12
 BLOCK_ROWS = 20_000
+# Shingles of the full sets that meet in one block.
+BLOCK_SHINGLES = 4_000_000
 _CACHED_WORDS = 500_000
 _SHINGLES_AT_ONCE = 2048
 _ROWS_AT_ONCE = 1 << 16
@@ -174,145 +176,171 @@ def similar(a: Column, b: Column, similarity: int = SIMILARITY) -> Column:
 
 
 class Buckets:
-    """Sets in buckets, by ``cell``, with what tells which pairs may be similar enough."""
+    """Sets in cells, and which of them may be similar enough."""
 
-    def __init__(self, rows: dict[str, np.ndarray], similarity: int):
-        self.cell, self.node, self.n, self.group, self.block = (rows[c] for c in ("cell", "node", "n", "group", "block"))
-        self.sketch, self.similarity, self.most = rows["sketch"], similarity, most_odd_bits(similarity)
+    def __init__(self, cell: np.ndarray, node: np.ndarray, n: np.ndarray, sketch: np.ndarray, similarity: int):
+        self.node, self.n, self.sketch = node, n, sketch
+        self.similarity, self.most = similarity, most_odd_bits(similarity)
+        edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
+        self.cell, self.small = cell, np.repeat(np.diff(edges) <= SMALL_BUCKET, np.diff(edges))
+        self.large = [np.arange(a, b) for a, b in zip(edges, edges[1:]) if b - a > SMALL_BUCKET]
 
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Odd bits between the sketches at places a and b, one above the most where something else rules a pair out."""
-        out = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=-1, dtype=np.int64)
+        """Odd bits between the sketches at places a and b; sizes that rule a pair out count as one above the most."""
+        bits = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=-1, dtype=np.int64)
         small, large = np.minimum(self.n[a], self.n[b]), np.maximum(self.n[a], self.n[b])
-        ruled_out = (self.group[a] == self.group[b]) | (100 * small < self.similarity * large)
-        return np.where(ruled_out, self.most + 1, np.minimum(out, self.most + 1))
-
-    def in_small(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All close pairs in cells of at most ``most`` rows."""
-        edges = np.flatnonzero(np.r_[True, self.cell[1:] != self.cell[:-1], True])
-        small = np.repeat(np.diff(edges) <= most, np.diff(edges))
-        for step in range(1, most):
-            a = np.flatnonzero((self.cell[step:] == self.cell[:-step]) & small[step:])
+        return np.where(100 * small < self.similarity * large, self.most + 1, bits)
+
+    def pairs_of_small(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All close pairs in small cells."""
+        for step in range(1, SMALL_BUCKET):
+            a = np.flatnonzero((self.cell[step:] == self.cell[:-step]) & self.small[step:])
             a = a[self.apart(a, a + step) <= self.most]
             yield a, a + step
 
-    def large(self, most: int) -> list[np.ndarray]:
-        edges = np.flatnonzero(np.r_[True, self.cell[1:] != self.cell[:-1], True])
-        return [np.arange(a, b) for a, b in zip(edges, edges[1:]) if b - a > most]
-
-    def near_one(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each row of a cell with its nearest and with the middle one, if these are close."""
-        ones = sum(np.unpackbits(self.sketch[r].view(np.uint8), axis=-1).astype(np.int64) for r in rows)
+        ones = sum(np.unpackbits(self.sketch[r].view(np.uint8)).astype(np.int64) for r in rows)
         usual = np.packbits(2 * ones > len(rows)).view(np.uint64)
-        middle = rows[np.bitwise_count(self.sketch[rows] ^ usual).sum(axis=-1, dtype=np.int64).argmin()]
+        middle = rows[np.bitwise_count(self.sketch[rows] ^ usual).sum(axis=1, dtype=np.int64).argmin()]
         for part in np.array_split(rows, 1 + len(rows) ** 2 // _ROWS_AT_ONCE):
             if len(part):
                 bits = self.apart(part[:, None], rows[None])
-                nearest = bits.argmin(axis=1)
-                close = bits[np.arange(len(part)), nearest] <= self.most
-                yield part[close], rows[nearest[close]]
-                close = self.apart(part, np.full(len(part), middle)) <= self.most
-                yield part[close], np.full(int(close.sum()), middle)
-
-    def between_groups(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All close pairs of a cell whose groups differ; those of the largest group with each other are never looked at."""
-        groups, own, sizes = np.unique(self.group[rows], return_inverse=True, return_counts=True)
-        main = own == sizes.argmax()
-        others, every = rows[~main], np.concatenate([rows[~main], rows[main]])
-        blocks = len(np.unique(self.block[rows])) > 1
-        for part in np.array_split(np.arange(len(others)), 1 + len(others) * len(rows) // _ROWS_AT_ONCE):
-            if len(part):
-                close = self.apart(others[part][:, None], every[None]) <= self.most
-                close &= part[:, None] < np.arange(len(every))
-                if blocks:
-                    close &= self.block[others[part]][:, None] != self.block[every]
-                a, b = np.nonzero(close)
-                yield others[part[a]], every[b]
-
-
-def _pairs(cells: DataFrame, similarity: int, first: bool) -> DataFrame:
-    """(a, b): different close pairs in the ``cells`` (cell, node, n, sketch, group, block)."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["cell", "node", "n", "group", "block"]
-
-        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            if not table.num_rows:
-                return
-            rows = {c: table[c].to_numpy() for c in names}
-            rows["sketch"] = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
-            buckets = Buckets(rows, similarity)
-            # In the first pass small cells give all their pairs, and nothing of them is left for the second.
-            for a, b in buckets.in_small(SMALL_BUCKET) if first else ():
-                yield pair(buckets, a, b)
-            for cell in buckets.large(SMALL_BUCKET):
-                for a, b in buckets.near_one(cell) if first else buckets.between_groups(cell):
-                    yield pair(buckets, a, b)
-
-        def pair(buckets: Buckets, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            a, b = buckets.node[a], buckets.node[b]
-            return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
+                bits[part[:, None] == rows] = self.most + 1
+                best = bits.argmin(axis=1)
+                close = bits[np.arange(len(part)), best] <= self.most
+                yield part[close], rows[best[close]]
+                part = part[(part != middle) & (self.apart(part, np.array([middle])) <= self.most)]
+                yield part, np.full(len(part), middle)
+
+    def chains(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each row of a cell with the first one that chains of close rows reach."""
+        while len(rows):
+            first, todo, rows = rows[0], [rows[0]], rows[1:]
+            while todo and len(rows):
+                close = self.apart(np.array([todo.pop()]), rows) <= self.most
+                found, rows = rows[close], rows[~close]
+                todo += found.tolist()
+                yield found, np.full(len(found), first)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of whole cells with about ``rows`` rows at least, from batches in the order of ``cell``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= _ROWS_AT_ONCE and held[0]["cell"][0] != batch["cell"][-1]:
+            if sum(b.num_rows for b in held) >= rows and held[0]["cell"][0] != batch["cell"][-1]:
                 table = pa.Table.from_batches(held)
                 cell = table["cell"].to_numpy()
                 whole = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on
-                yield from found(table.slice(0, whole))
+                yield table.slice(0, whole)
                 held = table.slice(whole).to_batches()
-        if held:
-            yield from found(pa.Table.from_batches(held))
-
-    rows = cells.select("cell", "node", "n", "group", "block", "sketch").repartition("cell").sortWithinPartitions("cell", "node")
-    return rows.mapInArrow(search, "a long, b long").distinct()
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, size, node, n, sketch): every set in each bucket that it shares with another one."""
+def close_pairs(sets: DataFrame, similarity: int) -> DataFrame:
+    """(a, b, chain): pairs of ``sets`` to confirm, and ``chain`` links between members of large buckets that may have more."""
     keyed = sets.select("node", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return keyed.join(shared, "bucket").join(sets.select("node", "n", "sketch"), "node")
-
-
-def _cells(buckets: DataFrame, first: bool) -> DataFrame:
-    """Buckets as cells of bounded size: a large one has a cell for each two of its blocks, in the first pass for each block.
+    # A large bucket has a cell for each two of its blocks.
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    block = F.pmod(F.xxhash64("node", "bucket"), blocks)
+    cells = (keyed.join(shared, "bucket")
+             .select("node", "bucket", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+             .select("node", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+             .join(sets.select("node", "n", "sketch"), "node"))
 
-    Blocks differ from bucket to bucket, so sets of different blocks meet in other buckets.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches, _ROWS_AT_ONCE):
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+            buckets = Buckets(*(table[c].to_numpy() for c in ("cell", "node", "n")), sketches, similarity)
+            found = [(buckets.pairs_of_small(), False)]
+            for rows in buckets.large:
+                found += [(buckets.nearest(rows), False), (buckets.chains(rows), True)]
+            for pairs, chain in found:
+                for a, b in pairs:
+                    a, b = buckets.node[a], buckets.node[b]
+                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
+                                           pa.array(np.full(len(a), chain))], ["a", "b", "chain"])
+
+    return (cells.select("cell", "node", "n", "sketch").repartition("cell").sortWithinPartitions("cell", "node")
+            .mapInArrow(search, "a long, b long, chain boolean").distinct())
+
+
+def links_between_groups(node: np.ndarray, group: np.ndarray, main: np.ndarray, own: np.ndarray,
+                         sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
+    """Links that join the groups of a cell, by its full sets.
+
+    Sets outside the ``main`` group are compared with those in it, and with each other in the cell that they ``own``.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    rows = buckets.withColumn("block", F.pmod(F.xxhash64("node", "bucket"), blocks))
-    others = F.array("block") if first else F.sequence(F.lit(0).cast("long"), blocks - 1)
-    return rows.withColumn("other", F.explode(others)).withColumn(
-        "cell", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    held, group, links = np.zeros(len(shingle), bool), group.copy(), []
+    for a in np.flatnonzero(~main):
+        mine = shingle[starts[a]:starts[a] + sizes[a]]
+        held[mine] = True
+        shared = np.add.reduceat(held[shingle], starts, dtype=np.int64)
+        held[mine] = False
+        alike = (100 * shared >= similarity * (sizes + sizes[a] - shared)) & (main | own[a])
+        while (other := np.flatnonzero(alike & (group != group[a]))).size:
+            links.append((int(node[a]), int(node[other[0]])))
+            group[group == group[other[0]]] = group[a]
+    return links
+
+
+def remaining_links(chains: DataFrame, links: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
+    """(a, b): links between sets that ``chains`` connect, but ``links`` don't yet."""
+    places = connected_components(chains).withColumnRenamed("component", "place")
+    groups = connected_components(links).withColumnRenamed("component", "group")
+    rows = places.join(groups, "node", "left").join(full, "node").select(
+        "node", "place", F.coalesce("group", "node").alias("group"), "shingles")
+    shares = rows.groupBy("place", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("shingles") / 8).alias("shingles"))
+    mixed = shares.groupBy("place").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups"),
+                                        F.ceil(F.sum("shingles") / BLOCK_SHINGLES).alias("blocks")).filter("groups > 1")
+    # The main group is dealt to blocks, all others go to each block.
+    cells = (rows.join(checked_broadcast(mixed), "place").withColumn("main", F.col("group") == F.col("main"))
+             .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("at", F.explode(F.when(F.col("main"), F.array("block")).otherwise(
+                 F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+             .select(F.xxhash64("place", "at").alias("cell"), "node", "group", "main", (F.col("at") == F.col("block")).alias("own"),
+                     "shingles"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches, 1):
+            cell = table["cell"].to_numpy()
+            edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
+            found = []
+            for a, b in zip(edges, edges[1:]):
+                part = table.slice(a, b - a)
+                sets = [np.frombuffer(s, np.uint64) for s in part["shingles"].to_pylist()]
+                found += links_between_groups(*(part[c].to_numpy() for c in ("node", "group", "main", "own")), sets, similarity)
+            yield pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(compare, "a long, b long")
 
 
 def linked_sets(documents: DataFrame, sets: DataFrame, id_column: str, text_column: str, shingle_words: int,
                 similarity: int, scratch: Scratch) -> DataFrame:
     """(node, component) of the ``sets`` (node, first, key, n, bands, sketch) that are linked with another one."""
-    buckets = scratch.save(_buckets(sets), "buckets")
-    near = scratch.save(_pairs(_cells(buckets, True).withColumn("group", F.col("node")), similarity, True), "near")
-    # Whoever has a close partner at all has one in the first pass, so these sets are enough for both.
-    needed = checked_broadcast(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    near = scratch.save(close_pairs(sets, similarity), "near")
+    pairs = near.filter("not chain").select("a", "b")
+    # Whoever has a close partner at all is in a pair, so these sets are enough for all later steps.
+    needed = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                                .join(sets.select("node", "first", "key"), "node").withColumnRenamed("key", "of"))
     full = scratch.save(
         documents.join(needed, F.col(f"`{id_column}`").eqNullSafe(F.col("first")))
         .select("node", "of", shingles_of(F.col(f"`{text_column}`"), shingle_words).alias("s"))
         .filter("s.key = of").select("node", "s.shingles").dropDuplicates(["node"]), "full")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        with_b = skew_aware_join(pairs, full.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        both = skew_aware_join(with_b, full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a",
-                               salt_columns=["b"])
-        return both.filter(similar(F.col("x"), F.col("y"), similarity)).select("a", "b")
-
-    links = scratch.save(confirmed(near), "links")
-    groups = connected_components(links)
-    grouped = buckets.filter(F.col("size") > SMALL_BUCKET).join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node"))
-    left = scratch.save(_pairs(_cells(grouped, False), similarity, False).join(near, ["a", "b"], "left_anti"), "left")
-    return connected_components(links.union(confirmed(left)))
+    with_b = skew_aware_join(pairs, full.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    both = skew_aware_join(with_b, full.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a",
+                           salt_columns=["b"])
+    links = scratch.save(both.filter(similar(F.col("x"), F.col("y"), similarity)).select("a", "b"), "links")
+    left = scratch.save(remaining_links(near.filter("chain"), links, full, similarity), "left")
+    return connected_components(links.union(left))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

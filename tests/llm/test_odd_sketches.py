@@ -57,10 +57,10 @@ def made_up_texts():
     return [*texts, None, "", " \n", "one", "ONE", "one two", "one  two", texts[2].upper(), "Éa b c", "éa b c", " ".join(words * 20)]
 
 
-@pytest.mark.parametrize("small, block", [(12, 20_000), (2, 20_000), (3, 25)])
-def test_against_all_pairs(spark, monkeypatch, small, block):
-    monkeypatch.setattr(odd_sketches, "SMALL_BUCKET", small)
+@pytest.mark.parametrize("block, shingles", [(20_000, 4_000_000), (20_000, 3000), (25, 4_000_000)])
+def test_against_all_pairs(spark, monkeypatch, block, shingles):
     monkeypatch.setattr(odd_sketches, "BLOCK_ROWS", block)
+    monkeypatch.setattr(odd_sketches, "BLOCK_SHINGLES", shingles)
     rows = [(1000 - i, t) for i, t in enumerate(made_up_texts())]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, key string").repartition(5)
     got = {r[0]: tuple(r[1:]) for r in odd_sketches.near_duplicates(docs).collect()}

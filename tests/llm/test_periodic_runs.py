@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from starmart.llm import periodic_runs as runs
 
@@ -50,9 +49,7 @@ def test_common_prefixes_equal_a_word_by_word_count():
     assert common(a, b).tolist() == want
 
 
-@pytest.mark.parametrize("at_once", [1 << 19, 200])
-def test_against_brute_force(spark, monkeypatch, at_once):
-    monkeypatch.setattr(runs, "_WORDS_AT_ONCE", at_once)
+def test_against_brute_force(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, runs int").repartition(3)
     got = {r.doc_id: r for r in runs.periodic_runs(docs).collect()}
@@ -68,5 +65,12 @@ def test_against_brute_force(spark, monkeypatch, at_once):
         assert digests[i].exponent_milli == (1000 * best[1] // best[2] if want else None)
 
 
+def test_long_texts_are_searched_in_parts(monkeypatch):
+    words = np.r_[np.arange(40), np.tile([1, 2, 1, 3], 50), np.arange(9)]
+    want = runs.runs_of([words, words[:70], words[:0]])
+    monkeypatch.setattr(runs, "_WORDS_AT_ONCE", 7)
+    assert runs.runs_of([words, words[:70], words[:0]]) == want == [[(40, 200, 4)], [(40, 30, 4)], []]
+
+
 def test_empty_table(spark):
     assert runs.periodic_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
