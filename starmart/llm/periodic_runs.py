@@ -106,11 +106,17 @@ class CommonPrefixes:
         return np.where(apart.any(axis=1), apart.argmax(axis=1), shift + found)
 
 
-def _grid_matches(words: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place, period) of grid places whose word comes again one and two periods on."""
+def _grid_matches(words: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place, period) of grid places whose word comes again one and two periods on.
+
+    The texts come from the longest to the shortest; those that are too short for a period are left out.
+    """
     places, periods = [], []
-    for p in range(1, most + 1):
-        grid = words[::p]
+    for p in range(1, int(sizes.max(initial=0)) // REPEATS + 1):
+        fitting = int(np.searchsorted(-sizes, -max(LEAST_WORDS, REPEATS * p), side="right"))
+        if not fitting:
+            break
+        grid = words[:ends[fitting - 1]:p]
         same = grid[1:] == grid[:-1]
         at = np.flatnonzero(same[1:] & same[:-1]) * p
         at = at[words[at + 1] == words[at + 1 + p]]
@@ -122,11 +128,15 @@ def _grid_matches(words: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]
 def runs_of(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     """(start, length, period) of the runs in each text, given as numbers of its words, by start and period."""
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    if not texts:
+        return out
     sizes = np.array([len(t) for t in texts])
+    order = np.argsort(-sizes, kind="stable")
+    sizes = sizes[order]
     ends = np.cumsum(sizes + 1)
     firsts = ends - sizes - 1
-    words = np.concatenate([np.r_[t, -2 - i] for i, t in enumerate(texts)])
-    at, period = _grid_matches(words, int(sizes.max(initial=0)) // REPEATS)
+    words = np.concatenate([np.r_[texts[t], -2 - i] for i, t in enumerate(order)])
+    at, period = _grid_matches(words, sizes, ends)
     if not len(at):
         return out
     # Only texts with such places are sorted.
@@ -156,7 +166,7 @@ def runs_of(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     rows = rows[np.lexsort(rows.T[::-1])]
     fresh = np.r_[True, (rows[1:, :3] != rows[:-1, :3]).any(axis=1)] if len(rows) else []
     for t, *run in rows[fresh].tolist():
-        out[t].append(tuple(run))
+        out[order[t]].append(tuple(run))
     return out
 
 
@@ -189,7 +199,7 @@ def runs_in(text: Column) -> Column:
 
             def flush() -> None:
                 numbers: dict[bytes, int] = defaultdict(count().__next__)
-                found = runs_of([np.fromiter(map(numbers.__getitem__, w), np.int64, len(w)) for w in held]) if held else []
+                found = runs_of([np.fromiter(map(numbers.__getitem__, w), np.int64, len(w)) for w in held])
                 rows.extend({"runs": [dict(zip(("start", "length", "period"), r)) for r in runs],
                              "collapsed": _collapsed(words, runs).decode()} for words, runs in zip(held, found))
                 held.clear()
