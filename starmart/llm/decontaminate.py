@@ -2,11 +2,15 @@
 
 An item may occur with up to ``ERROR_RATE`` of its characters edited, or
 ``LEAST_ERRORS`` of them if that is more. Short items may have fewer, the shortest
-none, and the word ends around them count as characters. Cut into one
-piece more than it may have errors, an item must keep at least one piece unchanged.
-One automaton finds all pieces of all items in a text; around each hit,
+none. Cut into one piece more than it may have errors, an item must keep at least one
+piece unchanged. One automaton finds all pieces of all items in a text; around each hit,
 bit-parallel dynamic programming gives the edit distance of the whole item.
 
+Only misspelt, joined or split words count as edits: with another number, or another word
+in the place of one, a question is a different one. What stands in the text is another
+word, and no misspelling, if it differs in too many letters or is a word of any item. An
+item of a single word is found only where it is the whole text.
+
 Texts and items are compared in lower case, with each run of other characters
 than letters and digits read as one space. Short items with many such
 characters, as formulas have, are compared with them. Every document is read once,
@@ -16,10 +20,12 @@ without a shuffle.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +39,13 @@ SHORT_ITEM = 40
 # Items that a worker searches for at once; more take further passes over each text.
 ITEMS_AT_ONCE = 20_000
 MATCHES = "array<struct<item_id: long, distance: int>>"
+# A word may have one misspelt letter for each so many letters, and two at most.
+SURE_LETTERS = 5
+_DIGIT = re.compile(r"[0-9]")
 _OTHER = re.compile(r"[\W_]+")
 _SIGN = re.compile(r"([^\w\s]|_)")
+_FINDERS: dict[str, "ItemFinder"] = {}
+_KEPT_FINDERS = 4
 
 
 def compared(text: str | None) -> str:
@@ -53,12 +64,49 @@ def error_budget(size: int) -> int:
     return max(0, size * (LEAST_ERRORS + 1) // SHORT_ITEM - 1)
 
 
+def misspelling(word: str, found: str) -> int | None:
+    """Edits that turn ``word`` into ``found``; None for short words, for numbers and for too many edits."""
+    most = min(2, len(word) // SURE_LETTERS)
+    if abs(len(word) - len(found)) > most or not most or _DIGIT.search(word + found):
+        return None
+    row = list(range(len(found) + 1))
+    for i, char in enumerate(word, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(found, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (char != other))
+    return row[-1] if row[-1] <= most else None
+
+
+def word_edits(item: list[str], found: list[str], known: frozenset[str]) -> float:
+    """Least edits that turn the item's words into consecutive ones of ``found``; infinite if other words are needed.
+
+    Two words written as one, or one as two, are one edit.
+    """
+    none = float("inf")
+    before, now = [none] * (len(found) + 1), [0.0] * (len(found) + 1)
+    for i, word in enumerate(item):
+        after = [none] * (len(found) + 1)
+        for j, other in enumerate(found, 1):
+            if now[j - 1] < none:
+                if word == other:
+                    after[j] = now[j - 1]
+                elif other not in known and (edits := misspelling(word, other)):
+                    after[j] = now[j - 1] + edits
+            if i and before[j - 1] + 1 < after[j] and item[i - 1] + word == other:
+                after[j] = before[j - 1] + 1
+            if j > 1 and now[j - 2] + 1 < after[j] and word == found[j - 2] + other:
+                after[j] = now[j - 2] + 1
+        before, now = now, after
+    return min(now)
+
+
 @dataclass(frozen=True)
 class Item:
-    """An item's compared text, its error budget, and for each character the places that hold it."""
+    """An item's compared text and words, its error budget, and for each character the places that hold it."""
 
     key: int
     text: str
+    words: list[str]
     budget: int
     places: dict[str, int]
 
@@ -91,15 +139,19 @@ class ItemFinder:
         import ahocorasick
 
         pieces: dict[Callable[[str | None], str], dict[str, list[tuple[int, int]]]] = {}
-        self.items = []
+        self.items: list[Item] = []
+        self.single: dict[str, list[int]] = {}
         for key, raw in items:
             form, text = compared, compared(raw)
             if len(text) < SHORT_ITEM:
                 if 3 * len(text.replace(" ", "")) <= 2 * len("".join((raw or "").split())):
                     form, text = compared_with_signs, compared_with_signs(raw)
-                if not text:
-                    continue
-            budget = error_budget(len(text))
+            if not text:
+                continue
+            budget, words = error_budget(len(text)), text.split(" ")
+            if len(words) == 1:
+                self.single.setdefault(text, []).append(key)
+                continue
             if len(text) < SHORT_ITEM:
                 text = f" {text} "
             places: dict[str, int] = {}
@@ -108,7 +160,8 @@ class ItemFinder:
             edges = [round(i * len(text) / (budget + 1)) for i in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
                 pieces.setdefault(form, {}).setdefault(text[a:b], []).append((len(self.items), b))
-            self.items.append(Item(key, text, budget, places))
+            self.items.append(Item(key, text, words, budget, places))
+        self.known = frozenset(w for item in self.items for w in item.words)
         self.searches = []
         for form, found in pieces.items():
             automaton = ahocorasick.Automaton()
@@ -122,7 +175,8 @@ class ItemFinder:
         found: dict[int, int] = {}
         for form, automaton in self.searches if text else ():
             self._find(f" {form(text)} ", automaton, found)
-        return sorted((self.items[n].key, d) for n, d in found.items())
+        whole = self.single.get(compared(text) or compared_with_signs(text), ())
+        return sorted([*((self.items[n].key, d) for n, d in found.items()), *((key, 0) for key in whole)])
 
     def _find(self, text: str, pieces, found: dict[int, int]) -> None:
         """Add the items that have their ``pieces`` in the text to ``found``, by place, with their distances."""
@@ -134,10 +188,22 @@ class ItemFinder:
                 if found.get(n) == 0 or (n, start) in checked:
                     continue
                 checked.add((n, start))
-                window = text[max(0, start - item.budget):start + len(item.text) + item.budget]
-                distance = 0 if item.text in window else edit_distance(item, window)
-                if distance <= item.budget:
-                    found[n] = min(distance, found.get(n, distance))
+                begin, end = max(0, start - item.budget), start + len(item.text) + item.budget
+                if edit_distance(item, text[begin:end]) <= item.budget:
+                    # Whole words, as half a word may look like another one.
+                    begin, end = text.rfind(" ", 0, begin + 1) + 1, text.find(" ", end - 1)
+                    distance = word_edits(item.words, text[begin:None if end < 0 else end].split(), self.known)
+                    if distance <= item.budget:
+                        found[n] = min(int(distance), found.get(n, item.budget))
+
+
+def finder_of(name: str, shared: Broadcast) -> ItemFinder:
+    """The worker's finder for a shared list of items, kept between tasks under a name of its own."""
+    if name not in _FINDERS:
+        if len(_FINDERS) >= _KEPT_FINDERS:
+            _FINDERS.clear()
+        _FINDERS[name] = ItemFinder(shared.value)
+    return _FINDERS[name]
 
 
 def items_in(text: Column, items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Column:
@@ -153,10 +219,11 @@ def items_in(text: Column, items: DataFrame, id_column: str = "item_id", text_co
     def search(part: int) -> Column:
         mine = rows.filter(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == part)
         shared = spark.sparkContext.broadcast([(r["key"], r["text"]) for r in mine.collect()])
+        name = uuid.uuid4().hex
 
         @F.arrow_udf(MATCHES)
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finder = ItemFinder(shared.value)
+            finder = finder_of(name, shared)
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
             for texts in batches:
                 yield pa.array([[{"item_id": k, "distance": d} for k, d in finder.find(t.as_py())]
