@@ -19,11 +19,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 LEARNED_ROLE = "assistant"
 OPEN, DELTA, EDIT, REGENERATE = "open", "delta", "edit", "regenerate"
+# Order in which events without a sequence number lose no text.
+UNNUMBERED = (OPEN, REGENERATE, EDIT, DELTA)
 
 _CONTROL = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -88,7 +91,8 @@ def format_conversations(events: DataFrame) -> DataFrame:
 
     ``events`` has conv_id, seq, message (its number in the conversation), event,
     role and text. An event that was logged twice, with the same conversation and
-    sequence, counts once. NULL texts are empty; events without a conversation
+    sequence, counts once. Events without a sequence number all count; they apply before the
+    others, by message, and there in the order of ``UNNUMBERED``. NULL texts are empty; events without a conversation
     belong to one with the id NULL; an empty log has no conversations.
     """
     mask = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -107,16 +111,16 @@ def format_conversations(events: DataFrame) -> DataFrame:
                     if now:
                         yield result()
                     now, last, conversation = (conv,), None, Conversation()
-                if (seq,) != last:
+                if seq is None or (seq,) != last:
                     conversation.apply(message, event, role, text)
                 last = (seq,)
         if now:
             yield result()
 
-    columns = ["conv_id", "seq", "message", "event", "role", "text"]
+    place = F.array_position(F.array(*map(F.lit, UNNUMBERED)), F.col("event"))
     return (events.selectExpr("cast(conv_id as long) conv_id", "cast(seq as long) seq", "cast(message as long) message",
                               "event", "role", "text")
-            .repartition("conv_id").sortWithinPartitions(*columns)
+            .repartition("conv_id").sortWithinPartitions("conv_id", "seq", "message", place, "role", "text")
             .mapInArrow(fold, "conv_id long, formatted string, loss_mask array<struct<start: long, end: long>>"))
 
 

@@ -31,3 +31,20 @@ def test_event_log(spark):
     (span,) = out[2].loss_mask
     assert chat.unescape(out[2].formatted[span.start:span.end]) == hostile
     assert chat.format_conversations(log.limit(0)).collect() == []
+
+
+def test_events_without_a_number_all_count(spark):
+    """Made-up events whose order was not logged."""
+    rows = [(1, None, 0, "delta", None, "a"), (1, None, 0, "open", "user", None), (1, None, 0, "delta", None, "b"),
+            (1, 5, 0, "delta", None, "c"), (1, 5, 0, "delta", None, "c"), (1, None, 1, "open", "assistant", "x")]
+    events = spark.createDataFrame(rows, "conv_id long, seq long, message long, event string, role string, text string")
+    found = chat.format_conversations(events).collect()
+    assert [chat.read_back(r.formatted) for r in found] == [[("user", "abc"), ("assistant", "x")]]
+
+
+def test_long_conversation_and_more_columns(spark):
+    log = spark.range(30_000).selectExpr(
+        "7 as conv_id", "id as seq", "id div 3 as message", "if(id % 3 = 0, 'open', 'delta') as event", "'user' as role",
+        "string(id) as text", "'mine' as formatted", "0 as loss_mask")
+    (found,) = chat.format_conversations(log).collect()
+    assert chat.read_back(found.formatted) == [("user", f"{i}{i + 1}{i + 2}") for i in range(0, 30_000, 3)]
