@@ -102,14 +102,15 @@ def fact_from_stage(stage: DataFrame) -> DataFrame:
     )
 
 
-def fact_export(fact: DataFrame) -> DataFrame:
-    """The fact as the BI tool reads it: measures as text, decimal comma."""
+def fact_export(fact: DataFrame, *kept: str) -> DataFrame:
+    """The fact as the BI tool reads it: measures as text, decimal comma. Columns in ``kept`` stay as they are."""
     return fact.select(
         "key_cliente", "key_tempo", "key_localidade", "qty_vendas",
         F.col("quantity").cast("string").alias("quantity"),
         decimal_comma("amount").alias("amount"),
         decimal_comma("cost").alias("cost"),
         decimal_comma("total_amount").alias("total_amount"),
+        *kept,
     )
 
 

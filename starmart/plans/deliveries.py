@@ -99,8 +99,11 @@ def invoice_lines_upsert(spark: SparkSession, folder: str, table: str | None = N
     return merged_table(spark, keyed_lines(raw), LINE_KEYS, table or run_folder(spark, "current_lines"))
 
 
-def record_history(spark: SparkSession, rows: DataFrame, key: str, attrs: list[str], table: str) -> DataFrame:
-    """Append the deliveries in ``rows`` to the history in the folder ``table`` and read it.
+def record_history(spark: SparkSession, rows: DataFrame, dates: list[str], key: str, attrs: list[str],
+                   table: str) -> DataFrame:
+    """Append the deliveries of ``dates`` to the history in the folder ``table`` and read it.
+
+    ``rows`` has their rows; a delivery without any ends all that is open.
 
     Each delivery writes what it changes into a folder of its own, which counts once
     it is complete. Deliveries that are there already are skipped, so a run that
@@ -114,7 +117,7 @@ def record_history(spark: SparkSession, rows: DataFrame, key: str, attrs: list[s
         # Nullable, since a version's end carries no attributes.
         return spark.read.schema(schema).parquet(*done) if done else None
 
-    for date in delivery_dates(rows):
+    for date in dates:
         path = f"{table}/v{date}"
         if not path_exists(spark, f"{path}/_SUCCESS"):
             delivery = rows.filter(F.col(DELIVERY) == date)
@@ -129,8 +132,8 @@ def customer_attribute_history(spark: SparkSession, folder: str, table: str | No
 
     By default the history is a fresh one of this run.
     """
-    rows = keyed_customers(read_table(spark, folder, "customer_master"))
-    return record_history(spark, rows, "customerkey", CUSTOMER_ATTRS, table or run_folder(spark, "customer_history"))
+    raw = read_table(spark, folder, "customer_master")
+    return record_history(spark, keyed_customers(raw), delivery_dates(raw), "customerkey", CUSTOMER_ATTRS, table or run_folder(spark, "customer_history"))
 
 
 def delivery_diff_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +170,7 @@ SELECT k.* FROM k JOIN last USING (invoice_number, line_number) WHERE k.dt_foto
 
 CUSTOMER_ATTRIBUTE_HISTORY_SQL = f"""WITH k AS (SELECT DISTINCT * FROM ({_keyed_customers_sql()})),
 d AS (SELECT dt_foto, row_number() OVER (ORDER BY dt_foto) AS i
-      FROM (SELECT DISTINCT dt_foto FROM k)),
+      FROM (SELECT DISTINCT dt_foto FROM customer_master)),
 n AS (SELECT max(i) AS n FROM d),
 st AS (SELECT customerkey, k.dt_foto, d.i,
          list_sort(list(row(address_number, business_family, customer, division,

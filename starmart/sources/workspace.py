@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,21 +65,63 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """(file system, Hadoop path) of a path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the folders in ``folder``, none if it doesn't exist."""
+    fs, path = _file_system(spark, folder)
+    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Write an empty file."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, True).close()
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the files that Spark wrote to ``folder``, in order of their names."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    return sorted(s.getPath().toString() for s in found if s.getPath().getName().startswith("part-"))
+    """Paths of the files with data that Spark wrote to ``folder``, in order of their names."""
+    fs, path = _file_system(spark, folder)
+    return sorted(s.getPath().toString() for s in fs.listStatus(path)
+                  if s.getPath().getName().startswith("part-") and s.getLen())
+
+
+def _joined_in_place(spark: SparkSession, fs, target, parts: list) -> bool:
+    """Let the file system move the blocks of ``parts`` to the end of ``target``; False if it can't."""
+    sources = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        sources[i] = part
+    try:
+        fs.concat(target, sources)
+    except UnsupportedOperationException:
+        return False
+    return True
 
 
 def join_files(spark: SparkSession, parts: list[str], target: str, head: str) -> None:
-    """Write ``head`` and then the files ``parts`` to one file; the bytes pass a small buffer."""
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
-    path = hadoop.fs.Path(target)
-    out = path.getFileSystem(conf).create(path, True)
+    """Write ``head`` and then the files ``parts``, which are used up, to one file.
+
+    File systems such as HDFS join files themselves. Others can't; there the bytes pass
+    a small buffer in this process.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    (fs, path), sources = _file_system(spark, target), [hadoop.fs.Path(p) for p in parts]
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(head.encode()))
+    finally:
+        out.close()
+    if not parts or _joined_in_place(spark, fs, path, sources):
+        return
+    out = fs.create(path, True)
     try:
         out.write(bytearray(head.encode()))
-        for part in map(hadoop.fs.Path, parts):
+        for part in sources:
             data = part.getFileSystem(conf).open(part)
             try:
                 hadoop.io.IOUtils.copyBytes(data, out, conf, False)

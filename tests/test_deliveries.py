@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reference_checks import assert_same_rows, data_dir, multiset, rows_of
 from starmart.plans import deliveries
-from starmart.sources.tables import read_table
+from starmart.sources.tables import COLUMNS, read_table
 
 NAMES = ["current_customers_upsert", "invoice_lines_upsert", "customer_attribute_history",
          "delivery_diff_invoice_lines", "incremental_fact_refresh", "customer_churn_by_delivery",
@@ -121,13 +121,27 @@ def test_history_of_hand_made_deliveries(spark, tmp_path):
     want = {(1, 5, None, "d1", "d2", False), (1, None, 5, "d2", None, True), (2, 7, 7, "d1", "d2", False),
             (2, 7, 7, "d3", None, True), (3, 1, 1, "d1", "d3", False), (3, 1, 1, "d3", None, True),
             (3, 2, 2, "d3", None, True)}
-    table = tmp_path / "history"
+    table, dates = tmp_path / "history", ["d1", "d2", "d3"]
     for _ in range(2):  # the second run finds all deliveries applied
-        found = deliveries.record_history(spark, rows, "k", ["a", "b"], str(table)).collect()
+        found = deliveries.record_history(spark, rows, dates, "k", ["a", "b"], str(table)).collect()
         assert len(found) == len(want) and set(map(tuple, found)) == want
     # A delivery whose write stopped on the way is taken up again.
     (table / "vd3/_SUCCESS").unlink()
-    assert set(map(tuple, deliveries.record_history(spark, rows, "k", ["a", "b"], str(table)).collect())) == want
+    assert set(map(tuple, deliveries.record_history(spark, rows, dates, "k", ["a", "b"], str(table)).collect())) == want
+
+
+@pytest.mark.parametrize("empty", ["d2", "d3"])
+def test_delivery_without_readable_keys_closes_all_rows(spark, tmp_path, empty):
+    """Made-up customers: one delivery holds only rows whose key can't be read."""
+    columns = [c for c in COLUMNS["customer_master"] if c != "customerkey"]
+    rows = [{"customerkey": "x" if d == empty else "7", "dt_foto": d} | dict.fromkeys(columns, "1") for d in ("d1", "d2", "d3")]
+    schema = ", ".join(f"{c} string" for c in (*COLUMNS["customer_master"], "dt_foto"))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "customer_master.parquet"))
+    for t in set(COLUMNS) - {"customer_master"}:
+        spark.createDataFrame([], ", ".join(f"{c} string" for c in (*COLUMNS[t], "dt_foto"))).write.parquet(str(tmp_path / f"{t}.parquet"))
+    found = deliveries.customer_attribute_history(spark, str(tmp_path))
+    assert sorted((r.valid_from, r.valid_to) for r in found.collect()) == (
+        [("d1", "d2"), ("d3", None)] if empty == "d2" else [("d1", "d3")])
 
 
 def test_diff_of_hand_made_deliveries(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reference_checks import assert_same_rows, data_dir, rows_of
 from starmart.plans import audits, warehouse
@@ -13,12 +15,16 @@ from starmart.sources.export import describe_export, export_csv, read_export
 from starmart.sources.snapshots import (
     create_snapshot_tables,
     ingest_delivery,
+    latest_snapshots,
     load_delivery,
+    load_rows,
+    partition_dates,
+    replaced_loads,
     snapshot_counts,
-    snapshot_extracts,
     snapshot_scan,
 )
 from starmart.sources.tables import COLUMNS
+from starmart.sources.workspace import join_files
 
 
 def _write(path, text: str, newline="\n"):
@@ -44,6 +50,9 @@ def test_export_reads_back_with_any_csv_reader(spark, tmp_path):
             assert list(csv.reader(f, delimiter=";")) == [["k", "v"], *([str(k), v or ""] for k, v in enumerate(values))]
     assert sorted(rows_of(read_export(spark, out, ["k", "v"]))) == [(str(k), v) for k, v in enumerate(values)]
     assert rows_of(describe_export(spark, out, ["k", "v"])) == [("k;v", len(values))]
+    export_csv(df, out, single_file=False)
+    assert len([p for p in (tmp_path / "out").iterdir() if p.suffix == ".csv"]) > 1
+    assert sorted(rows_of(read_export(spark, out, ["k", "v"]))) == [(str(k), v) for k, v in enumerate(values)]
 
 
 def test_star_from_snapshots_reloaded_twice(spark, tmp_path):
@@ -63,7 +72,9 @@ def test_star_from_snapshots_reloaded_twice(spark, tmp_path):
             _write(tmp_path / date / table / "f.csv", "\n".join(
                 ";".join(line) for line in (COLUMNS[table], [row.get(c, "") for c in COLUMNS[table]])) + "\n")
         ingest_delivery(spark, database, location, files, date)
-    warehouse.export_latest_star(snapshot_extracts(spark, database), str(tmp_path / "gold"))
+    latest, extracts = latest_snapshots(spark, database)
+    assert latest == "20240702"
+    warehouse.export_delivery_star(extracts, str(tmp_path / "gold"))
     (fact,) = read_export(spark, str(tmp_path / "gold/ft_vendas"), warehouse.GOLD["ft_vendas"]).collect()
     assert (fact.qty_vendas, fact.quantity, fact.amount) == ("1", "2", "12,5")
 
@@ -89,10 +100,70 @@ def test_reload_replaces_only_its_date(spark, tmp_path):
     load_delivery(spark, db, "region_codes", str(tmp_path / "empty"), "20240702")
     assert snapshot_scan(spark, db, "region_codes", "20240702").count() == 0
     assert snapshot_scan(spark, db, "region_codes", "20240701").count() == 2
+    # The emptied date no longer counts as the latest, also for a session that attaches to the folder anew.
+    for _ in range(2):
+        assert partition_dates(spark, f"{db}.region_codes") == {"20240701"}
+        assert snapshot_scan(spark, db, "region_codes").count() == 2
+        spark.sql(f"DROP TABLE {db}.region_codes")
+        create_snapshot_tables(spark, db, loc, tables=["region_codes"])
+    assert len(replaced_loads(spark, loc, "region_codes")) == 2
     with pytest.raises(ValueError):
         load_delivery(spark, db, "region_codes", str(tmp_path / "d1"), "2024-07-01")
 
 
+def test_stopped_reload_keeps_the_old_rows(spark, tmp_path):
+    db, loc = "starmart_stopped_reload_test", str(tmp_path / "snap")
+    create_snapshot_tables(spark, db, loc, tables=["region_codes"])
+    rows = spark.range(100).selectExpr("string(id) region_code", "'old' region_name")
+    load_rows(spark, db, "region_codes", rows, "20240701")
+    stop = F.when(F.col("region_code") == "99", F.raise_error(F.lit("stopped"))).otherwise("new")
+    with pytest.raises(PySparkException, match="stopped"):
+        load_rows(spark, db, "region_codes", rows.repartition(4).withColumn("region_name", stop), "20240701")
+    for _ in range(2):
+        assert [tuple(r) for r in snapshot_scan(spark, db, "region_codes").groupBy("region_name").count().collect()] == [("old", 100)]
+        spark.sql(f"DROP TABLE {db}.region_codes")
+        create_snapshot_tables(spark, db, loc, tables=["region_codes"])
+
+
+def test_lines_with_a_wrong_number_of_fields_are_kept_whole(spark, tmp_path):
+    db = "starmart_malformed_test"
+    create_snapshot_tables(spark, db, str(tmp_path / "snap"), tables=["region_codes"])
+    _write(tmp_path / "f" / "f.csv", 'code;name\n0;A\n1;"B;C"\n2\n\n3;\n;;\n')
+    load_delivery(spark, db, "region_codes", str(tmp_path / "f"), "20240701")
+    assert snapshot_scan(spark, db, "region_codes").count() == 5
+    found = snapshot_scan(spark, db, "region_codes_malformed").select("fields", "expected", "line")
+    assert sorted(rows_of(found)) == [(1, 2, "2"), (3, 2, '1;"B;C"'), (3, 2, ";;")]
+
+
+def test_file_systems_that_can_join_files_do_it_themselves(spark, tmp_path, monkeypatch):
+    from starmart.sources import workspace
+
+    class Joining:
+        """A local file system that notes what it is asked to join."""
+        joined: list[str] = []
+
+        def __init__(self, fs):
+            self.create = fs.create
+
+        def concat(self, target, parts):
+            self.joined.extend(p.toString() for p in parts)
+
+    plain = workspace._file_system
+    monkeypatch.setattr(workspace, "_file_system", lambda *a: (Joining(plain(*a)[0]), plain(*a)[1]))
+    join_files(spark, ["/made/up/1", "/made/up/2"], str(tmp_path / "all.csv"), "head\n")
+    assert Joining.joined == ["/made/up/1", "/made/up/2"] and (tmp_path / "all.csv").read_text() == "head\n"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_export_replaces_the_one_before(spark, tmp_path, folder):
+    stale = tmp_path / "fact" / "Ano=1999" / "Mes=1"
+    _write(stale / "part-0.csv", "old\n")
+    for _ in range(2):
+        found = warehouse.export_fact_by_month(spark, data_dir(folder), str(tmp_path / "fact"))
+        assert_same_rows(found, warehouse.EXPORT_FACT_BY_MONTH_SQL, data_dir(folder))
+    assert not stale.exists()
+
+
 @pytest.mark.parametrize("name", ["build_star_warehouse", "export_gold_csv",
                                   "read_all_deliveries"])
 def test_warehouse_jobs_match_reference(spark, name, tmp_path):
