@@ -77,10 +77,22 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> dict:
 
 
 def _salt_count(key_col: Column, salts: dict) -> Column:
-    pairs = []
-    for k, n in salts.items():
-        pairs += [F.lit(k), F.lit(n)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), key_col), F.lit(1))
+    pairs = [F.lit(v) for item in salts.items() for v in item]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), key_col), F.lit(1)) if pairs else F.lit(1)
+
+
+def with_salt(big: DataFrame, key: str, salts: dict, salt_columns: list[str] | None = None) -> DataFrame:
+    """``big`` with the column ``SALT``, a hash of ``salt_columns``, by default all, that spreads the keys in ``salts``."""
+    cols = salt_columns or big.columns
+    return big.withColumn(
+        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), _salt_count(F.col(key), salts)).cast("int"))
+
+
+def join_salted(big: DataFrame, small: DataFrame, key: str, salts: dict, how: str = "inner") -> DataFrame:
+    """Equi-join of a side that ``with_salt`` made with one whose rows are repeated for each salt of their key."""
+    last = (_salt_count(F.col(key), salts) - 1).cast("int")
+    salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    return big.join(salted, [key, SALT], how).drop(SALT)
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -96,13 +108,4 @@ def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
         salts = hot_keys(big, key)
     if not salts:
         return big.join(small, key, how)
-    cols = salt_columns or big.columns
-    n_big = _salt_count(F.col(key), salts)
-    big_salted = big.withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), n_big).cast("int")
-    )
-    n_small = _salt_count(F.col(key), salts)
-    small_salted = small.withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), (n_small - 1).cast("int")))
-    )
-    return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
+    return join_salted(with_salt(big, key, salts, salt_columns), small, key, salts, how)

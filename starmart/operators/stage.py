@@ -28,7 +28,7 @@ from starmart.operators.clean import (
     clean_regions,
     clean_sales,
 )
-from starmart.operators.joins import checked_broadcasts, skew_aware_join
+from starmart.operators.joins import checked_broadcasts, join_salted, skew_aware_join
 from starmart.sources.tables import Extracts
 
 STAGE_COLUMNS = (
@@ -59,13 +59,17 @@ ENRICHED_COLUMNS = (
 
 @dataclass(frozen=True)
 class Cleaned:
-    """The five cleaned tables of one delivery."""
+    """The five cleaned tables of one delivery.
+
+    With ``salts``, sales are stored with a salt that spreads the customers in it.
+    """
 
     sales: DataFrame
     customers: DataFrame
     addresses: DataFrame
     regions: DataFrame
     divisions: DataFrame
+    salts: dict | None = None
 
 
 def clean_all(extracts: Extracts) -> Cleaned:
@@ -113,7 +117,10 @@ def build_stage(cleaned: Cleaned, enriched: DataFrame | None = None) -> DataFram
     """
     enriched = enriched if enriched is not None else enrich_customers(cleaned)
     sales = cleaned.sales.drop("dt_foto")
-    joined = skew_aware_join(sales, enriched, "customerkey", "inner")
+    if cleaned.salts is None:
+        joined = skew_aware_join(sales, enriched, "customerkey")
+    else:
+        joined = join_salted(sales, enriched, "customerkey", cleaned.salts)
     d = F.col("invoice_date")
     filled = {c: fill_text(c) for c in CUSTOMER_TEXT + SALES_TEXT}
     staged = joined.withColumns(filled).withColumns({

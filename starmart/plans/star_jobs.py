@@ -1,7 +1,8 @@
 """Jobs that build the cleaned tables, the stage and the star.
 
 Each job takes a SparkSession and the folder holding the five extracts, reads
-the latest delivery date shared by all five, and returns a lazy DataFrame.
+the latest delivery date shared by all five, and returns a lazy DataFrame. The stage, the
+fact and the dimensions can also be built from a stored delivery.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators import clean, star
 from starmart.operators.stage import Cleaned, build_stage, clean_all, enrich_customers
 from starmart.plans.reference_sql import CLEANED_CTES, FACT_CTES, STAGE_CTES
+from starmart.sources.stored_delivery import StoredDelivery
 from starmart.sources.tables import read_latest
 
 
@@ -30,8 +32,13 @@ def reduced_stage(cleaned: Cleaned, work: str | None = None) -> tuple[DataFrame,
     return enriched, days
 
 
-def latest_cleaned(spark: SparkSession, folder: str) -> Cleaned:
-    """The five cleaned tables of the latest shared delivery."""
+def latest_cleaned(spark: SparkSession, folder: str | StoredDelivery) -> Cleaned:
+    """The five cleaned tables of the latest shared delivery, or those of a stored one.
+
+    Every job that builds on these takes a stored delivery in place of its folder.
+    """
+    if isinstance(folder, StoredDelivery):
+        return folder.read(spark)
     _, extracts = read_latest(spark, folder)
     return clean_all(extracts)
 
