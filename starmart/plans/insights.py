@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.formatting import to_cents
 from starmart.functions.parsing import parse_date, parse_int, parse_money
 from starmart.operators.clean import clean_sales
+from starmart.operators.linkage import CHARS_PER_EDIT, MOST_EDITS, comparable, similar_keys
 from starmart.operators.merge import delivery_index
 from starmart.operators.segments import scaled, segmented
 from starmart.operators.stage import stage_aggregate
@@ -245,3 +246,20 @@ SELECT dt AS dt_foto, CAST(y AS INTEGER) AS Ano, CAST(m AS INTEGER) AS Mes, coun
   CAST(round(sum(b), 2) AS DECIMAL(38,2)) AS amount_before, CAST(round(sum(a), 2) AS DECIMAL(38,2)) AS amount_after,
   CAST(round(sum(a), 2) - round(sum(b), 2) AS DECIMAL(38,2)) AS amount_change
 FROM x WHERE a <> b GROUP BY dt, y, m"""
+
+
+def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer keys whose names are equal or differ in a few characters, as duplicates under a second key do."""
+    _, extracts = read_latest(spark, folder)
+    names = extracts.customers.select(parse_int("customerkey").alias("key"), comparable(F.col("customer")).alias("name"))
+    return similar_keys(names, "key", "name")
+
+
+SIMILAR_CUSTOMER_NAMES_SQL = f"""WITH {LATEST_SQL},
+n AS (SELECT DISTINCT {int_sql('customerkey')} AS k,
+    trim(regexp_replace(regexp_replace(strip_accents(lower(customer)), '\\p{{M}}+', '', 'g'), '[^\\p{{L}}\\p{{N}}]+', ' ', 'g')) AS t
+  FROM customer_master WHERE dt_foto = (SELECT d FROM latest)),
+p AS (SELECT a.k AS key_a, b.k AS key_b, levenshtein(a.t, b.t) AS distance, greatest(len(a.t), len(b.t)) AS size
+  FROM n a JOIN n b ON a.k < b.k AND abs(len(a.t) - len(b.t)) <= {MOST_EDITS} WHERE a.t <> '' AND b.t <> '')
+SELECT key_a, key_b, CAST(min(distance) AS INTEGER) AS distance FROM p
+WHERE distance <= least({MOST_EDITS}, size // {CHARS_PER_EDIT}) GROUP BY key_a, key_b"""
