@@ -173,10 +173,14 @@ class ItemFinder:
     def find(self, text: str | None) -> list[tuple[int, int]]:
         """(item id, distance) of each item in the text, by item id."""
         found: dict[int, int] = {}
+        forms = {form: form(text) for form, _ in self.searches} if text else {}
         for form, automaton in self.searches if text else ():
-            self._find(f" {form(text)} ", automaton, found)
-        whole = self.single.get(compared(text) or compared_with_signs(text), ())
-        return sorted([*((self.items[n].key, d) for n, d in found.items()), *((key, 0) for key in whole)])
+            self._find(f" {forms[form]} ", automaton, found)
+        out = [(self.items[n].key, d) for n, d in found.items()]
+        if self.single and text:
+            word = forms.get(compared) or compared(text) or compared_with_signs(text)
+            out += [(key, 0) for key in self.single.get(word, ())]
+        return sorted(out)
 
     def _find(self, text: str, pieces, found: dict[int, int]) -> None:
         """Add the items that have their ``pieces`` in the text to ``found``, by place, with their distances."""
@@ -189,7 +193,9 @@ class ItemFinder:
                     continue
                 checked.add((n, start))
                 begin, end = max(0, start - item.budget), start + len(item.text) + item.budget
-                if edit_distance(item, text[begin:end]) <= item.budget:
+                if f" {' '.join(item.words)} " in text[max(0, begin - 1):end + 1]:
+                    found[n] = 0
+                elif edit_distance(item, text[begin:end]) <= item.budget:
                     # Whole words, as half a word may look like another one.
                     begin, end = text.rfind(" ", 0, begin + 1) + 1, text.find(" ", end - 1)
                     distance = word_edits(item.words, text[begin:None if end < 0 else end].split(), self.known)
