@@ -83,11 +83,11 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def part_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the files with data that Spark wrote to ``folder``, in order of their names."""
+def part_files(spark: SparkSession, folder: str, with_data: bool = False) -> list[str]:
+    """Paths of the files that Spark wrote to ``folder``, in order of their names; if wanted without empty ones."""
     fs, path = _file_system(spark, folder)
     return sorted(s.getPath().toString() for s in fs.listStatus(path)
-                  if s.getPath().getName().startswith("part-") and s.getLen())
+                  if s.getPath().getName().startswith("part-") and (s.getLen() or not with_data))
 
 
 def _joined_in_place(spark: SparkSession, fs, target, parts: list) -> bool:
