@@ -154,6 +154,7 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
                     counts: dict | None = None, mins: dict | None = None,
                     maxs: dict | None = None, distinct: dict | None = None,
                     where=None, lines: str | None = None,
+                    bitmaps_of: str | None = None,
                     enriched: DataFrame | None = None) -> DataFrame:
     """Aggregate over the stage's rows without building the stage line by line.
 
@@ -172,6 +173,10 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
     sales-side column name or ``customerkey``; ``where`` filters sales lines;
     ``lines`` names an output counting stage rows. The result equals grouping
     the line-level stage, with far less data shuffled.
+
+    ``bitmaps_of`` names a whole-number sales column whose distinct values are kept for
+    counting at coarser levels: each group then has one row per ``bucket`` of values,
+    with those it holds as the bitmap ``values``.
     """
     sums, counts = sums or {}, counts or {}
     mins, maxs, distinct = mins or {}, maxs or {}, distinct or {}
@@ -181,7 +186,8 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
         sales = sales.filter(where)
     sales_by = [c for c in by if c not in CUSTOMER_SIDE]
     customer_by = [c for c in by if c in CUSTOMER_SIDE]
-    distinct_cols = sorted({c for c in distinct.values() if c != "customerkey"} - set(sales_by))
+    kept = {*distinct.values(), *([bitmaps_of] if bitmaps_of else [])}
+    distinct_cols = sorted(kept - {"customerkey", *sales_by})
     pre_keys = ["customerkey", *[c for c in sales_by if c != "customerkey"], *distinct_cols]
     pre = sales.groupBy(*pre_keys).agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -206,4 +212,7 @@ def stage_aggregate(cleaned: Cleaned, by: list[str], *, sums: dict | None = None
     aggs += [F.min(f"_min_{n}").alias(n) for n in mins]
     aggs += [F.max(f"_max_{n}").alias(n) for n in maxs]
     aggs += [F.count_distinct(c).alias(n) for n, c in distinct.items()]
-    return joined.groupBy(*by).agg(*aggs)
+    if not bitmaps_of:
+        return joined.groupBy(*by).agg(*aggs)
+    return joined.groupBy(*by, F.bitmap_bucket_number(bitmaps_of).alias("bucket")).agg(
+        *aggs, F.bitmap_construct_agg(F.bitmap_bit_position(bitmaps_of)).alias("values"))

@@ -542,21 +542,27 @@ FROM i GROUP BY Ano, Mes"""
 def sales_rollup_region_division(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and invoices per division and region, with subtotals.
 
-    The stage is first reduced to one row per (division, region, invoice), so
-    the rollup's copies and its distinct count work on invoices, not lines.
+    An invoice can be in several regions, so counts don't add up. Each level keeps its
+    invoices as exact bitmaps, and the next level merges those instead of reading
+    invoices again.
     """
-    per_invoice = _aggregate(spark, folder, ["division_name", "region_name", "invoice_number"],
-                             sums={"amount": F.col("sales_amount"),
-                                   "margin": F.col("sales_margin_amount")})
-    rolled = per_invoice.rollup("division_name", "region_name").agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct("invoice_number").alias("invoices"),
-        to_cents(F.sum("amount")).alias("amount"),
-        to_cents(F.sum("margin")).alias("margin"),
-    )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
-    return rolled.select(level.alias("level"), "division_name", "region_name",
-                         "invoices", "amount", "margin")
+    names = ["division_name", "region_name"]
+    sums = [F.sum(c).alias(c) for c in ("amount", "margin")]
+    rows = _aggregate(spark, folder, names, bitmaps_of="invoice_number",
+                      sums={"amount": F.col("sales_amount"), "margin": F.col("sales_margin_amount")})
+    scratch, out = Scratch(spark, "rollup"), None
+    for level in (2, 1, 0):
+        if level < 2:
+            rows = rows.groupBy(*names[:level], "bucket").agg(*sums, F.bitmap_or_agg("values").alias("values"))
+        rows = scratch.save(rows, f"level_{level}")
+        total = rows.groupBy(*names[:level]).agg(
+            F.sum(F.bitmap_count("values")).alias("invoices"), *[to_cents(F.sum(c)).alias(c) for c in ("amount", "margin")])
+        if level == 0:
+            total = total.withColumn("invoices", F.coalesce("invoices", F.lit(0)))
+        total = total.select(F.lit(level).alias("level"), *[F.col(n) if n in names[:level] else F.lit(None).cast("string").alias(n)
+                                                            for n in names], "invoices", "amount", "margin")
+        out = total if out is None else out.unionByName(total)
+    return out
 
 
 SALES_ROLLUP_REGION_DIVISION_SQL = STAGE_CTES + """

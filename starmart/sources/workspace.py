@@ -90,6 +90,12 @@ def part_files(spark: SparkSession, folder: str, with_data: bool = False) -> lis
                   if s.getPath().getName().startswith("part-") and (s.getLen() or not with_data))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files in ``folder``."""
+    fs, path = _file_system(spark, folder)
+    return fs.getContentSummary(path).getLength()
+
+
 def _joined_in_place(spark: SparkSession, fs, target, parts: list) -> bool:
     """Let the file system move the blocks of ``parts`` to the end of ``target``; False if it can't."""
     sources = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(parts))

@@ -121,3 +121,19 @@ def test_a_long_chain_is_one_component(spark):
     chain = [(i, i + 1) for i in range(2000)] + [(5000, 5001), (5001, 5000), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(2001)] + [(5000, 5000), (5001, 5000)]
+
+
+def test_bitmaps_count_negative_and_repeated_invoices(spark):
+    """Bitmaps merged over groups hold each number once, whatever its sign."""
+    from starmart.operators.stage import Cleaned, stage_aggregate
+    from starmart.plans.reference_sql import SALES_DATES, SALES_ORDER
+
+    numbers = [0, 1, -1, 32768, 32769, -32768, -32769, 2**31 - 1, -2**31]
+    lines = spark.createDataFrame([(k, n) for n in numbers for k in (1, 2, 2)], "customerkey int, invoice_number int")
+    sales = lines.withColumns({c: F.lit(None).cast("date" if c in SALES_DATES else "string")
+                               for c in SALES_ORDER if c not in lines.columns})
+    customers = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "customerkey int, division_name string")
+    rows = stage_aggregate(Cleaned(sales, None, None, None, None), ["division_name"], bitmaps_of="invoice_number",
+                           lines="lines", enriched=customers)
+    merged = rows.groupBy("bucket").agg(F.bitmap_or_agg("values").alias("values"), F.sum("lines").alias("lines"))
+    assert merged.agg(F.sum(F.bitmap_count("values")), F.sum("lines")).first()[:] == (len(numbers), 5 * len(numbers))
