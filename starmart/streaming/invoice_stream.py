@@ -69,7 +69,11 @@ def fingerprint(columns: list[str]) -> list:
 
 def dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Store every distinct raw line once, however often it is sent."""
+    """Store every distinct raw line once, however often it is sent.
+
+    Lines are compared by 128 bits of hashes, so that the state stays small. Two different
+    lines would count as one only if both hashes agreed.
+    """
     raw = invoice_line_stream(spark, landing, max_files_per_trigger)
     columns = list(COLUMNS[SALES]) + [DELIVERY]
     unique = (raw.select("*", *fingerprint(columns))
