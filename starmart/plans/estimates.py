@@ -29,10 +29,11 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
     """Exact lines and estimated distinct buying customers per invoice month."""
     cleaned = latest_cleaned(spark, folder)
     rows = enrich_customers(cleaned).groupBy("customerkey").agg(F.count(F.lit(1)).alias("rows"))
-    day = F.col("invoice_date")
-    return cleaned.sales.select("customerkey", day).join(rows, "customerkey").groupBy(
-        F.year(day).alias("Ano"), F.month(day).alias("Mes")).agg(
-        F.sum("rows").alias("exact_lines"), approx_distinct("customerkey").alias("approx_customers"))
+    # One row per customer and month meets the customers, so a customer with very many lines isn't a hot key.
+    months = cleaned.sales.groupBy("customerkey", F.year("invoice_date").alias("Ano"), F.month("invoice_date").alias("Mes")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    return months.join(rows, "customerkey").groupBy("Ano", "Mes").agg(
+        F.sum(F.col("lines") * F.col("rows")).alias("exact_lines"), approx_distinct("customerkey").alias("approx_customers"))
 
 
 def approx_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
