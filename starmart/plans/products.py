@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.formatting import to_cents
@@ -102,6 +102,31 @@ SELECT r AS region_name, CAST(y AS INTEGER) AS Ano,
 }.items()) + "\nFROM s GROUP BY r, y"
 
 
+def nearest_items(bought: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """(customerkey, item_number, best): items each customer hasn't bought, with their ``distance`` to the nearest bought one.
+
+    The customer's ``n`` best are among them with their true distance. An item that comes
+    after n new items in the list of a bought one can't be among the n best, and bought items
+    take up as many places at most as the customer has. So of each list only a head is read
+    whose length follows the customer, not the number of items that go together.
+    """
+    place = F.row_number().over(Window.partitionBy("item_a").orderBy(F.desc("similarity"), "item_b"))
+
+    def section(item: str, number: Column) -> Column:
+        """Lists are cut after 1, 3, 7, 15 and so on places."""
+        return F.col(item).cast("long") * 32 + number
+
+    lists = pairs.withColumn("key", section("item_a", F.floor(F.log2(place)))).withColumnRenamed("item_a", "because_of")
+    listed = bought.join(pairs.select("item_a").distinct(), "item_a")
+    held = F.count(F.lit(1)).over(Window.partitionBy("customerkey"))
+    wanted = listed.withColumn("last", F.floor(F.log2(held + n)).cast("int")).select(
+        "customerkey", F.explode(F.transform(F.sequence(F.lit(0), "last"), lambda i: section("item_a", i))).alias("key"))
+    best = F.min(F.struct((-F.col("similarity")).alias("distance"), "because_of"))
+    found = (skew_aware_join(wanted, lists, "key")
+             .groupBy("customerkey", F.col("item_b").alias("item_number")).agg(best.alias("best")))
+    return found.join(bought.withColumnRenamed("item_a", "item_number"), ["customerkey", "item_number"], "left_anti")
+
+
 def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ``RECOMMENDED`` items that go best with what each customer buys already.
 
@@ -116,10 +141,7 @@ def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
     bought = scratch.save(
         clean_sales(extracts.sales).filter("sales_quantity > 0 and invoice_number != 0 and item_number != 0 and customerkey != 0")
         .select("customerkey", F.col("item_number").alias("item_a")).distinct(), "bought")
-    best = F.min(F.struct((-F.col("similarity")).alias("distance"), F.col("item_a").alias("because_of")))
-    found = (skew_aware_join(bought, both_ways, "item_a")
-             .groupBy("customerkey", F.col("item_b").alias("item_number")).agg(best.alias("best")))
-    new = found.join(bought.withColumnRenamed("item_a", "item_number"), ["customerkey", "item_number"], "left_anti")
+    new = nearest_items(bought, both_ways, RECOMMENDED)
     ranked = top_n_per_group(new, ["customerkey"], [F.col("best.distance"), F.col("item_number")], RECOMMENDED)
     return ranked.select("customerkey", "rank", "item_number", "best.because_of", (-F.col("best.distance")).alias("similarity"))
 

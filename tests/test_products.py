@@ -41,3 +41,27 @@ def test_returns_equal_a_replay_of_every_unit(spark):
     found = traced_returns(rows, ["k"], "day", "n", F.col("k") != 0).collect()
     assert {(r.k, r.return_date, r.purchase_date): r.units for r in found} == _replayed(lines)
     assert len(found) == len(_replayed(lines)) and any(r.purchase_date is None and r.k for r in found)
+
+
+def test_recommendations_read_only_the_head_of_long_lists(spark):
+    """500 made-up items that all go together: a customer's best ones, without a row for each pair of items and customers."""
+    rng = random.Random(7)
+    pairs = [(a, b, rng.randrange(1, 200) / 200) for a in range(500) for b in range(a)]
+    both = pairs + [(b, a, s) for a, b, s in pairs]
+    bought = {(c, item) for c in range(40) for item in rng.sample(range(510), 1 + c % 12)}
+    found = products.nearest_items(spark.createDataFrame(sorted(bought), "customerkey int, item_a int"),
+                                   spark.createDataFrame(both, "item_a int, item_b int, similarity double"), 10).collect()
+    near, want, got = {}, {}, {}
+    for a, b, s in both:
+        near.setdefault(a, []).append((-s, b))
+    for c, a in bought:
+        for distance, b in near.get(a, []):
+            if (c, b) not in bought:
+                want.setdefault(c, {})[b] = min(want.get(c, {}).get(b, (9, 9)), (distance, a))
+    for r in found:
+        got.setdefault(r.customerkey, {})[r.item_number] = tuple(r.best)
+    for c, items in want.items():
+        first = [sorted((best, item) for item, best in x.items()) for x in (items, got[c])]
+        first = [sorted(((d, item, because) for (d, because), item in x))[:10] for x in first]
+        assert first[0] == first[1]
+    assert len(found) < 0.5 * sum(map(len, want.values()))
