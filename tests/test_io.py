@@ -191,3 +191,20 @@ def test_sql_over_views(spark):
     df = warehouse.sql_over_views(spark, data_dir("sf0.001"))
     assert df.count() > 0
     assert spark.sql("SELECT count(*) FROM tb_vendas").first()[0] > 0
+
+
+def test_a_large_exported_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up values: quotes and separators, then one line break."""
+    values = ['say "hi"', "x;y", "a\rb", "plain"] * 5000
+    out, limit = str(tmp_path / "out"), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "32k")
+    try:
+        for extra in ([], ["two\nlines"]):
+            rows = list(enumerate(values + extra))
+            export_csv(spark.createDataFrame(rows, "k int, v string"), out, sort_by=["k"])
+            found = read_export(spark, out, ["k", "v"])
+            assert sorted((int(k), v) for k, v in found.collect()) == rows
+            assert (found.rdd.getNumPartitions() > 3) == (not extra)
+    finally:
+        spark.conf.set(limit, before)
