@@ -87,18 +87,17 @@ def profile_missing(table: str, raw: DataFrame) -> DataFrame:
 def profile_types(table: str, raw: DataFrame) -> DataFrame:
     """Per text column: filled values and how many read as int, money or date."""
     columns = [c for c in raw.columns if c != "dt_foto"]
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        filled = x.isNotNull() & (x != "") & ~is_blank(x)
-        aggs += [
-            F.count_if(filled).alias(f"{c}__filled"),
-            F.count_if(filled & parse_int(c).isNotNull()).alias(f"{c}__as_int"),
-            F.count_if(filled & parse_money(c).isNotNull()).alias(f"{c}__as_money"),
-            F.count_if(filled & parse_date(c).isNotNull()).alias(f"{c}__as_date"),
-        ]
-    return _unpivot_counts(table, raw.agg(*aggs), columns,
-                           ["filled", "as_int", "as_money", "as_date"])
+    x = F.col("value")
+    values = raw.unpivot([], columns, "column_name", "value").filter((x != "") & ~is_blank(x))
+    # A column without values still has its row of zeros.
+    every = raw.sparkSession.createDataFrame([(c, None) for c in columns], "column_name string, value string")
+    # Casting text that holds such a letter or a slash always fails, which is slow.
+    money = F.when(~x.rlike("[A-DF-Za-df-z/]"), parse_money(x))
+    read = values.unionByName(every).select(
+        "column_name", "value", parse_int(x).alias("int"), money.alias("money"), parse_date(x).alias("date"))
+    return read.groupBy(F.lit(table).alias("table_name"), "column_name").agg(
+        F.count("value").alias("filled"), F.count("int").alias("as_int"),
+        F.count("money").alias("as_money"), F.count("date").alias("as_date"))
 
 
 def unreadable_sales_values(sales_raw: DataFrame) -> DataFrame:
