@@ -354,8 +354,9 @@ def delivery_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     ex = read_extracts(spark, folder)
     frames = []
     for name, df in ex.by_name().items():
-        # Two separate counts: together they would double every whole row before the shuffle.
-        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(DELIVERY).agg(
+        # Rows are told apart by their SHA-256, so that 32 bytes of each are shuffled. JSON keeps NULL and '' apart.
+        digest = F.unhex(sha256_hex(F.to_json(F.struct(*df.columns)))).alias("digest")
+        rows = df.groupBy(DELIVERY, digest).agg(F.count(F.lit(1)).alias("n")).groupBy(DELIVERY).agg(
             F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         keys = df.groupBy(DELIVERY).agg(F.count_distinct(parse_int(FIRST_KEY[name])).alias("distinct_keys"))
         frames.append(rows.join(keys, DELIVERY).select(

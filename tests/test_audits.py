@@ -6,6 +6,7 @@ import pytest
 
 from reference_checks import assert_same_rows, data_dir, rows_of
 from starmart.plans import audits
+from starmart.sources.tables import COLUMNS
 
 NAMES = [
     "duplicate_customer_keys", "duplicate_address_keys", "repeated_invoice_lines",
@@ -41,3 +42,17 @@ def test_star_rules_hold_except_the_undated_member(spark):
     assert got["orphan_customer_key"] == got["orphan_time_key"] == got["orphan_location_key"] == 0
     assert got["empty_text"] == 0
     assert got["repeated_time_key"] == 0
+
+
+def test_row_counts_tell_rows_apart_without_shuffling_them(spark, tmp_path):
+    """Made-up rows that differ only in NULL, '' and where a separator stands."""
+    for table, columns in COLUMNS.items():
+        first, second, *rest = columns
+        rows = [dict.fromkeys(rest, "x") | {first: a, second: b, "dt_foto": "20240701"}
+                for a, b in ((None, "1"), ("", "1"), ("1", None), ("1", ""), ('1","', "2"), ("1", '","2'), ("1", ""))]
+        spark.createDataFrame(rows, ", ".join(f"{c} string" for c in (*columns, "dt_foto"))).write.parquet(
+            str(tmp_path / f"{table}.parquet"))
+    found = audits.delivery_row_counts(spark, str(tmp_path))
+    assert {(r.rows, r.distinct_rows) for r in found.collect()} == {(7, 6)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "item_class" in line.partition("], [")[0]]
