@@ -45,6 +45,17 @@ def test_finds_exactly_the_pairs_of_a_full_comparison(spark):
     assert len(got) == len(want) > 100 and {(r.key_a, r.key_b): r.distance for r in got} == want
 
 
+def test_crowds_with_common_segments_lose_no_pair(spark, monkeypatch):
+    """Made-up names that share their first and last word; with a small limit they meet by their rests."""
+    monkeypatch.setattr(linkage, "CROWD", 5)
+    rng = random.Random(5)
+    names = {f"cooperativa {''.join(rng.choices('abcd', k=rng.randint(2, 5)))} ltda" for _ in range(150)} | set(made_up_names())
+    want = {(a, b): edits(a, b) for a in names for b in names if a < b and abs(len(a) - len(b)) < 3}
+    want = {(a, b): d for (a, b), d in want.items() if d <= min(2, max(len(a), len(b)) // 10)}
+    got = linkage.similar_texts(spark.createDataFrame([(n,) for n in names], "text string")).collect()
+    assert len(got) == len(want) > 500 and {(r.a, r.b): r.distance for r in got} == want
+
+
 def test_comparable_names(spark):
     names = {"  JOSÉ & Irmãos--Ltda. ": "jose irmaos ltda", "A\u0301 B": "a b", "...": "", "Łódź 9": "łodz 9", "İo": "io"}
     rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", linkage.comparable(F.col("name")).alias("c"))
