@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.merge import same_key
+
 
 def traced_returns(lines: DataFrame, group: list[str], day: str, quantity: str, known: Column) -> DataFrame:
     """Returned units per group, ``return_date`` and ``purchase_date``, the latter NULL for units without a purchase.
@@ -22,6 +24,9 @@ def traced_returns(lines: DataFrame, group: list[str], day: str, quantity: str,
     isn't back yet. Where ``known``, a condition on ``group``, fails, nothing is traced.
     """
     units = F.col(quantity).cast("long")
+    # Most groups have no returns. Leaving their lines out first keeps what is grouped and sorted small.
+    returning = lines.filter(units < 0).select(*group).distinct().hint("shuffle_hash")
+    lines = lines.join(returning, same_key(lines, returning, group), "left_semi")
     days = lines.groupBy(*group, day).agg(
         F.sum(F.when(known & (units > 0), units).otherwise(0)).alias("bought"),
         F.sum(F.when(units < 0, -units).otherwise(0)).alias("returned"))

@@ -43,6 +43,15 @@ def test_returns_equal_a_replay_of_every_unit(spark):
     assert len(found) == len(_replayed(lines)) and any(r.purchase_date is None and r.k for r in found)
 
 
+def test_groups_without_returns_are_left_out_first(spark):
+    """Groups with an empty key count like others, and only groups with returns are sorted."""
+    day = date(2024, 1, 1)
+    rows = spark.createDataFrame([(None, day, 3), (None, day, -2), *((k, day, 1) for k in range(50))], "k int, day date, n int")
+    found = traced_returns(rows, ["k"], "day", "n", F.lit(True))
+    assert [tuple(r) for r in found.select("k", "return_date", "purchase_date", "units").collect()] == [(None, day, day, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_read_only_the_head_of_long_lists(spark):
     """500 made-up items that all go together: a customer's best ones, without a row for each pair of items and customers."""
     rng = random.Random(7)
