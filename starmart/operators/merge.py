@@ -100,7 +100,8 @@ def delivery_diff(old: DataFrame, new: DataFrame, keys: dict[str, Column],
     """
     names = [f"_k_{n}" for n in keys]
     old, new = (df.select(*[e.alias(f"_k_{n}") for n, e in keys.items()], *columns) for df in (old, new))
-    scope = old.select(f"_k_{scope_key}").distinct()
+    # The hint makes the join hash the few scope keys instead of sorting all new rows, which spills if they are many.
+    scope = old.select(f"_k_{scope_key}").distinct().hint("shuffle_hash")
     new = new.join(scope, same_key(new, scope, scope.columns), "left_semi")
     # Both results below read these rows, which are far narrower in number than the deliveries' copies.
     rows = Scratch(old.sparkSession, "delivery_diff").save(_sides(old, new, [*names, *columns]), "rows")

@@ -157,3 +157,24 @@ def test_diff_of_hand_made_deliveries(spark):
            delivery_diff(old, new, keys, ["a", "b"], scope_key="inv").collect()}
     assert got == {("1", "1"): ("changed", ["a", "b"]), (None, "1"): ("unchanged", []), ("2", "1"): ("unchanged", []),
                    ("2", "2"): ("removed", []), ("2", "3"): ("added", []), ("3", "1"): ("changed", ["a"])}
+
+
+def test_diff_of_many_lines_does_not_sort_the_new_delivery(spark, monkeypatch):
+    from starmart.operators import merge
+
+    plans, save = [], merge.Scratch.save
+
+    def saved(scratch, df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, df, name)
+
+    monkeypatch.setattr(merge.Scratch, "save", saved)
+    lines = spark.createDataFrame([("1", "a"), ("2", "b")], "inv string, a string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = merge.delivery_diff(lines, lines, {"inv": F.col("inv")}, ["a"], scope_key="inv").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.inv, r.status) for r in found) == [("1", "unchanged"), ("2", "unchanged")]
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
