@@ -110,8 +110,8 @@ def unreadable_sales_values(sales_raw: DataFrame) -> DataFrame:
     for c in SALES_INT_COLUMNS + SALES_MONEY_COLUMNS + SALES_DATE_COLUMNS:
         rule = parse_int if c in SALES_INT_COLUMNS else (
             parse_money if c in SALES_MONEY_COLUMNS else parse_date)
-        present = F.col(c).isNotNull() & (trim_whitespace(c) != "")
-        bad = present & rule(c).isNull()
+        # Most values read, so the slower search for white space comes last and sees only the others.
+        bad = rule(c).isNull() & F.col(c).isNotNull() & (trim_whitespace(c) != "")
         entries.append(F.when(bad, F.struct(F.lit(c).alias("column_name"),
                                             F.col(c).alias("raw_value"))))
     exploded = sales_raw.select(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from reference_checks import assert_same_rows, data_dir, rows_of
+from starmart.operators import quality
 from starmart.plans import audits
-from starmart.sources.tables import COLUMNS
+from starmart.sources.tables import COLUMNS, SALES, text_schema
 
 NAMES = [
     "duplicate_customer_keys", "duplicate_address_keys", "repeated_invoice_lines",
@@ -56,3 +57,9 @@ def test_row_counts_tell_rows_apart_without_shuffling_them(spark, tmp_path):
     assert {(r.rows, r.distinct_rows) for r in found.collect()} == {(7, 6)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "item_class" in line.partition("], [")[0]]
+
+
+def test_white_space_is_searched_only_in_values_that_do_not_read(spark):
+    rows = spark.createDataFrame([], text_schema(SALES))
+    plan = quality.unreadable_sales_values(rows)._jdf.queryExecution().analyzed().toString()
+    assert plan.index("regexp_extract(customerkey") < plan.index("btrim(customerkey")
