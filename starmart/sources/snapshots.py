@@ -27,6 +27,9 @@ from starmart.sources.workspace import latest_version, mark, path_exists, subfol
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _DATE = re.compile(r"^[0-9]{8}$")
+# Sorting the distinct values of a column into a dictionary takes much of a load's time, so only
+# columns that repeat ten values or more for each distinct one get it.
+_STORED = {"compression": "snappy", "orc.dictionary.key.threshold": "0.1"}
 # Marks a load without rows.
 _EMPTY = "_EMPTY"
 
@@ -83,7 +86,7 @@ def load_rows(spark: SparkSession, database: str, table: str, rows: DataFrame, d
     last = latest_version(spark, folder)
     number = 1 + int(last.rpartition("/v")[2].partition("-")[0]) if last else 1
     load = f"{folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-    rows.write.option("compression", "snappy").orc(load)
+    rows.write.options(**_STORED).orc(load)
     if spark.read.schema(rows.schema).orc(load).isEmpty():
         mark(spark, f"{load}/{_EMPTY}")
     _point(spark, name, date, load)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import uuid
 
 import pytest
 from pyspark.errors import PySparkException
@@ -208,3 +209,17 @@ def test_a_large_exported_file_is_read_by_many_tasks(spark, tmp_path):
             assert (found.rdd.getNumPartitions() > 3) == (not extra)
     finally:
         spark.conf.set(limit, before)
+
+
+def test_columns_with_few_repeats_are_stored_without_a_dictionary(spark, scratch_dir):
+    """Each code comes twice, each name 4,000 times."""
+    database = "starmart_" + uuid.uuid4().hex[:12]
+    create_snapshot_tables(spark, database, f"{scratch_dir}/snapshots")
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "cast(id div 2 as string) AS region_code", "cast(id % 5 as string) AS region_name")
+    load_rows(spark, database, "region_codes", rows, "20240701")
+    stored, jvm = spark.table(f"{database}.region_codes").inputFiles()[0], spark.sparkContext._jvm
+    options = jvm.org.apache.orc.OrcFile.readerOptions(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.orc.OrcFile.createReader(jvm.org.apache.hadoop.fs.Path(stored), options)
+    footer = reader.rows().readStripeFooter(reader.getStripes().get(0))
+    assert [footer.getColumns(i).getKind().toString() for i in (1, 2)] == ["DIRECT_V2", "DICTIONARY_V2"]
