@@ -9,7 +9,8 @@ checkpoint at any point:
   commit log and the checkpoint make each input file land exactly once.
 * ``dedup``: exact repeats dropped with streaming deduplication on a 128-bit
   fingerprint of the whole row (two independent 64-bit hashes), so the state
-  holds 16 bytes per distinct row instead of the row itself.
+  holds 16 bytes per distinct row instead of the row itself. The stream keeps its
+  number of state partitions for ever, so it starts with enough for large deliveries.
 * ``daily_totals``: running totals per delivery and invoice date. No
   watermark: back-dated lines still count, and the state is bounded by the
   number of (delivery, day) pairs. Each batch writes the complete totals as a
@@ -27,11 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.formatting import to_cents
 from starmart.operators.clean import clean_sales
+from starmart.operators.joins import shuffle_partitions
 from starmart.plans.deliveries import LINE_KEYS, keyed_lines
 from starmart.sources.current_table import BUCKETS, CurrentTable
 from starmart.sources.tables import COLUMNS, DELIVERY, SALES, text_schema
 from starmart.sources.workspace import latest_version, path_exists
 
+# Every row of a batch passes the state partitions; a task reads one of them.
+STATE_PARTITIONS = 64
+
 
 def invoice_line_stream(spark: SparkSession, landing: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,19 +73,26 @@ def fingerprint(columns: list[str]) -> list:
 
 
 def dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
-          max_files_per_trigger: int | None = None) -> StreamingQuery:
+          max_files_per_trigger: int | None = None, partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Store every distinct raw line once, however often it is sent.
 
     Lines are compared by 128 bits of hashes, so that the state stays small. Two different
-    lines would count as one only if both hashes agreed.
+    lines would count as one only if both hashes agreed. The state gets ``partitions``, or the
+    session's shuffle partitions if those are more, when the stream first starts; a restart keeps them.
     """
     raw = invoice_line_stream(spark, landing, max_files_per_trigger)
     columns = list(COLUMNS[SALES]) + [DELIVERY]
     unique = (raw.select("*", *fingerprint(columns))
               .dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2"))
-    return (unique.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(table))
+    writer = (unique.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    # A stream copies the session's settings as it starts.
+    before = shuffle_partitions(unique)
+    spark.conf.set("spark.sql.shuffle.partitions", max(before, partitions))
+    try:
+        return writer.start(table)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def daily_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
